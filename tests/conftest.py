@@ -6,6 +6,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 import tempfile
@@ -52,6 +53,8 @@ def scratch():
 
 
 def normalize(value):
+    if isinstance(value, datetime.datetime) and value.tzinfo is not None:
+        return value.astimezone().replace(tzinfo=None)
     if isinstance(value, float):
         return None if math.isnan(value) else round(value, 9)
     if isinstance(value, (list, tuple)):
@@ -69,7 +72,6 @@ def duck_rows(sql: str, tables_dir: str) -> list[tuple]:
     import duckdb
 
     con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
     for name in ("job_posts", "job_post_lines", "job_post_feed"):
         path = os.path.join(tables_dir, f"{name}.parquet")
         if os.path.exists(path):
