@@ -67,12 +67,12 @@ def monthly_company_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 MONTHLY_COMPANY_POSTINGS_SQL = """
-WITH p AS (
-  SELECT post_id, min(posted_at) AS published,
-         arg_min(Company, (scraped_at, Company IS NULL, Company)) AS Company
-  FROM job_post_feed GROUP BY post_id)
+WITH r AS (
+  SELECT Company, min(posted_at) OVER (PARTITION BY post_id) AS published,
+         row_number() OVER (PARTITION BY post_id ORDER BY scraped_at, Company IS NULL, Company) AS rn
+  FROM job_post_feed)
 SELECT Company, CAST(date_trunc('month', published) AS TIMESTAMP) AS month, count(*) AS postings
-FROM p WHERE Company IS NOT NULL GROUP BY 1, 2"""
+FROM r WHERE rn = 1 AND Company IS NOT NULL GROUP BY 1, 2"""
 
 
 def daily_open_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -127,12 +127,13 @@ def open_postings_top_companies(spark: SparkSession, tables_dir: str, n: int = 1
 
 
 OPEN_POSTINGS_TOP_COMPANIES_SQL = """
-WITH l AS (
-  SELECT post_id, arg_max(Company, (scraped_at, CASE WHEN status = 'closed' THEN 1 ELSE 0 END)) AS Company,
-         arg_max(status, (scraped_at, CASE WHEN status = 'closed' THEN 1 ELSE 0 END)) AS status
-  FROM job_post_feed GROUP BY post_id)
-SELECT Company, count(*) AS open_postings FROM l
-WHERE status = 'open' AND Company IS NOT NULL
+WITH r AS (
+  SELECT Company, status,
+         row_number() OVER (PARTITION BY post_id
+                            ORDER BY scraped_at DESC, CASE WHEN status = 'closed' THEN 1 ELSE 0 END DESC) AS rn
+  FROM job_post_feed)
+SELECT Company, count(*) AS open_postings FROM r
+WHERE rn = 1 AND status = 'open' AND Company IS NOT NULL
 GROUP BY 1 ORDER BY open_postings DESC, Company LIMIT 10"""
 
 
