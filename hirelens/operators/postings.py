@@ -76,6 +76,17 @@ def company_rollup(clean: DataFrame) -> DataFrame:
     )
 
 
+def query_view(spark: SparkSession, df: DataFrame, view: str, statement: str,
+               args: dict | None = None) -> DataFrame:
+    """Register ``df`` as the temporary view ``view`` and run ``statement`` over it.
+
+    Values go in as named parameter markers (``:name``) through ``args``,
+    so they are typed literals and never become SQL text.
+    """
+    df.createOrReplaceTempView(view)
+    return spark.sql(statement, args=args or {})
+
+
 def postings_of_company(spark: SparkSession, clean: DataFrame, company: str) -> DataFrame:
     """Clean postings of one employer, matched literally through a typed SQL parameter.
 
@@ -88,4 +99,4 @@ def postings_of_company(spark: SparkSession, clean: DataFrame, company: str) ->
 
 __all__ = ["count_by", "top_by", "share_of_all", "min_years_experience", "years_exp_bounds",
            "level_by_min_years", "location_country_counts", "title_company_pair_counts",
-           "company_rollup", "postings_of_company", "with_share_of_rows"]
+           "company_rollup", "postings_of_company", "query_view", "with_share_of_rows"]

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from hirelens.operators.cleaning import canonical_columns
 from hirelens.schema import RAW_COLUMNS
@@ -28,12 +29,50 @@ def preview_canonical_json(raw: DataFrame, n: int = 10) -> DataFrame:
     return json_records(preview(canonical_columns(raw), n))
 
 
-def summary_profile(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
+# A decimal number, optionally signed, with an optional exponent and surrounding spaces.
+DECIMAL_NUMBER = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
+STATISTICS = ["count", "mean", "stddev", "min", "25%", "50%", "75%", "max"]
+
+
+def numeric_value(df: DataFrame, column: str) -> Column:
+    """The column as a double: text only when it reads as a decimal number, else null.
+
+    The pattern is checked before casting, so text that is not a number
+    never reaches the cast (a failed cast is far more expensive per row).
+    """
+    col = F.col(column)
+    if isinstance(df.schema[column].dataType, T.StringType):
+        return F.when(col.rlike(DECIMAL_NUMBER), col.try_cast("double"))
+    return col.cast("double")
+
+
+def summary_profile(raw: DataFrame, columns: list[str] | None = None, accuracy: int = 10000) -> DataFrame:
     """Count, mean, stddev, min, quartiles and max of every column, as text.
 
-    Spark computes all statistics in one aggregation pass.  On text
-    columns mean, stddev and the (approximate) quartiles use only the
-    values that read as numbers and are null when none does; min and max
-    compare the text.
+    One aggregation pass computes every statistic of every column.  count
+    skips nulls; min and max compare the values (text in code-point
+    order); mean, sample stddev and the approximate quartiles (rank error
+    1 / ``accuracy``) use only the values that read as decimal numbers and
+    are null when none does.
     """
-    return raw.select(*(columns or RAW_COLUMNS)).summary()
+    columns = columns or RAW_COLUMNS
+    aggs = []
+    for i, c in enumerate(columns):
+        num = numeric_value(raw, c)
+        aggs += [F.count(c).alias(f"count_{i}"), F.avg(num).alias(f"mean_{i}"),
+                 F.stddev_samp(num).alias(f"stddev_{i}"), F.min(c).alias(f"min_{i}"),
+                 F.percentile_approx(num, [0.25, 0.5, 0.75], accuracy).alias(f"q_{i}"),
+                 F.max(c).alias(f"max_{i}")]
+    row = raw.agg(*aggs)
+
+    def stat(name: str, i: int) -> str:
+        quartile = {"25%": 0, "50%": 1, "75%": 2}
+        if name in quartile:
+            return f"CAST(q_{i}[{quartile[name]}] AS STRING)"
+        return f"CAST({name}_{i} AS STRING)"
+
+    parts = ", ".join(f"'{name}', " + ", ".join(stat(name, i) for i in range(len(columns)))
+                      for name in STATISTICS)
+    names = ", ".join(f"`{c}`" for c in columns)
+    return row.selectExpr(f"stack({len(STATISTICS)}, {parts}) AS (summary, {names})")

@@ -85,22 +85,32 @@ def cluster_postings(spark: SparkSession, tables_dir: str, k: int = 2, seed: int
 
 
 def choose_k_by_silhouette(spark: SparkSession, tables_dir: str, k_min: int = 2, k_max: int = 10,
-                           seed: int = 1) -> DataFrame:
-    """Fit k-means for each k in [k_min, k_max]; silhouette and cost per k, best k flagged."""
+                           seed: int = 1, parallel_fits: int = 3) -> DataFrame:
+    """Fit k-means for each k in [k_min, k_max]; silhouette and cost per k, best k flagged.
+
+    The fits are independent, so up to ``parallel_fits`` of them are
+    submitted at once from driver threads; each is still a distributed
+    job over the shared, persisted feature table.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
     indexed, _ = _indexed_postings(spark, tables_dir)
     indexed = indexed.persist(StorageLevel.MEMORY_AND_DISK)
-    results = []
-    for k in range(k_min, k_max + 1):
+
+    def evaluate(k: int):
         model = ops.fit_kmeans(indexed, k, seed)
         assigned = ops.assign_clusters(indexed, model, renumber=True)
         score = ops.mean_silhouette(assigned, "prediction", ["titleIndex", "companyIndex"]).first()
-        results.append((k, len(model.clusterCenters()), score["silhouette"], float(model.summary.trainingCost)))
+        return k, len(model.clusterCenters()), score["silhouette"], float(model.summary.trainingCost)
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel_fits)) as pool:
+        results = list(pool.map(evaluate, range(k_min, k_max + 1)))
     indexed.unpersist()
-    best = max((r for r in results if r[2] is not None), key=lambda r: (r[2], -r[0]))[0]
-    table = spark.createDataFrame(
+    scored = [r for r in results if r[2] is not None]
+    best = max(scored, key=lambda r: (r[2], -r[0]))[0] if scored else None
+    return spark.createDataFrame(
         [(k, n, s, c, k == best) for k, n, s, c in results],
         "k int, clusters int, silhouette double, cost double, chosen boolean")
-    return table
 
 
 def cluster_size_profile(spark: SparkSession, tables_dir: str, k: int = 2, seed: int = 1,

@@ -65,16 +65,24 @@ def single_header(lines: DataFrame) -> str:
     return found[0]
 
 
+_INTEGER = r"^\s*[+-]?[0-9]+\s*$"
+_DECIMAL = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
+
 def infer_column_types(df: DataFrame, columns: list[str]) -> DataFrame:
     """Cast text columns whose every non-null value reads as a number (long, then double).
 
     One aggregation pass decides for all columns at once, as schema
-    inference of a CSV reader does; other columns stay text.
+    inference of a CSV reader does; other columns stay text.  A value is
+    matched against a number pattern before any cast is attempted.
     """
     checks = []
     for c in columns:
-        checks.append(F.bool_and(F.col(c).isNull() | F.col(c).try_cast("long").isNotNull()).alias(f"{c}__long"))
-        checks.append(F.bool_and(F.col(c).isNull() | F.col(c).try_cast("double").isNotNull()).alias(f"{c}__double"))
+        col = F.col(c)
+        as_long = F.when(col.rlike(_INTEGER), col.try_cast("long"))
+        as_double = F.when(col.rlike(_DECIMAL), col.try_cast("double"))
+        checks.append(F.bool_and(col.isNull() | as_long.isNotNull()).alias(f"{c}__long"))
+        checks.append(F.bool_and(col.isNull() | as_double.isNotNull()).alias(f"{c}__double"))
     verdict = df.agg(*checks).collect()[0].asDict()
     out = []
     for c in columns:
