@@ -64,12 +64,21 @@ def label_ranks(df: DataFrame, column: str) -> DataFrame:
 
 def fit_label_mapping(spark: SparkSession, df: DataFrame, path: str,
                       fields: tuple[str, ...] = ("title", "company")) -> DataFrame:
-    """Rank the labels of each field and save the mapping at ``path``; returns it read back."""
-    parts = [label_ranks(df, f).select(F.lit(f).alias("field"), "label", "postings", "label_index")
-             for f in fields]
-    mapping = parts[0]
-    for p in parts[1:]:
-        mapping = mapping.unionByName(p)
+    """Rank the labels of each field and save the mapping at ``path``; returns it read back.
+
+    All fields are counted in one aggregation and numbered in one range
+    sort ordered by (field, postings desc, label); a field's indices are
+    its global numbers minus the number of its first row.
+    """
+    pairs = df.select(F.explode(F.array(*[F.struct(F.lit(f).alias("field"), F.col(f).alias("label"))
+                                          for f in fields])).alias("p")).select("p.field", "p.label")
+    counts = value_counts(pairs, ["field", "label"], "postings")
+    ranked = consecutive_rank(counts, [F.col("field").asc(), F.col("postings").desc(), F.col("label").asc()],
+                              "_number")
+    # One row per field: a bound set by the caller's field list.
+    firsts = ranked.groupBy("field").agg(F.min("_number").alias("_first"))
+    mapping = ranked.join(F.broadcast(firsts), "field").select(
+        "field", "label", "postings", (F.col("_number") - F.col("_first")).cast("double").alias("label_index"))
     return materialize(spark, mapping, path)
 
 

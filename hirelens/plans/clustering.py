@@ -9,20 +9,32 @@ from pyspark.sql import functions as F
 from hirelens.operators import clustering as ops
 from hirelens.operators.feed import latest_snapshots, open_now
 from hirelens.plans.postings import clean
+from hirelens.sources.sinks import materialize
 from hirelens.sources.tables import read_job_post_feed
 from hirelens.sources.workspace import new_folder
 
 
 def _indexed_postings(spark: SparkSession, tables_dir: str):
-    postings = clean(spark, tables_dir).select("title", "company")
-    mapping = ops.fit_label_mapping(spark, postings, new_folder(spark, "label_mapping"))
-    return ops.index_postings(postings, mapping), mapping
+    """Clean postings with their rank features, written as a table; and the saved mapping.
+
+    The (title, company) projection of the clean postings is cached while
+    the mapping is fitted and applied, so the deduplication runs once; the
+    indexed points are then written out, so every k-means iteration reads
+    a plain columnar table and a lost executor never forces a re-clean.
+    """
+    work = new_folder(spark, "features")
+    postings = clean(spark, tables_dir).select("title", "company").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        mapping = ops.fit_label_mapping(spark, postings, f"{work}/label_mapping")
+        indexed = materialize(spark, ops.index_postings(postings, mapping), f"{work}/points")
+    finally:
+        postings.unpersist()
+    return indexed, mapping
 
 
 def category_index_mapping(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The saved (field, label, postings, label_index) table for titles and companies."""
-    postings = clean(spark, tables_dir).select("title", "company")
-    return ops.fit_label_mapping(spark, postings, new_folder(spark, "label_mapping"))
+    return ops.fit_label_mapping(spark, clean(spark, tables_dir), new_folder(spark, "label_mapping"))
 
 
 CATEGORY_INDEX_MAPPING_SQL = """
@@ -76,7 +88,6 @@ def cluster_postings(spark: SparkSession, tables_dir: str, k: int = 2, seed: int
     the silhouette of the clustering is repeated on every row.
     """
     indexed, _ = _indexed_postings(spark, tables_dir)
-    indexed = indexed.persist(StorageLevel.MEMORY_AND_DISK)
     model = ops.fit_kmeans(indexed, k, seed)
     assigned = ops.assign_clusters(indexed, model, renumber=True)
     score = ops.mean_silhouette(assigned, "prediction", ["titleIndex", "companyIndex"])
@@ -95,7 +106,6 @@ def choose_k_by_silhouette(spark: SparkSession, tables_dir: str, k_min: int = 2,
     from concurrent.futures import ThreadPoolExecutor
 
     indexed, _ = _indexed_postings(spark, tables_dir)
-    indexed = indexed.persist(StorageLevel.MEMORY_AND_DISK)
 
     def evaluate(k: int):
         model = ops.fit_kmeans(indexed, k, seed)
@@ -105,7 +115,6 @@ def choose_k_by_silhouette(spark: SparkSession, tables_dir: str, k_min: int = 2,
 
     with ThreadPoolExecutor(max_workers=max(1, parallel_fits)) as pool:
         results = list(pool.map(evaluate, range(k_min, k_max + 1)))
-    indexed.unpersist()
     scored = [r for r in results if r[2] is not None]
     best = max(scored, key=lambda r: (r[2], -r[0]))[0] if scored else None
     return spark.createDataFrame(
@@ -117,7 +126,6 @@ def cluster_size_profile(spark: SparkSession, tables_dir: str, k: int = 2, seed:
                          top: int = 3) -> DataFrame:
     """Per fitted cluster: size, centre and its most common titles and companies."""
     indexed, _ = _indexed_postings(spark, tables_dir)
-    indexed = indexed.persist(StorageLevel.MEMORY_AND_DISK)
     model = ops.fit_kmeans(indexed, k, seed)
     assigned = ops.assign_clusters(indexed, model)
     return ops.cluster_profile(assigned, model, top)
@@ -130,7 +138,6 @@ def assign_feed_to_clusters(spark: SparkSession, tables_dir: str, k: int = 2, se
     labels never seen there get the index one past the last known label.
     """
     indexed, mapping = _indexed_postings(spark, tables_dir)
-    indexed = indexed.persist(StorageLevel.MEMORY_AND_DISK)
     model = ops.fit_kmeans(indexed, k, seed)
     current = open_now(latest_snapshots(read_job_post_feed(spark, tables_dir)))
     feed_points = ops.index_postings(current.select("post_id", "Title", "Company"), mapping,
