@@ -1,70 +1,107 @@
 """A Parquet table kept current by key, fed from ``foreachBatch``.
 
 Streaming aggregations in *update* mode emit, per micro-batch, the new
-value of every key the batch touched.  ``KeyedTable.merge`` folds such a
-batch into the table: rows whose key appears in the batch are replaced,
-and rows matching ``delete_when`` are removed instead of stored.
-
-Each merge writes a complete new version into ``<root>/version=<batch>``;
-Spark's job commit leaves a ``_SUCCESS`` marker there, and readers only
-trust versions that have one.  A merge therefore never touches the
-version it reads from, a crashed merge leaves the previous version
-intact, and replaying a batch id that was already committed does
-nothing, which makes the sink idempotent as ``foreachBatch`` requires for
-exactly-once results after a restart.  Each version is a copy-on-write
-rewrite of the table, so its cost grows with the table; the anti-join
-against the batch's keys lets adaptive execution broadcast the (usually
-small) batch side once its real size is known.
+value of every key the batch touched.  ``KeyedTable.merge`` records such
+a batch; ``read`` returns, for every key, its newest row, leaving out keys
+whose newest row was marked deleted.
+
+Layout (merge-on-read):
+
+* ``delta/version=<batch>``: the rows of one batch, with a ``_deleted``
+  flag.  Writing a batch costs the size of the batch, not of the table.
+* ``base/version=<batch>``: a compacted snapshot of the whole table as of
+  that batch, written every ``compact_every`` batches.
+
+A version counts only once Spark's job commit has left its ``_SUCCESS``
+marker, so a merge that died half way is invisible and is redone when
+the stream replays the batch; replaying a batch that was already
+committed does nothing.  That makes the sink idempotent per batch id, as
+``foreachBatch`` requires for exactly-once results after a restart.
+Reading takes the newest base plus the later deltas and keeps the row of
+the highest version per key: one partially aggregated shuffle.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hirelens.sources.workspace import list_children, path_exists
 
 _PREFIX = "version="
+_DELTA = "delta"
+_BASE = "base"
 
 
 class KeyedTable:
-    def __init__(self, spark: SparkSession, root: str, keys: list[str], schema: T.StructType):
+    def __init__(self, spark: SparkSession, root: str, keys: list[str], schema: T.StructType,
+                 compact_every: int = 16):
         self.spark = spark
         self.root = root.rstrip("/")
         self.keys = list(keys)
         self.schema = schema
+        self.compact_every = compact_every
 
-    def _version_path(self, version: int) -> str:
-        return f"{self.root}/{_PREFIX}{version:012d}"
+    def _path(self, kind: str, version: int) -> str:
+        return f"{self.root}/{kind}/{_PREFIX}{version:012d}"
 
-    def committed_versions(self) -> list[int]:
+    def _committed(self, kind: str) -> list[int]:
         found = []
-        for name in list_children(self.spark, self.root):
+        for name in list_children(self.spark, f"{self.root}/{kind}"):
             if name.startswith(_PREFIX):
                 version = int(name[len(_PREFIX):])
-                if path_exists(self.spark, f"{self._version_path(version)}/_SUCCESS"):
+                if path_exists(self.spark, f"{self._path(kind, version)}/_SUCCESS"):
                     found.append(version)
         return sorted(found)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The newest committed version (older than ``before`` if given), or an empty table."""
-        versions = [v for v in self.committed_versions() if before is None or v < before]
-        if not versions:
+    def _stored_schema(self) -> T.StructType:
+        return T.StructType(list(self.schema.fields) + [T.StructField("_deleted", T.BooleanType(), False)])
+
+    def _current(self, upto: int | None = None) -> DataFrame:
+        """Newest row per key as of ``upto`` (default: everything committed), deleted rows dropped."""
+        bases = [v for v in self._committed(_BASE) if upto is None or v <= upto]
+        base = bases[-1] if bases else None
+        deltas = [v for v in self._committed(_DELTA)
+                  if (base is None or v > base) and (upto is None or v <= upto)]
+        stored = self._stored_schema()
+        parts = []
+        if base is not None:
+            parts.append(self.spark.read.schema(stored).parquet(self._path(_BASE, base))
+                         .withColumn("_version", F.lit(base)))
+        for v in deltas:
+            parts.append(self.spark.read.schema(stored).parquet(self._path(_DELTA, v))
+                         .withColumn("_version", F.lit(v)))
+        if not parts:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self._version_path(versions[-1]))
+        rows = parts[0]
+        for p in parts[1:]:
+            rows = rows.unionByName(p)
+        if not deltas:
+            return rows.where(~F.col("_deleted")).select(*self.schema.fieldNames())
+        values = [c for c in stored.fieldNames() if c not in self.keys]
+        newest = rows.groupBy(*self.keys).agg(
+            F.max_by(F.struct(*values), "_version").alias("_row"))
+        return (newest.select(*self.keys, *[F.col(f"_row.{c}").alias(c) for c in values])
+                .where(~F.col("_deleted")).select(*self.schema.fieldNames()))
+
+    def read(self) -> DataFrame:
+        """The table as of the last committed batch."""
+        return self._current()
 
     def merge(self, updates: DataFrame, version: int, delete_when: Column | None = None) -> None:
-        """Replace the rows of the keys in ``updates``; write the result as ``version``."""
-        if version in self.committed_versions():
+        """Record the rows of batch ``version``; rows matching ``delete_when`` delete their key."""
+        if version in self._committed(_DELTA):
             return
-        current = self.read(before=version)
-        touched = updates.select(*self.keys).distinct()
-        # Null-safe key equality: a null key is a value like any other.
-        same_key = reduce(lambda a, b: a & b,
-                          [current[k].eqNullSafe(touched[k]) for k in self.keys])
-        kept = current.join(touched, same_key, "left_anti")
-        fresh = updates if delete_when is None else updates.where(~delete_when)
-        merged = kept.unionByName(fresh.select(*self.schema.fieldNames()))
-        merged.write.mode("overwrite").parquet(self._version_path(version))
+        flag = F.lit(False) if delete_when is None else F.coalesce(delete_when, F.lit(False))
+        (updates.select(*self.schema.fieldNames(), flag.alias("_deleted"))
+         .write.mode("overwrite").parquet(self._path(_DELTA, version)))
+        bases = self._committed(_BASE)
+        pending = [v for v in self._committed(_DELTA) if not bases or v > bases[-1]]
+        if len(pending) >= self.compact_every:
+            self.compact(version)
+
+    def compact(self, version: int) -> None:
+        """Write the table as of ``version`` as a new base; later reads skip older deltas."""
+        snapshot = self._current(version).withColumn("_deleted", F.lit(False))
+        snapshot.write.mode("overwrite").parquet(self._path(_BASE, version))

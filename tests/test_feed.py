@@ -103,3 +103,20 @@ def test_keyed_table_replay_is_idempotent(spark, scratch):
     table.merge(spark.createDataFrame([("zzz", 99)], schema), 1)  # replay of batch 1: ignored
     table.merge(spark.createDataFrame([("b", 0)], schema), 2, delete_when=F.col("v") == 0)
     assert rows_of(table.read()) == sorted([(None, 6), ("a", 5)], key=repr)
+
+
+def test_keyed_table_compaction_keeps_the_newest_rows(spark, scratch):
+    from hirelens.streaming.keyed_table import KeyedTable
+    schema = "k string, v long"
+    table = KeyedTable(spark, f"{scratch}/t", ["k"], spark.createDataFrame([], schema).schema,
+                       compact_every=2)
+    expected = {}
+    for batch in range(7):
+        rows = [(f"k{(batch + j) % 5}", batch * 10 + j) for j in range(3)] + [(None, batch)]
+        table.merge(spark.createDataFrame(rows, schema), batch, delete_when=F.col("v") % 7 == 0)
+        for k, v in rows:
+            if v % 7 == 0:
+                expected.pop(k, None)
+            else:
+                expected[k] = v
+        assert rows_of(table.read()) == sorted(expected.items(), key=repr)
