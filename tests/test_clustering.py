@@ -111,3 +111,29 @@ def test_assignment_is_nearest_centre(spark):
     for r in ops.assign_clusters(pts, model).collect():
         d = [(r.x - c[0]) ** 2 + (r.y - c[1]) ** 2 for c in centres]
         assert d[r.prediction] == min(d)
+
+
+def test_choose_k_flags_the_best_silhouette(spark, sf_small):
+    rows = jobs.choose_k_by_silhouette(spark, sf_small, k_min=2, k_max=4).collect()
+    assert [r.k for r in rows] == [2, 3, 4]
+    chosen = [r for r in rows if r.chosen]
+    assert len(chosen) == 1 and chosen[0].silhouette == max(r.silhouette for r in rows)
+    assert all(-1.0 <= r.silhouette <= 1.0 and r.clusters <= r.k for r in rows)
+
+
+def test_cluster_profile_sizes_cover_every_posting(spark, sf_small):
+    rows = jobs.cluster_size_profile(spark, sf_small).collect()
+    assert sum(r.size for r in rows) == jobs.posting_feature_index(spark, sf_small).count()
+    assert all(1 <= len(r.top_titles) <= 3 and 1 <= len(r.top_companies) <= 3 for r in rows)
+
+
+def test_feed_assignment_uses_the_saved_mapping(spark, sf_small):
+    from hirelens.operators.feed import latest_snapshots, open_now
+    out = jobs.assign_feed_to_clusters(spark, sf_small).collect()
+    feed = spark.read.parquet(f"{sf_small}/job_post_feed.parquet")
+    assert sorted(r.post_id for r in out) == sorted(r.post_id for r in open_now(latest_snapshots(feed)).collect())
+    mapping = {(r.field, r.label): r.label_index for r in jobs.category_index_mapping(spark, sf_small).collect()}
+    titles = sum(1 for f, _ in mapping if f == "title")
+    for r in out:
+        assert r.titleIndex == mapping.get(("title", r.Title), float(titles))
+        assert r.prediction in (0, 1)
