@@ -76,6 +76,30 @@ def company_rollup(clean: DataFrame) -> DataFrame:
     )
 
 
+def title_case_variants(clean: DataFrame) -> DataFrame:
+    """Titles that differ only by case or spacing: normalised form, sorted spellings, postings.
+
+    The normal form lower-cases the title, collapses runs of white space
+    to one space and trims the ends.  Spellings are counted per form first,
+    so the final aggregation only collects distinct spellings.
+    """
+    folded = F.lower(F.trim(F.regexp_replace("title", r"\s+", " ")))
+    spellings = value_counts(clean.select(folded.alias("normalized"), "title"), ["normalized", "title"], "n")
+    return (spellings.where(F.col("normalized") != "").groupBy("normalized")
+            .agg(F.sort_array(F.collect_list("title")).alias("variants"),
+                 F.sum("n").cast("long").alias("postings"),
+                 F.count(F.lit(1)).alias("spellings"))
+            .where(F.col("spellings") >= 2).drop("spellings"))
+
+
+def title_experience_profile(clean: DataFrame) -> DataFrame:
+    """Per title: postings, postings stating a minimum, and least, mean and greatest minimum years."""
+    years = clean.select("title", min_years("yearsExp").alias("m"))
+    return years.groupBy("title").agg(
+        F.count(F.lit(1)).alias("postings"), F.count("m").alias("with_years"),
+        F.min("m").alias("min_years"), F.avg("m").alias("avg_years"), F.max("m").alias("max_years"))
+
+
 def query_view(spark: SparkSession, df: DataFrame, view: str, statement: str,
                args: dict | None = None) -> DataFrame:
     """Register ``df`` as the temporary view ``view`` and run ``statement`` over it.
@@ -99,4 +123,5 @@ def postings_of_company(spark: SparkSession, clean: DataFrame, company: str) ->
 
 __all__ = ["count_by", "top_by", "share_of_all", "min_years_experience", "years_exp_bounds",
            "level_by_min_years", "location_country_counts", "title_company_pair_counts",
-           "company_rollup", "postings_of_company", "query_view", "with_share_of_rows"]
+           "company_rollup", "postings_of_company", "query_view", "title_case_variants",
+           "title_experience_profile", "with_share_of_rows"]

@@ -19,7 +19,8 @@ from hirelens.sources.workspace import new_folder
 from hirelens.streaming import feed as streams
 
 
-def feed_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def feed_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = 1000) -> DataFrame:
+    """The feed folder as a file stream; each micro-batch takes at most ``max_files_per_trigger`` files."""
     return streams.read_feed_stream(spark, tables_dir, file_glob=f"{JOB_POST_FEED}.parquet",
                                     max_files_per_trigger=max_files_per_trigger)
 

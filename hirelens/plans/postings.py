@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hirelens.operators import cleaning, postings, profile, sketches, skills
+from hirelens.operators.frequency import top_n_per_group, value_counts
 from hirelens.sources.sinks import materialize, read_json_lines, write_json_records
 from hirelens.sources.tables import read_job_posts
 from hirelens.sources.workspace import new_folder
@@ -235,7 +236,6 @@ FROM clean GROUP BY 1"""
 
 
 def top_titles_per_company(spark: SparkSession, tables_dir: str, n: int = 3) -> DataFrame:
-    from hirelens.operators.frequency import top_n_per_group, value_counts
     counts = value_counts(clean(spark, tables_dir), ["company", "title"], "job_count")
     return top_n_per_group(counts, "company", "title", "job_count", n)
 
@@ -254,6 +254,30 @@ def company_postings_lookup(spark: SparkSession, tables_dir: str,
 COMPANY_POSTINGS_LOOKUP_SQL = CLEAN_CTE + "\nSELECT * FROM clean WHERE company = 'Undisclosed Employer'"
 
 
+def title_case_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Titles written in several ways (case, surrounding or doubled spaces) among clean postings."""
+    return postings.title_case_variants(clean(spark, tables_dir))
+
+
+TITLE_CASE_VARIANTS_SQL = CLEAN_CTE + """
+, t AS (SELECT lower(trim(regexp_replace(title, '\\s+', ' ', 'g'))) AS normalized, title, count(*) AS n
+        FROM clean GROUP BY 1, 2)
+SELECT normalized, list_sort(list(title)) AS variants, sum(n) AS postings
+FROM t WHERE normalized <> '' GROUP BY 1 HAVING count(*) >= 2"""
+
+
+def title_experience_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per title: clean postings, and the least, mean and greatest minimum years asked."""
+    return postings.title_experience_profile(clean(spark, tables_dir))
+
+
+TITLE_EXPERIENCE_PROFILE_SQL = CLEAN_CTE + """
+, y AS (SELECT title, TRY_CAST(NULLIF(regexp_extract(yearsExp, '^[0-9]+', 0), '') AS INTEGER) AS m FROM clean)
+SELECT title, count(*) AS postings, count(m) AS with_years, min(m) AS min_years,
+       avg(m) AS avg_years, max(m) AS max_years
+FROM y GROUP BY title"""
+
+
 # ---- skills -----------------------------------------------------------------
 
 def skill_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -35,6 +35,8 @@ CASES = [
     ("top_skills_per_country", jobs.TOP_SKILLS_PER_COUNTRY_SQL),
     ("skills_per_posting_histogram", jobs.SKILLS_PER_POSTING_HISTOGRAM_SQL),
     ("skill_pair_cooccurrence", jobs.SKILL_PAIR_COOCCURRENCE_SQL),
+    ("title_case_variants", jobs.TITLE_CASE_VARIANTS_SQL),
+    ("title_experience_profile", jobs.TITLE_EXPERIENCE_PROFILE_SQL),
 ]
 
 
