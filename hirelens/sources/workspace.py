@@ -39,7 +39,7 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 def hadoop_fs(spark: SparkSession, path: str):
     """The Hadoop FileSystem object serving ``path`` (local, HDFS, object stores)."""
     jvm = spark.sparkContext._jvm
-    conf = spark._jsparkSession.sessionState().newHadoopConf()
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     return jpath.getFileSystem(conf), jpath
 
