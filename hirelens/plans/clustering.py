@@ -95,6 +95,23 @@ def cluster_postings(spark: SparkSession, tables_dir: str, k: int = 2, seed: int
         .withColumn("silhouette", F.lit(score.select("silhouette").scalar()))
 
 
+def kmeans_centres(spark: SparkSession, tables_dir: str, k: int = 2, seed: int = 1) -> DataFrame:
+    """Fitted centres of k-means on clean postings' rank features, numbered by centre order."""
+    indexed, _ = _indexed_postings(spark, tables_dir)
+    model = ops.fit_kmeans(indexed, k, seed)
+    centres = sorted(tuple(float(v) for v in c) for c in model.clusterCenters())
+    return spark.createDataFrame([(i, c[0], c[1]) for i, c in enumerate(centres)],
+                                 "cluster int, centre_title_index double, centre_company_index double")
+
+
+def clustering_silhouette(spark: SparkSession, tables_dir: str, k: int = 2, seed: int = 1) -> DataFrame:
+    """Mean silhouette (squared Euclidean) of the k-means clustering of clean postings."""
+    indexed, _ = _indexed_postings(spark, tables_dir)
+    model = ops.fit_kmeans(indexed, k, seed)
+    assigned = ops.assign_clusters(indexed, model)
+    return ops.mean_silhouette(assigned, "prediction", ["titleIndex", "companyIndex"])
+
+
 def choose_k_by_silhouette(spark: SparkSession, tables_dir: str, k_min: int = 2, k_max: int = 10,
                            seed: int = 1, parallel_fits: int = 3) -> DataFrame:
     """Fit k-means for each k in [k_min, k_max]; silhouette and cost per k, best k flagged.

@@ -9,9 +9,11 @@ and compare.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hirelens.operators import cleaning, postings, profile, sketches, skills
-from hirelens.operators.frequency import top_n_per_group, value_counts
+from hirelens.functions.skills import wrapped_pieces
+from hirelens.operators.frequency import top_counts, top_n_per_group, value_counts
 from hirelens.sources.sinks import materialize, read_json_lines, write_json_records
 from hirelens.sources.tables import read_job_posts
 from hirelens.sources.workspace import new_folder
@@ -100,6 +102,25 @@ NULL_COUNTS_PER_COLUMN_SQL = "\nUNION ALL\n".join(
                                 "Country", "Skills"])
 
 
+def canonical_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw postings under canonical names, every row kept (no cleaning)."""
+    return cleaning.canonical_columns(read_job_posts(spark, tables_dir))
+
+
+CANONICAL_COLUMNS_SQL = """
+SELECT Title AS title, Company AS company, Location AS location, Type AS type, Level AS level,
+       YearsExp AS yearsExp, Country AS country, Skills AS skills
+FROM job_posts"""
+
+
+def select_columns(spark: SparkSession, tables_dir: str, columns: tuple[str, ...] = ("title", "company")) -> DataFrame:
+    """The named columns of every clean posting (by default the pair the clustering reads)."""
+    return cleaning.select_columns(clean(spark, tables_dir), list(columns))
+
+
+SELECT_COLUMNS_SQL = CLEAN_CTE + "\nSELECT title, company FROM clean"
+
+
 # ---- raw frequencies --------------------------------------------------------
 
 def count_by_title(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -161,6 +182,25 @@ TOP_LOCATIONS_SQL = CLEAN_CTE + _top_sql("location", "location_count")
 TOP_SKILLS_SQL = TOKENS_CTE + _top_sql("skill", "skillCount", "tokens")
 
 
+def company_counts_ranked(spark: SparkSession, tables_dir: str, n: int = -1) -> DataFrame:
+    """Every company's clean posting count, sorted by count descending then name (top n if given)."""
+    return top_counts(value_counts(clean(spark, tables_dir), "company", "job_count"), "company", "job_count", n)
+
+
+COMPANY_COUNTS_RANKED_SQL = CLEAN_CTE + "\nSELECT company, count(*) AS job_count FROM clean GROUP BY 1"
+
+
+def top_companies_sql(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    """Top companies stated in SQL over a temporary view, with ``n`` bound as a parameter marker."""
+    statement = ("SELECT company, count(title) AS job_count FROM clean_postings GROUP BY company "
+                 "ORDER BY job_count DESC, company ASC LIMIT :n")
+    return postings.query_view(spark, clean(spark, tables_dir), "clean_postings", statement, {"n": n})
+
+
+TOP_COMPANIES_SQL_SQL = CLEAN_CTE + """
+SELECT company, count(title) AS job_count FROM clean GROUP BY company ORDER BY job_count DESC, company LIMIT 10"""
+
+
 def company_share_of_all(spark: SparkSession, tables_dir: str) -> DataFrame:
     return postings.share_of_all(clean(spark, tables_dir), "company", "job_count")
 
@@ -280,6 +320,14 @@ FROM y GROUP BY title"""
 
 # ---- skills -----------------------------------------------------------------
 
+def skill_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every comma piece of '[' + skills + ']' of the clean postings, before stripping."""
+    return clean(spark, tables_dir).select(F.explode(wrapped_pieces("skills")).alias("piece"))
+
+
+SKILL_PIECES_SQL = CLEAN_CTE + "\nSELECT unnest(string_split('[' || skills || ']', ',')) AS piece FROM clean"
+
+
 def skill_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     return skills.skill_tokens(clean(spark, tables_dir))
 
@@ -359,6 +407,11 @@ def preview_raw_rows(spark: SparkSession, tables_dir: str, n: int = 10) -> DataF
     return profile.preview(read_job_posts(spark, tables_dir), n)
 
 
+def preview_canonical(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    """The first ``n`` uncleaned postings under canonical names."""
+    return profile.preview(cleaning.canonical_columns(read_job_posts(spark, tables_dir)), n)
+
+
 def preview_canonical_json(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
     return profile.preview_canonical_json(read_job_posts(spark, tables_dir), n)
 

@@ -137,3 +137,13 @@ def test_feed_assignment_uses_the_saved_mapping(spark, sf_small):
     for r in out:
         assert r.titleIndex == mapping.get(("title", r.Title), float(titles))
         assert r.prediction in (0, 1)
+
+
+def test_centres_and_silhouette_of_the_fitted_clustering(spark, sf_small):
+    centres = jobs.kmeans_centres(spark, sf_small).collect()
+    assert [r.cluster for r in centres] == [0, 1]
+    assert (centres[0].centre_title_index, centres[0].centre_company_index) <= \
+        (centres[1].centre_title_index, centres[1].centre_company_index)
+    score = jobs.clustering_silhouette(spark, sf_small).first()
+    assert score.points == jobs.posting_feature_index(spark, sf_small).count()
+    assert -1.0 <= score.silhouette <= 1.0

@@ -36,6 +36,11 @@ CASES = [
     ("skills_per_posting_histogram", jobs.SKILLS_PER_POSTING_HISTOGRAM_SQL),
     ("skill_pair_cooccurrence", jobs.SKILL_PAIR_COOCCURRENCE_SQL),
     ("title_case_variants", jobs.TITLE_CASE_VARIANTS_SQL),
+    ("canonical_columns", jobs.CANONICAL_COLUMNS_SQL),
+    ("select_columns", jobs.SELECT_COLUMNS_SQL),
+    ("company_counts_ranked", jobs.COMPANY_COUNTS_RANKED_SQL),
+    ("top_companies_sql", jobs.TOP_COMPANIES_SQL_SQL),
+    ("skill_pieces", jobs.SKILL_PIECES_SQL),
     ("title_experience_profile", jobs.TITLE_EXPERIENCE_PROFILE_SQL),
 ]
 
