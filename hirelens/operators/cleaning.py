@@ -12,12 +12,10 @@ aggregation before the shuffle already folds repeats within each task.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hirelens.schema import CANONICAL_COLUMNS, RAW_COLUMNS, RAW_TO_CANONICAL, UNKNOWN_EXPERIENCE
+from hirelens.schema import RAW_COLUMNS, RAW_TO_CANONICAL, UNKNOWN_EXPERIENCE
 
 
 def canonical_columns(raw: DataFrame, mapping: dict[str, str] | None = None) -> DataFrame:
@@ -83,13 +81,3 @@ def null_counts(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     pairs = ", ".join(f"'{c}', coalesce(n{i}, 0L)" for i, c in enumerate(columns))
     return totals.selectExpr(f"stack({len(columns)}, {pairs}) AS (column_name, null_count)",
                              "row_count")
-
-
-def any_null(columns: list[str]) -> Column:
-    return reduce(lambda a, b: a | b, [F.col(c).isNull() for c in columns])
-
-
-__all__ = [
-    "CANONICAL_COLUMNS", "canonical_columns", "select_columns", "distinct_rows", "drop_null_rows",
-    "drop_unknown_experience", "clean_postings", "duplicate_row_groups", "null_counts",
-]

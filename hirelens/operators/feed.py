@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirelens.functions.utc import date_start, utc_date, utc_month_start
-from hirelens.schema import CLOSED, FEED_COLUMNS, RAW_COLUMNS
+from hirelens.schema import CLOSED, FEED_COLUMNS
 
 HOUR_SECONDS = 3600.0
 
@@ -134,13 +134,3 @@ def daily_open_inventory(feed: DataFrame) -> DataFrame:
             .select("d", F.coalesce("delta", F.lit(0)).alias("delta"))
             .select(date_start("d").alias("day"),
                     F.sum("delta").over(running).cast("long").alias("open_posts")))
-
-
-def distinct_post_points(feed: DataFrame) -> DataFrame:
-    """Distinct post ids of the feed."""
-    return feed.select("post_id").distinct()
-
-
-__all__ = ["post_timeline", "late_first_snapshots", "posting_lifetime", "posting_edit_counts",
-           "latest_snapshots", "open_now", "monthly_company_postings", "daily_open_inventory",
-           "RAW_COLUMNS"]

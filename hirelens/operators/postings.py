@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hirelens.functions.experience import max_years, min_years, min_years_text
-from hirelens.operators.frequency import top_counts, top_with_shares, value_counts, with_share_of_rows
+from hirelens.operators.frequency import top_counts, top_with_shares, value_counts
 
 
 def count_by(raw: DataFrame, column: str, key_name: str, count_col: str = "count") -> DataFrame:
@@ -119,9 +119,3 @@ def postings_of_company(spark: SparkSession, clean: DataFrame, company: str) ->
     """
     return spark.sql("SELECT * FROM {clean} WHERE company = :company",
                      args={"company": company}, clean=clean)
-
-
-__all__ = ["count_by", "top_by", "share_of_all", "min_years_experience", "years_exp_bounds",
-           "level_by_min_years", "location_country_counts", "title_company_pair_counts",
-           "company_rollup", "postings_of_company", "query_view", "title_case_variants",
-           "title_experience_profile", "with_share_of_rows"]

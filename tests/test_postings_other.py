@@ -7,7 +7,6 @@ import re
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 from hirelens.functions.skills import explode_skill_tokens
 from hirelens.operators import cleaning
