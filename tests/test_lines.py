@@ -109,3 +109,15 @@ def test_file_readers_on_quoting_and_bad_widths(spark, scratch):
     assert inferred.columns[:8] == ["Title", "Company", "Location", "Type", "Level", "YearsExp", "Country",
                                     "Skills"]
     assert inferred.count() == 7
+
+
+def test_csv_round_trip_through_files(spark, odd_dir, scratch):
+    raw = spark.read.parquet(f"{odd_dir}/job_posts.parquet")
+    path = f"{scratch}/csv"
+    (raw.write.option("header", True).option("escape", '"').option("quoteAll", True)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
+    back = csv_files.read_csv_positional(spark, path).persist()
+    assert back.where(F.col("_corrupt_record").isNotNull()).count() == 0
+    # An empty text reads back as null, so compare with empty strings taken as null.
+    expected = raw.select(*[F.when(F.col(c) != "", F.col(c)).alias(c) for c in raw.columns])
+    assert rows_of(back.drop("_corrupt_record")) == rows_of(expected)
