@@ -58,12 +58,12 @@ def quarantine_malformed_lines(spark: SparkSession, tables_dir: str) -> DataFram
     return spark.read.parquet(f"{root}/quarantined")
 
 
-# Field count in SQL: drop quoted sections, count the remaining commas.
+# Field count in SQL: drop the content of quoted fields, count the remaining commas.
 QUARANTINE_MALFORMED_LINES_SQL = """
 WITH d AS (
   SELECT l.file_name, l.line_number, l.line, h.line AS header,
-         length(regexp_replace(l.line, '"[^"]*"', '', 'g'))
-           - length(replace(regexp_replace(l.line, '"[^"]*"', '', 'g'), ',', '')) + 1 AS fields
+         length(regexp_replace(l.line, '(^|,)"([^"]|"")*"', '\\1', 'g'))
+           - length(replace(regexp_replace(l.line, '(^|,)"([^"]|"")*"', '\\1', 'g'), ',', '')) + 1 AS fields
   FROM job_post_lines l LEFT JOIN job_post_lines h ON h.file_name = l.file_name AND h.line_number = 1
   WHERE l.line_number > 1 AND l.line <> '')
 SELECT file_name, line_number, line,

@@ -6,8 +6,8 @@ of every file is its header.  Parsing stays on the JVM: ``from_csv``
 splits a line at commas outside double quotes, removes the outer quotes
 of a quoted field and turns ``""`` inside into ``"``; an empty field,
 quoted or not, becomes null and spaces are kept.  The field count used to
-flag malformed lines drops every quoted section first and counts the
-remaining commas, so quoted commas never count.
+flag malformed lines drops the content of every quoted field first and
+counts the remaining commas, so quoted commas never count.
 """
 
 from __future__ import annotations
@@ -21,15 +21,16 @@ from hirelens.schema import CANONICAL_COLUMNS, string_schema
 
 CSV_OPTIONS = {"escape": '"', "quote": '"', "mode": "PERMISSIVE"}
 
-# A quoted section: opening quote, any non-quote characters, closing quote.  A field with
-# doubled quotes is a run of such sections, so removing them all removes its commas too.
-_QUOTED_SECTION = r'"[^"]*"'
+# A quoted field: a double quote at the start of the line or right after a comma, then any
+# characters other than a quote or doubled quotes, then the closing quote.  A quote inside an
+# unquoted field is an ordinary character, as it is for Spark's CSV parser.
+_QUOTED_FIELD = r'(^|,)"([^"]|"")*"'
 
 
 def field_count(line: str | Column = "line") -> Column:
-    """Number of comma-separated fields of a CSV line, ignoring commas inside quotes."""
+    """Number of comma-separated fields of a CSV line, ignoring commas inside quoted fields."""
     text = F.col(line) if isinstance(line, str) else line
-    unquoted = F.regexp_replace(text, _QUOTED_SECTION, "")
+    unquoted = F.regexp_replace(text, _QUOTED_FIELD, "$1")
     return (F.length(unquoted) - F.length(F.replace(unquoted, F.lit(","), F.lit(""))) + 1).cast("int")
 
 

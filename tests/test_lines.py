@@ -47,9 +47,12 @@ def test_inferred_scan_uses_header_names(spark, sf_mid):
 
 
 def test_field_count_edges(spark):
-    rows = [('a,"b,""c"",d",e',), ("x,,\"\",y",), ("only,two",), ("",), ('"q"',)]
-    df = spark.createDataFrame(rows, "line string").select(csv_lines.field_count("line").alias("n"))
-    assert [r.n for r in df.collect()] == [3, 4, 2, 1, 1]
+    rows = [('a,"b,""c"",d",e',), ("x,,\"\",y",), ("only,two",), ("",), ('"q"',), ('a "b,c" d,e',),
+            ('"x,y","",z',)]
+    df = spark.createDataFrame(rows, "line string").select("line", csv_lines.field_count("line").alias("n"))
+    got = [(r.line, r.n) for r in df.collect()]
+    assert [n for _, n in got] == [len(next(csv.reader([line]))) if line else 1 for line, _ in got]
+    assert [n for _, n in got] == [3, 4, 2, 1, 1, 3, 3]
 
 
 def test_type_inference_casts_numeric_columns(spark):
