@@ -175,6 +175,7 @@ def _two_group_points(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def kmeans_two_groups(spark: SparkSession, tables_dir: str, seed: int = 1) -> DataFrame:
+    """k-means (k = 2) on two far-apart groups of stand-in points built from feed post ids."""
     points = _two_group_points(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
     model = ops.fit_kmeans(points, 2, seed)
     return ops.assign_clusters(points, model, renumber=True).select("post_id", "x", "y", "prediction")
@@ -187,6 +188,7 @@ FROM job_post_feed"""
 
 
 def kmeans_two_groups_centres(spark: SparkSession, tables_dir: str, seed: int = 1) -> DataFrame:
+    """Centres, sizes and silhouette of the two-group k-means fit."""
     assigned = kmeans_two_groups(spark, tables_dir, seed)
     score = ops.mean_silhouette(assigned, "prediction", ["x", "y"]).select("silhouette").scalar()
     return (assigned.groupBy(F.col("prediction").alias("cluster"))

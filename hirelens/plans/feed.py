@@ -28,6 +28,7 @@ def feed_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int
 # ---- batch ------------------------------------------------------------------
 
 def late_first_snapshots(spark: SparkSession, tables_dir: str, min_delay_hours: float = 72.0) -> DataFrame:
+    """Posts first scraped 72 hours or more after publication, with the delay in hours."""
     return ops.late_first_snapshots(read_job_post_feed(spark, tables_dir), min_delay_hours)
 
 
@@ -40,6 +41,7 @@ HAVING epoch(min(scraped_at)) - epoch(min(posted_at)) >= 72 * 3600"""
 
 
 def posting_lifetime(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Closed posts: publication, first closed scrape, hours open and distinct scrape times."""
     return ops.posting_lifetime(read_job_post_feed(spark, tables_dir))
 
 
@@ -53,6 +55,7 @@ HAVING count(*) FILTER (WHERE status = 'closed') > 0"""
 
 
 def posting_edit_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per post: distinct scrape times and distinct versions of skills and level."""
     return ops.posting_edit_counts(read_job_post_feed(spark, tables_dir))
 
 
@@ -64,6 +67,7 @@ FROM job_post_feed GROUP BY post_id"""
 
 
 def monthly_company_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New posts per employer per UTC publication month."""
     return ops.monthly_company_postings(read_job_post_feed(spark, tables_dir))
 
 
@@ -77,6 +81,7 @@ FROM r WHERE rn = 1 AND Company IS NOT NULL GROUP BY 1, 2"""
 
 
 def daily_open_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Posts open on each UTC day of the publication span."""
     return ops.daily_open_inventory(read_job_post_feed(spark, tables_dir))
 
 
@@ -118,6 +123,7 @@ def current_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def current_postings_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current postings after merging the feed stream by post id; closed posts removed."""
     return current_postings(spark, tables_dir).drop("status")
 
 
@@ -152,6 +158,7 @@ def _company_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feed_company_post_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per employer (null included) in the feed stream: distinct posts and distinct snapshots."""
     return streams.company_post_counts(_company_pairs(spark, tables_dir))
 
 
@@ -161,6 +168,7 @@ SELECT Company, count(DISTINCT post_id) AS postings, count(*) AS snapshots FROM
 
 
 def company_first_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per employer in the feed stream: first publication time, the least post id then, distinct posts."""
     return streams.company_first_seen(_company_pairs(spark, tables_dir))
 
 
@@ -171,6 +179,7 @@ FROM job_post_feed WHERE Company IS NOT NULL GROUP BY Company"""
 
 
 def daily_new_postings(spark: SparkSession, tables_dir: str, late_after_hours: float = 72.0) -> DataFrame:
+    """Posts per UTC publication day from the feed stream, split into on-time and late first sightings."""
     work = new_folder(spark, "first_sightings")
     table = streams.track_first_sightings(feed_stream(spark, tables_dir), f"{work}/table", f"{work}/checkpoint")
     return streams.daily_new_postings(table.read(), late_after_hours)
@@ -187,6 +196,7 @@ FROM p GROUP BY 1, 2"""
 
 
 def hourly_scrape_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC hour of scraping: distinct snapshots, distinct posts and closed snapshots (stream)."""
     work = new_folder(spark, "hourly_volume")
     table = streams.track_hourly_volume(feed_stream(spark, tables_dir), f"{work}/table", f"{work}/checkpoint")
     return streams.hourly_scrape_volume(table.read())
@@ -200,6 +210,7 @@ FROM d GROUP BY 1"""
 
 
 def daily_counts_with_watermark(spark: SparkSession, tables_dir: str, delay: str = "72 hours") -> DataFrame:
+    """Distinct posts per UTC publication day from a feed stream that drops rows behind a watermark."""
     work = new_folder(spark, "daily_watermark")
     table = streams.daily_counts_with_watermark(feed_stream(spark, tables_dir), f"{work}/table",
                                                 f"{work}/checkpoint", delay)

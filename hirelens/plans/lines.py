@@ -21,6 +21,7 @@ def csv_scan_positional(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def repeated_csv_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """CSV data lines occurring more than once, with occurrences and distinct files."""
     return csv_lines.repeated_lines(read_job_post_lines(spark, tables_dir))
 
 

@@ -37,6 +37,7 @@ tokens AS (SELECT *, regexp_replace(piece, '^[\\[ ]|\\]$', '', 'g') AS skill FRO
 
 
 def clean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean postings as a lazy DataFrame (repeats once, no nulls, known experience, canonical names)."""
     return cleaning.clean_postings(read_job_posts(spark, tables_dir))
 
 
@@ -84,6 +85,7 @@ FROM job_posts WHERE YearsExp IS NOT NULL AND YearsExp <> 'null Yrs of Exp'"""
 
 
 def duplicate_row_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw postings occurring more than once, with their number of copies."""
     return cleaning.duplicate_row_groups(read_job_posts(spark, tables_dir))
 
 
@@ -93,6 +95,7 @@ FROM job_posts GROUP BY ALL HAVING count(*) > 1"""
 
 
 def null_counts_per_column(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Null count of every raw column, with the row count."""
     return cleaning.null_counts(read_job_posts(spark, tables_dir))
 
 
@@ -124,18 +127,22 @@ SELECT_COLUMNS_SQL = CLEAN_CTE + "\nSELECT title, company FROM clean"
 # ---- raw frequencies --------------------------------------------------------
 
 def count_by_title(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw postings per title, every value (null included), ranked."""
     return postings.count_by(read_job_posts(spark, tables_dir), "Title", "title")
 
 
 def count_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw postings per country, every value (null included), ranked."""
     return postings.count_by(read_job_posts(spark, tables_dir), "Country", "country")
 
 
 def count_by_level(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw postings per career level, every value (null included), ranked."""
     return postings.count_by(read_job_posts(spark, tables_dir), "Level", "level")
 
 
 def count_by_years_exp(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw postings per unparsed experience text, the unknown sentinel included, ranked."""
     return postings.count_by(read_job_posts(spark, tables_dir), "YearsExp", "yearsExp")
 
 
@@ -152,18 +159,22 @@ COUNT_BY_YEARS_EXP_SQL = _count_by_sql("YearsExp", "yearsExp")
 # ---- rankings over clean postings ------------------------------------------
 
 def top_companies(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    """The n employers with the most clean postings, with shares of the n."""
     return postings.top_by(clean(spark, tables_dir), "company", "job_count", n)
 
 
 def top_titles(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    """The n most common titles of clean postings, with shares of the n."""
     return postings.top_by(clean(spark, tables_dir), "title", "job_count", n)
 
 
 def top_locations(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    """The n locations with the most clean postings, with shares of the n."""
     return postings.top_by(clean(spark, tables_dir), "location", "location_count", n)
 
 
 def top_skills(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    """The n most mentioned skills of clean postings, with shares of the n."""
     return skills.top_skills(clean(spark, tables_dir), n)
 
 
@@ -202,6 +213,7 @@ SELECT company, count(title) AS job_count FROM clean GROUP BY company ORDER BY j
 
 
 def company_share_of_all(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every employer's clean postings and share of all clean postings, ranked."""
     return postings.share_of_all(clean(spark, tables_dir), "company", "job_count")
 
 
@@ -213,6 +225,7 @@ FROM clean GROUP BY 1"""
 # ---- experience -------------------------------------------------------------
 
 def min_years_experience(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per clean posting: experience text, its leading digits, and those digits as an int."""
     return postings.min_years_experience(clean(spark, tables_dir))
 
 
@@ -223,6 +236,7 @@ FROM clean"""
 
 
 def years_exp_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lower and upper years of each distinct experience text, with its posting count."""
     return postings.years_exp_bounds(clean(spark, tables_dir))
 
 
@@ -235,6 +249,7 @@ FROM clean GROUP BY 1"""
 
 
 def level_by_min_years(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean postings per career level and leading-digit experience text."""
     return postings.level_by_min_years(clean(spark, tables_dir))
 
 
@@ -246,6 +261,7 @@ FROM clean GROUP BY 1, 2"""
 # ---- other breakdowns -------------------------------------------------------
 
 def location_country_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean postings per (country, location) and the location's share within its country."""
     return postings.location_country_counts(clean(spark, tables_dir))
 
 
@@ -256,6 +272,7 @@ FROM clean GROUP BY 1, 2"""
 
 
 def title_company_pair_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean postings per (title, company) pair."""
     return postings.title_company_pair_counts(clean(spark, tables_dir))
 
 
@@ -264,6 +281,7 @@ SELECT title, company, count(*) AS job_count FROM clean GROUP BY 1, 2"""
 
 
 def company_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per employer: clean postings, distinct titles, locations and countries, range of minimum years."""
     return postings.company_rollup(clean(spark, tables_dir))
 
 
@@ -276,6 +294,7 @@ FROM clean GROUP BY 1"""
 
 
 def top_titles_per_company(spark: SparkSession, tables_dir: str, n: int = 3) -> DataFrame:
+    """The n most common titles of each employer, ranked."""
     counts = value_counts(clean(spark, tables_dir), ["company", "title"], "job_count")
     return top_n_per_group(counts, "company", "title", "job_count", n)
 
@@ -288,6 +307,7 @@ SELECT company, CAST(rank AS INTEGER) AS rank, title, job_count FROM r WHERE ran
 
 def company_postings_lookup(spark: SparkSession, tables_dir: str,
                             company: str = "Undisclosed Employer") -> DataFrame:
+    """Clean postings of one employer, matched literally through a typed SQL parameter."""
     return postings.postings_of_company(spark, clean(spark, tables_dir), company)
 
 
@@ -329,6 +349,7 @@ SKILL_PIECES_SQL = CLEAN_CTE + "\nSELECT unnest(string_split('[' || skills || ']
 
 
 def skill_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per skill token of every clean posting, with its position."""
     return skills.skill_tokens(clean(spark, tables_dir))
 
 
@@ -343,6 +364,7 @@ FROM pieces"""
 
 
 def top_skills_per_country(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
+    """The n most mentioned skills within each country, ranked."""
     return skills.top_skills_per_group(clean(spark, tables_dir), "country", n)
 
 
@@ -353,6 +375,7 @@ SELECT country, CAST(rank AS INTEGER) AS rank, skill, skill_count FROM r WHERE r
 
 
 def skills_per_posting_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean postings per number of skill tokens."""
     return skills.skills_per_posting_histogram(clean(spark, tables_dir))
 
 
@@ -363,14 +386,17 @@ FROM clean GROUP BY 1"""
 
 
 def top_skills_normalized(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    """The n most mentioned skills after folding case, surrounding spaces and brackets."""
     return skills.top_skills_normalized(clean(spark, tables_dir), n)
 
 
 def skill_case_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Skills written in several ways (case, surrounding spaces), with spellings and mentions."""
     return skills.skill_case_variants(clean(spark, tables_dir))
 
 
 def skill_pair_cooccurrence(spark: SparkSession, tables_dir: str, n: int = 100) -> DataFrame:
+    """The n skill pairs held together by the most clean postings."""
     return skills.skill_pair_cooccurrence(clean(spark, tables_dir), n)
 
 
@@ -386,24 +412,29 @@ SELECT * FROM p ORDER BY postings DESC, skill_a, skill_b LIMIT 100"""
 # ---- approximate answers ----------------------------------------------------
 
 def approx_distinct_companies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct employers among clean postings (HyperLogLog++), with the exact posting count."""
     return sketches.approx_distinct(clean(spark, tables_dir), "company")
 
 
 def approx_distinct_companies_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per country: estimated distinct employers (HyperLogLog++) and the exact clean posting count."""
     return sketches.approx_distinct(clean(spark, tables_dir), "company", group=["country"])
 
 
 def approx_min_years_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate quartiles and 90th percentile of the minimum years asked by clean postings."""
     return sketches.approx_min_years_quantiles(clean(spark, tables_dir))
 
 
 def approx_skill_heavy_hitters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Skills with at least 1% of all skill mentions, found by a frequent-items sketch, counted exactly."""
     return sketches.skill_heavy_hitters(clean(spark, tables_dir))
 
 
 # ---- previews, profiles and records -----------------------------------------
 
 def preview_raw_rows(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    """The first n raw postings as read, under the CSV header names."""
     return profile.preview(read_job_posts(spark, tables_dir), n)
 
 
@@ -413,10 +444,12 @@ def preview_canonical(spark: SparkSession, tables_dir: str, n: int = 10) -> Data
 
 
 def preview_canonical_json(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    """The first n uncleaned postings under canonical names, one JSON object each."""
     return profile.preview_canonical_json(read_job_posts(spark, tables_dir), n)
 
 
 def summary_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count, mean, stddev, min, quartiles and max of every raw column, as text."""
     return profile.summary_profile(read_job_posts(spark, tables_dir))
 
 
