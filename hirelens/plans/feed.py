@@ -14,13 +14,21 @@ from pyspark.sql import functions as F
 from hirelens.functions.skills import explode_skill_tokens
 from hirelens.operators import feed as ops
 from hirelens.operators.frequency import top_counts, value_counts
-from hirelens.sources.tables import JOB_POST_FEED, read_job_post_feed
-from hirelens.sources.workspace import new_folder
+from hirelens.sources.tables import JOB_POST_FEED, read_job_post_feed, table_path
+from hirelens.sources.workspace import is_directory, new_folder
 from hirelens.streaming import feed as streams
 
 
 def feed_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = 1000) -> DataFrame:
-    """The feed folder as a file stream; each micro-batch takes at most ``max_files_per_trigger`` files."""
+    """The feed as a file stream; each micro-batch takes at most ``max_files_per_trigger`` files.
+
+    The feed table is either a folder of Parquet part files (streamed as
+    it is) or a single Parquet file in the tables folder (the folder is
+    streamed with a file-name filter).
+    """
+    path = table_path(tables_dir, JOB_POST_FEED)
+    if is_directory(spark, path):
+        return streams.read_feed_stream(spark, path, max_files_per_trigger=max_files_per_trigger)
     return streams.read_feed_stream(spark, tables_dir, file_glob=f"{JOB_POST_FEED}.parquet",
                                     max_files_per_trigger=max_files_per_trigger)
 

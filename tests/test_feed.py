@@ -120,3 +120,10 @@ def test_keyed_table_compaction_keeps_the_newest_rows(spark, scratch):
             else:
                 expected[k] = v
         assert rows_of(table.read()) == sorted(expected.items(), key=repr)
+
+
+def test_feed_table_as_a_folder_of_parts(spark, sf_small, scratch):
+    feed = spark.read.parquet(f"{sf_small}/job_post_feed.parquet")
+    feed.repartition(3).write.parquet(f"{scratch}/tables/job_post_feed.parquet")
+    got = jobs.feed_dedupe_snapshots(spark, f"{scratch}/tables")
+    assert rows_of(got) == rows_of(feed.distinct())
