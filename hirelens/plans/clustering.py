@@ -176,7 +176,7 @@ def _two_group_points(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def kmeans_two_groups(spark: SparkSession, tables_dir: str, seed: int = 1) -> DataFrame:
     """k-means (k = 2) on two far-apart groups of stand-in points built from feed post ids."""
-    points = _two_group_points(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    points = _two_group_points(spark, tables_dir)
     model = ops.fit_kmeans(points, 2, seed)
     return ops.assign_clusters(points, model, renumber=True).select("post_id", "x", "y", "prediction")
 

@@ -62,15 +62,15 @@ def ingest_new_files(lines: DataFrame, table_root: str) -> int:
     spark = lines.sparkSession
     arrived = lines.select("file_name").distinct()
     new_files = arrived.join(loaded_files(spark, table_root), "file_name", "left_anti")
+    if new_files.isEmpty():
+        return 0
     run_id = f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
     manifest = f"{table_root}/files/{_RUN}{run_id}"
-    # The manifest is materialised first (uncommitted location) so the data write below
-    # and the committed list name exactly the same files.
+    # The list of new files is fixed in a staging folder first, so that the data written
+    # below and the manifest committed after it name exactly the same files.
     staging = f"{table_root}/staging/{_RUN}{run_id}"
     new_files.write.parquet(staging)
     names = spark.read.parquet(staging)
-    if names.isEmpty():
-        return 0
     fresh = lines.join(names, "file_name", "left_semi")
     valid = classify_lines(fresh).where(F.col("reason").isNull())
     parsed_postings(valid).write.parquet(f"{table_root}/data/{_RUN}{run_id}")
