@@ -84,12 +84,12 @@ def infer_column_types(df: DataFrame, columns: list[str]) -> DataFrame:
         as_double = F.when(col.rlike(_DECIMAL), col.try_cast("double"))
         checks.append(F.bool_and(col.isNull() | as_long.isNotNull()).alias(f"{c}__long"))
         checks.append(F.bool_and(col.isNull() | as_double.isNotNull()).alias(f"{c}__double"))
-    verdict = df.agg(*checks).collect()[0].asDict()
+    numeric_columns = df.agg(*checks).collect()[0].asDict()
     out = []
     for c in columns:
-        if verdict[f"{c}__long"]:
+        if numeric_columns[f"{c}__long"]:
             out.append(F.col(c).cast("long").alias(c))
-        elif verdict[f"{c}__double"]:
+        elif numeric_columns[f"{c}__double"]:
             out.append(F.col(c).cast("double").alias(c))
         else:
             out.append(F.col(c))
