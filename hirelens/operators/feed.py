@@ -109,28 +109,31 @@ def daily_open_inventory(feed: DataFrame) -> DataFrame:
     """Posts open on each UTC day from the first to the last publication day.
 
     A post is open from its publication day through the day of its first
-    closed scrape (or the last day if never closed).  Rather than expand
-    every post into its days, each post adds +1 on its first open day and
-    -1 on the day after its last; the per-day sums (one row per day, a
-    handful of rows however large the feed) are pre-aggregated in every
-    task, and a running sum over the day axis gives the open count.
+    closed scrape (or to the end if never closed).  Rather than expand
+    every post into its days, each post emits +1 on its first open day and
+    -1 on the day after its last; the feed is aggregated once, per post,
+    and the events are summed per day in every task before the shuffle.
+    Everything after that works on one row per day: the calendar bounds
+    (first and last publication day), the missing days and the running sum.
     """
     per_post = feed.groupBy("post_id").agg(
         F.min("posted_at").alias("published"),
         F.min(F.when(is_closed(), F.col("scraped_at"))).alias("closed_at"))
-    days = per_post.select(utc_date("published").alias("start"), utc_date("closed_at").alias("end"))
-    bounds = days.agg(F.min("start").alias("first_day"), F.max("start").alias("last_day"))
-    first_day = bounds.select("first_day").scalar()
-    last_day = bounds.select("last_day").scalar()
-    spans = days.select("start", F.least(F.coalesce("end", last_day), last_day).alias("end")) \
-                .where(F.col("end") >= F.col("start"))
-    deltas = (spans.select(F.col("start").alias("d"), F.lit(1).alias("delta"))
-              .unionByName(spans.select(F.date_add("end", 1).alias("d"), F.lit(-1).alias("delta")))
-              .groupBy("d").agg(F.sum("delta").alias("delta")))
+    spans = per_post.select(utc_date("published").alias("start"), utc_date("closed_at").alias("end"))
+    # A post closed on a day before its publication day is never open; one never closed has no -1.
+    ends_ok = spans.where(F.col("end").isNull() | (F.col("end") >= F.col("start")))
+    events = ends_ok.select(F.explode(F.array(
+        F.struct(F.col("start").alias("d"), F.lit(1).alias("delta"), F.lit(True).alias("published")),
+        F.struct(F.date_add("end", 1).alias("d"), F.lit(-1).alias("delta"), F.lit(False).alias("published")),
+    )).alias("e")).select("e.*").where(F.col("d").isNotNull())
+    per_day = events.groupBy("d").agg(F.sum("delta").alias("delta"),
+                                      F.max(F.col("published").cast("int")).alias("published"))
     # One row per day of the publication span: a small axis, whatever the feed's size.
+    bounds = per_day.where(F.col("published") == 1).agg(F.min("d").alias("first_day"),
+                                                        F.max("d").alias("last_day"))
     calendar = bounds.select(F.explode(F.sequence("first_day", "last_day")).alias("d"))
     running = Window.orderBy("d").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (calendar.join(deltas, "d", "left")
+    return (calendar.join(per_day.select("d", "delta"), "d", "left")
             .select("d", F.coalesce("delta", F.lit(0)).alias("delta"))
             .select(date_start("d").alias("day"),
-                    F.sum("delta").over(running).cast("long").alias("open_posts")))
+                    F.sum("delta").over(running).cast("long").alias("open_posts")))
\ No newline at end of file
