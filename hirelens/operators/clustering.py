@@ -83,17 +83,19 @@ def fit_label_mapping(spark: SparkSession, df: DataFrame, path: str,
 
 
 def apply_label_mapping(df: DataFrame, mapping: DataFrame, field: str, index_col: str,
-                        source_col: str | None = None, handle_unseen: str = "keep") -> DataFrame:
+                        source_col: str | None = None, handle_unseen: str = "keep",
+                        size: int | None = None) -> DataFrame:
     """Add ``index_col`` by looking ``source_col`` up in the saved mapping of ``field``.
 
     ``handle_unseen``: ``keep`` gives unseen labels the index equal to the
     number of known labels, ``skip`` drops their rows.  The mapping side
-    is broadcast only when its row count is within ``MAX_BROADCAST_LABELS``.
+    is broadcast only when its row count (``size``, counted if not given)
+    is within ``MAX_BROADCAST_LABELS``.
     """
     source_col = source_col or field
     known = mapping.where(F.col("field") == field).select(F.col("label").alias("_label"),
                                                           F.col("label_index").alias(index_col))
-    size = known.count()
+    size = known.count() if size is None else size
     side = F.broadcast(known) if size <= MAX_BROADCAST_LABELS else known
     how = "inner" if handle_unseen == "skip" else "left"
     joined = df.join(side, df[source_col] == side["_label"], how).drop("_label")
@@ -105,8 +107,12 @@ def apply_label_mapping(df: DataFrame, mapping: DataFrame, field: str, index_col
 def index_postings(df: DataFrame, mapping: DataFrame, title_col: str = "title",
                    company_col: str = "company", handle_unseen: str = "keep") -> DataFrame:
     """Add titleIndex, companyIndex and the feature array [titleIndex, companyIndex]."""
-    out = apply_label_mapping(df, mapping, "title", "titleIndex", title_col, handle_unseen)
-    out = apply_label_mapping(out, mapping, "company", "companyIndex", company_col, handle_unseen)
+    # Labels per field: one small aggregation over the mapping, one row per field.
+    sizes = {r["field"]: r["n"] for r in mapping.groupBy("field").agg(F.count(F.lit(1)).alias("n")).collect()}
+    out = apply_label_mapping(df, mapping, "title", "titleIndex", title_col, handle_unseen,
+                              sizes.get("title", 0))
+    out = apply_label_mapping(out, mapping, "company", "companyIndex", company_col, handle_unseen,
+                              sizes.get("company", 0))
     return out.withColumn("features", F.array("titleIndex", "companyIndex"))
 
 
