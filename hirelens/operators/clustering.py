@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -118,11 +119,17 @@ def index_postings(df: DataFrame, mapping: DataFrame, title_col: str = "title",
 
 def fit_kmeans(points: DataFrame, k: int, seed: int = 1, features_col: str = "features",
                max_iter: int = 20) -> KMeansModel:
-    """Fit k-means (k-means|| start, Euclidean distance) on an array<double> feature column."""
+    """Fit k-means (k-means|| start, Euclidean distance) on an array<double> or vector column."""
     if k < 2:
         raise ValueError(f"k must be at least 2, got {k}")
-    vectors = points.select(array_to_vector(features_col).alias("features"))
-    return KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features").fit(vectors)
+    return KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features").fit(feature_vectors(points, features_col))
+
+
+def feature_vectors(points: DataFrame, features_col: str = "features") -> DataFrame:
+    """The feature column as ML vectors named ``features`` (unchanged if already vectors)."""
+    if isinstance(points.schema[features_col].dataType, VectorUDT):
+        return points.select(F.col(features_col).alias("features"))
+    return points.select(array_to_vector(features_col).alias("features"))
 
 
 def assign_clusters(points: DataFrame, model: KMeansModel, features_col: str = "features",
