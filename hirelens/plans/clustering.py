@@ -123,18 +123,16 @@ def choose_k_by_silhouette(spark: SparkSession, tables_dir: str, k_min: int = 2,
     from concurrent.futures import ThreadPoolExecutor
 
     indexed, _ = _indexed_postings(spark, tables_dir)
-    # One cached copy of the vectors serves every fit (k-means would otherwise cache its own).
-    vectors = ops.feature_vectors(indexed).persist(StorageLevel.MEMORY_AND_DISK)
 
     def evaluate(k: int):
-        model = ops.fit_kmeans(vectors, k, seed)
+        # Each fit caches its own (vector, norm) instances for its iterations.
+        model = ops.fit_kmeans(indexed, k, seed)
         assigned = ops.assign_clusters(indexed, model, renumber=True)
         score = ops.mean_silhouette(assigned, "prediction", ["titleIndex", "companyIndex"]).first()
         return k, len(model.clusterCenters()), score["silhouette"], float(model.summary.trainingCost)
 
     with ThreadPoolExecutor(max_workers=max(1, parallel_fits)) as pool:
         results = list(pool.map(evaluate, range(k_min, k_max + 1)))
-    vectors.unpersist()
     scored = [r for r in results if r[2] is not None]
     best = max(scored, key=lambda r: (r[2], -r[0]))[0] if scored else None
     return spark.createDataFrame(
