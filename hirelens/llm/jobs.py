@@ -5,9 +5,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelens.llm import quality_ranker, toxicity
+from hirelens.llm import decontamination, mixing, quality_ranker, quality_rules, sharding, toxicity
 from hirelens.llm.text import fold
+from hirelens.sources.sinks import materialize
 from hirelens.sources.tables import read_table
+from hirelens.sources.workspace import new_folder
+
+SOURCE_WEIGHTS = (3, 1, 2)
+SHARDS = 8
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words the weighted mix of sources takes of every document."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "source", "text")
+    return mixing.words_taken(*mixing.mix_sources(docs, SOURCE_WEIGHTS)).select(
+        "row.doc_id", "size", "source_size", "target", "taken")
+
+
+def shard_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shard and slot of every document, with its size and the checksum of its text."""
+    text = F.coalesce("text", F.lit(""))
+    return sharding.shard_documents(read_table(spark, tables_dir, "documents").select("doc_id", "text"), SHARDS).select(
+        "doc_id", sharding.row_bytes(F.col("text")).alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
+        F.lit("bytes").alias("law"), "shard", F.col("slot").cast("long").alias("slot"),
+        F.lit(None).cast("int").alias("grown_shard"))
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -26,3 +47,19 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = toxicity.learn_toxicity(docs, read_table(spark, tables_dir, "labels").where(~held_out))
     return (docs.select("doc_id", held_out.alias("held_out"), model.score(F.col("text")).alias("score"))
             .withColumn("predicted", (F.col("score") >= toxicity.FLAG_SCORE).cast("int")))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every benchmark item found in a document, with the share of the item that the document holds."""
+    found = decontamination.contained_items(read_table(spark, tables_dir, "documents"),
+                                            read_table(spark, tables_dir, "benchmark"))
+    return found.select("doc_id", "item_id", "containment")
+
+
+def rule_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts of every document and whether the certified quality rules keep it."""
+    measures = materialize(spark, quality_rules.measure_documents(read_table(spark, tables_dir, "documents")),
+                           new_folder(spark, "document-measures"))
+    cutoffs = quality_rules.certified_cutoffs(measures, read_table(spark, tables_dir, "labels"))
+    return quality_rules.judge_documents(measures, cutoffs).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
