@@ -2,10 +2,21 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelens.llm import decontamination, mixing, quality_ranker, quality_rules, sharding, toxicity
+from hirelens.llm import (
+    chunk_dedup,
+    decontamination,
+    mixing,
+    quality_ranker,
+    quality_rules,
+    sharding,
+    token_blocks,
+    toxicity,
+)
 from hirelens.llm.text import fold
 from hirelens.sources.sinks import materialize
 from hirelens.sources.tables import read_table
@@ -63,3 +74,20 @@ def rule_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     cutoffs = quality_rules.certified_cutoffs(measures, read_table(spark, tables_dir, "labels"))
     return quality_rules.judge_documents(measures, cutoffs).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every passage of a document that other documents hold too."""
+    return chunk_dedup.repeated_spans(read_table(spark, tables_dir, "documents"))
+
+
+def token_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Position, length and checksum of every document's token ids, read back from the written blocks.
+
+    The tokenizer file lies in the folder that ``TOKENIZER_DIR`` names.
+    """
+    path = new_folder(spark, "token-blocks")
+    token_blocks.write_token_blocks(read_table(spark, tables_dir, "documents"),
+                                    os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), 2, path)
+    return token_blocks.read_token_documents(spark, path).select(
+        "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
