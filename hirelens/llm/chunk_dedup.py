@@ -27,7 +27,7 @@ from hirelens.sources.workspace import new_folder
 
 CUT_BITS = 4
 MIN_CHUNK, MAX_CHUNK = 16, 256
-MIN_BYTES = 96
+MIN_BYTES = 128
 GEAR = np.random.default_rng(2024).integers(0, 1 << 32, 256, dtype=np.uint32)
 
 

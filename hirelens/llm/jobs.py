@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from hirelens.llm import (
     chunk_dedup,
     decontamination,
+    jaccard_join,
     mixing,
     quality_ranker,
     quality_rules,
@@ -91,3 +92,9 @@ def token_index(spark: SparkSession, tables_dir: str) -> DataFrame:
                                     os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), 2, path)
     return token_blocks.read_token_documents(spark, path).select(
         "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The component of every document under links of 85 per cent common four-word shingles."""
+    return jaccard_join.similar_documents(read_table(spark, tables_dir, "documents"), width=4, percent=85).select(
+        "doc_id", "n_shingles", "component_id")
