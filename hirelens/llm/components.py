@@ -20,16 +20,16 @@ def connected_components(links: DataFrame) -> DataFrame:
     spark = links.sparkSession
     both = links.select("a", "b").union(links.select("b", "a")).where("a <> b").distinct()
     edges = materialize(spark, both, new_folder(spark, "component-links"))
-    labels = edges.groupBy(F.col("a").alias("node")).agg(F.least("a", F.min("b")).alias("component"))
+    labels = materialize(spark, edges.groupBy(F.col("a").alias("node")).agg(F.least("a", F.min("b")).alias("component")),
+                         new_folder(spark, "component-labels"))
     changed = True
     while changed:
-        labels = materialize(spark, labels, new_folder(spark, "component-labels"))
-        near = (edges.join(labels, edges["b"] == labels["node"]).groupBy("a").agg(F.min("component").alias("near")))
+        near = edges.join(labels, edges["b"] == labels["node"]).groupBy("a").agg(F.min("component").alias("near"))
         lower = (labels.join(near, labels["node"] == near["a"])
                  .select("node", F.col("component").alias("old"), F.least("component", "near").alias("to")))
         jump = labels.select(F.col("node").alias("via"), F.col("component").alias("beyond"))
         after = materialize(spark, lower.join(jump, lower["to"] == jump["via"], "left").select(
-            "node", "old", F.least("to", "beyond").alias("component")), new_folder(spark, "component-round"))
+            "node", "old", F.least("to", "beyond").alias("component")), new_folder(spark, "component-labels"))
         changed = not after.where("old <> component").isEmpty()
         labels = after.select("node", "component")
     return labels

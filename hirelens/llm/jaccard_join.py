@@ -11,10 +11,10 @@ union.  The join is exact, and its work follows the texts that can link:
    their first few shingles (the prefix).  Entries with the same size and the
    same prefix form a group, and groups pair up by shared prefix shingles and
    by the overlap that their sizes still allow.
-3. Pairs of groups expand to members and are verified: first every member
-   with the other group's leader, then only members that are not yet
-   connected.  So a large group of near copies costs its size, not its square,
-   and no link between separate components is lost.
+3. Groups expand to members, whose links are verified: first those with one
+   central entry for each prefix shingle, then those of all pairs of groups
+   whose members are not yet connected.  So a large group of near copies costs
+   its size, not its square, and no link between separate components is lost.
 
 Defined results: texts without words have an empty set and link with nothing,
 not even each other; texts shorter than a shingle are one shingle; rows
@@ -157,24 +157,27 @@ def linked_entries(able: DataFrame, percent: int) -> DataFrame:
     """(node, component) of all entries that link with another."""
     spark = able.sparkSession
     entries = materialize(spark, grouped_entries(able, percent), new_folder(spark, "prefix-groups"))
-    groups = entries.groupBy("group").agg(F.min("entry").alias("leader"), F.first("size").alias("size"),
-                                          F.first("usable").alias("usable"), F.first("prefix").alias("prefix"))
-    keys = groups.select("group", "leader", "size", "usable", F.explode_outer("prefix").alias("hash"))
-    one, two = (keys.select("hash", *[F.col(c).alias(f"{c}{k}") for c in ("group", "leader", "size", "usable")]) for k in "12")
-    can_link = F.least("usable1", "usable2") >= _least_overlap(F.col("size1"), F.col("size2"), percent)
-    near = materialize(spark, one.join(two, "hash").where(F.col("group1") <= F.col("group2")).where(can_link)
-                       .select("group1", "leader1", "group2", "leader2").distinct(), new_folder(spark, "group-pairs"))
-    members = entries.select("group", "entry")
-    to_leader = near.select(F.col("group1").alias("group"), F.col("leader2").alias("b")).union(
-        near.select(F.col("group2").alias("group"), F.col("leader1").alias("b")))
-    links = materialize(spark, verified_links(members.join(to_leader, "group").select(F.col("entry").alias("a"), "b"),
-                                              entries, percent), new_folder(spark, "leader-links"))
+    groups = entries.groupBy("group").agg(*[F.first(c).alias(c) for c in ("size", "usable", "prefix")],
+                                          F.min("entry").alias("leader"))
+    keys = groups.select("group", "leader", (F.col("usable") - F.col("size")).alias("known"),
+                         F.explode_outer("prefix").alias("hash"))
+    centres = keys.groupBy("hash").agg(F.max_by("leader", F.struct("known", "leader")).alias("b"))
+    to_centre = keys.join(centres, "hash").select("group", "b").distinct()
+    links = materialize(spark, verified_links(
+        entries.select("group", F.col("entry").alias("a")).join(to_centre, "group"), entries, percent),
+        new_folder(spark, "centre-links"))
     joined = connected_components(links)
-    placed = materialize(spark, members.join(joined, members["entry"] == joined["node"], "left").select(
-        "group", "entry", F.coalesce("component", "entry").alias("component")), new_folder(spark, "group-members"))
-    parts = placed.select("group", "component").distinct()
-    one, two = (parts.select(*[F.col(c).alias(f"{c}{k}") for c in parts.columns]) for k in "12")
-    apart = near.join(one, "group1").join(two, "group2").where("component1 <> component2")
+    placed = materialize(spark, entries.join(joined, entries["entry"] == joined["node"], "left").select(
+        "group", "entry", "size", "usable", "prefix", F.coalesce("component", "entry").alias("component")),
+        new_folder(spark, "group-members"))
+
+    parts = placed.groupBy("group", "component").agg(*[F.first(c).alias(c) for c in ("size", "usable", "prefix")])
+    keys = parts.select("group", "component", "size", "usable", F.explode_outer("prefix").alias("hash"))
+    one, two = (keys.select("hash", *[F.col(c).alias(f"{c}{k}") for c in ("group", "component", "size", "usable")])
+                for k in "12")
+    can_link = F.least("usable1", "usable2") >= _least_overlap(F.col("size1"), F.col("size2"), percent)
+    apart = (one.join(two, "hash").where(F.col("component1") < F.col("component2")).where(can_link)
+             .select("group1", "component1", "group2", "component2").distinct())
     one, two = (placed.select(F.col("group").alias(f"group{k}"), F.col("component").alias(f"component{k}"),
                               F.col("entry").alias(e)) for k, e in ("1a", "2b"))
     rest = apart.join(one, ["group1", "component1"]).join(two, ["group2", "component2"]).select("a", "b")
@@ -198,3 +201,23 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
             .join(least, "component", "left")
             .select("doc_id", "text_entry", F.coalesce("size", F.lit(0)).cast("long").alias("n_shingles"),
                     F.coalesce("least", "doc_id").alias("component_id")))
+
+
+def without_near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with one document of every component of linked texts, all columns unchanged.
+
+    The document that names the component stays: the one with its least id
+    (of texts that share that id, the one with the least hash).  Rows that
+    repeat both its id and its text are that document too.  Documents without
+    words link with nothing and stay.
+    """
+    placed = similar_documents(docs, width, percent).where("n_shingles > 0")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "text_entry")
+    kept = placed.groupBy(F.coalesce("component_id", "text_entry").alias("c"), F.col("component_id").isNull()).agg(
+        F.min(order).alias("kept"))
+    kept = kept.select(F.col("kept.doc_id").alias("kept_id"), F.col("kept.text_entry").alias("kept_entry"))
+    rows = docs.select(F.struct("*").alias("row"), _entry(F.col("text")).alias("entry"))
+    blank = F.size(words(F.col("row.text"))) == 0
+    same = rows["row.doc_id"].eqNullSafe(kept["kept_id"]) & (rows["entry"] == kept["kept_entry"])
+    chosen = rows.where(~blank).join(kept, same, "left_semi").union(rows.where(blank))
+    return chosen.select("row.*")

@@ -11,6 +11,7 @@ from hirelens.llm import (
     chunk_dedup,
     decontamination,
     jaccard_join,
+    masked_lm,
     mixing,
     quality_ranker,
     quality_rules,
@@ -98,3 +99,13 @@ def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The component of every document under links of 85 per cent common four-word shingles."""
     return jaccard_join.similar_documents(read_table(spark, tables_dir, "documents"), width=4, percent=85).select(
         "doc_id", "n_shingles", "component_id")
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Summed and mean log-probability of every document's tokens under a model of the whole corpus."""
+    docs = read_table(spark, tables_dir, "documents")
+    frequent = masked_lm.frequent_words(docs)
+    network = masked_lm.train(docs, frequent)
+    return (docs.select("doc_id", masked_lm.log_likelihood(F.col("text"), frequent, network).alias("s"))
+            .select("doc_id", "s.n_tokens", "s.log_prob",
+                    F.try_divide("s.log_prob", "s.n_tokens").alias("mean_log_prob")))
