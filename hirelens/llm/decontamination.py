@@ -6,9 +6,9 @@ smallest shingle hashes, and items are partitioned by size so that each
 partition's sketch length guarantees a hit.  With at most ``(1 - t) * n`` of
 an item's ``n`` shingles missing from a document, one more than that many
 sketch hashes cannot all be missing: no item that is contained to the share
-``t`` escapes.  Every document shingle is looked up in the sketches, and each
-hit is verified by exact containment in the same pass, so documents are
-read once and never shuffled.
+``t`` escapes.  Every document shingle is looked up in the sketches; the few
+documents with a hit are verified by exact containment in the same pass, so
+documents are read once and never shuffled.
 
 Shingles are runs of five words; words are lower-cased runs of letters and
 digits.  Defined results: null or short texts hold no item; items with fewer
@@ -24,8 +24,8 @@ from hirelens.llm.text import let, window_hashes
 
 SHINGLE_WORDS = 5
 MIN_CONTAINMENT = 0.8
-# Sketches are broadcast in blocks of about this size; more items mean more blocks.
-BLOCK_BYTES = 64 << 20
+# Sketch hashes that one pass over the documents looks up, about; more items mean more passes.
+BLOCK_HASHES = 50_000
 
 
 def plain_shingles(text: Column) -> Column:
@@ -55,14 +55,15 @@ def contained_items(docs: DataFrame, items: DataFrame, min_containment: float =
     where ids repeat or are null.
     """
     sketches = item_sketches(items, min_containment)
-    size = sketches.agg(F.sum(8 * F.size("item") + 64)).first()[0] or 0
-    blocks = 1 + size // BLOCK_BYTES
+    blocks = 1 + sketches.count() // BLOCK_HASHES
     rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), plain_shingles(F.col("text")).alias("shingles"))
-    # An outer explode: for a plain one the optimizer adds a filter that computes the shingles again.
-    probes = rows.select("*", F.explode_outer("shingles").alias("hash"))
     found = None
     for k in range(blocks):
         block = sketches.where(F.pmod(F.xxhash64("item"), F.lit(blocks)) == k)
+        hashes = [r[0] for r in block.select("hash").distinct().collect()]
+        # Only hits are exploded: a long document's shingles never multiply.
+        probes = (rows.withColumn("hits", F.filter("shingles", lambda h: h.isin(hashes))).where(F.size("hits") > 0)
+                  .select("doc_id", "text_hash", "shingles", F.explode_outer(F.array_distinct("hits")).alias("hash")))
         share = let(F.size(F.array_intersect("item", "shingles")), lambda n: n / F.size("item"))
         hits = (probes.join(F.broadcast(block), "hash")
                 .select("doc_id", "text_hash", "item_id", share.alias("containment"))
