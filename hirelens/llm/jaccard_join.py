@@ -172,10 +172,12 @@ def linked_entries(able: DataFrame, percent: int) -> DataFrame:
         new_folder(spark, "group-members"))
 
     parts = placed.groupBy("group", "component").agg(*[F.first(c).alias(c) for c in ("size", "usable", "prefix")])
-    keys = parts.select("group", "component", "size", "usable", F.explode_outer("prefix").alias("hash"))
-    one, two = (keys.select("hash", *[F.col(c).alias(f"{c}{k}") for c in ("group", "component", "size", "usable")])
-                for k in "12")
-    can_link = F.least("usable1", "usable2") >= _least_overlap(F.col("size1"), F.col("size2"), percent)
+    keys = parts.select("group", "component", "size", "usable", "prefix", F.posexplode_outer("prefix").alias("at", "hash"))
+    one, two = (keys.select("hash", *[F.col(c).alias(f"{c}{k}") for c in keys.columns if c != "hash"]) for k in "12")
+    # A pair meets at its first common shingle only; what comes before it in either prefix cannot match.
+    first = F.get(F.array_intersect("prefix1", "prefix2"), F.lit(0)) == F.col("hash")
+    can_link = first & (F.least(F.col("usable1") - F.col("at1"), F.col("usable2") - F.col("at2"))
+                        >= _least_overlap(F.col("size1"), F.col("size2"), percent))
     apart = (one.join(two, "hash").where(F.col("component1") < F.col("component2")).where(can_link)
              .select("group1", "component1", "group2", "component2").distinct())
     one, two = (placed.select(F.col("group").alias(f"group{k}"), F.col("component").alias(f"component{k}"),

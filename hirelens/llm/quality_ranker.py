@@ -72,7 +72,7 @@ class QualityRanker:
     def score(self, text: Column) -> Column:
         """Quality score from 0 to 1 of a text column, computed in Arrow batches."""
         def scored(texts: pd.Series) -> pd.Series:
-            return pd.Series(self.probabilities(np.array([text_features(t) for t in texts]).reshape(len(texts), -1)))
+            return pd.Series(self.probabilities(np.array([text_features(t) for t in texts]).reshape(len(texts), len(self.weights))))
         return F.pandas_udf(scored, "double")(text)
 
 
@@ -116,7 +116,7 @@ def learn_ranker(docs: DataFrame, labels: DataFrame, max_labelled: int = 20_000)
     """
     sample = (labelled_sample(docs, labels, "quality", max_labelled)
               .select("label", features("text").alias("x")).limit(2 * max_labelled).toPandas())
-    x = np.array(sample["x"].tolist(), float).reshape(len(sample), -1)
+    x = np.array(sample["x"].tolist(), float).reshape(len(sample), len(text_features("")))
     is_good = (sample["label"] == 1).to_numpy(bool)
     if is_good.all() or not is_good.any():
         return QualityRanker(np.zeros(len(text_features(""))), 0.0, 0.0)
