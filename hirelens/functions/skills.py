@@ -45,14 +45,19 @@ def token_count(skills: str | Column) -> Column:
     return (F.length(s) - F.length(F.replace(s, F.lit(","), F.lit(""))) + 1).cast("int")
 
 
+def fold_case(text: Column) -> Column:
+    """Lower case, one character for each: no context decides on a final sigma, and a dotted I is an i."""
+    return F.lower(F.translate(text, "\u0130\u03a3", "i\u03c3"))
+
+
 def normalize_token(token: str | Column) -> Column:
     """Token without surrounding white space, lower-cased (variants fold together)."""
-    return F.lower(F.regexp_replace(_col(token), _EDGE_SPACE, ""))
+    return fold_case(F.regexp_replace(_col(token), _EDGE_SPACE, ""))
 
 
 def normalize_raw_token(piece: str | Column) -> Column:
     """A raw comma piece without surrounding white space and brackets, lower-cased."""
-    return F.lower(F.regexp_replace(_col(piece), _EDGE_SPACE_AND_BRACKETS, ""))
+    return fold_case(F.regexp_replace(_col(piece), _EDGE_SPACE_AND_BRACKETS, ""))
 
 
 def explode_skill_tokens(df: DataFrame, skills: str = "skills", token: str = "skill",

@@ -24,13 +24,6 @@ from pyspark.sql import functions as F
 from hirelens.operators.frequency import top_n_per_group, value_counts
 from hirelens.sources.sinks import materialize
 
-# Largest mapping that is broadcast for a lookup join; larger ones use a shuffle join
-# (adaptive execution then splits the partitions of dominant labels).
-MAX_BROADCAST_LABELS = 2_000_000
-
-# Cluster statistics are gathered on the driver to score silhouettes; k is small by nature.
-MAX_CLUSTERS = 1000
-
 _PARTITION_BITS = 33
 
 
@@ -89,17 +82,16 @@ def apply_label_mapping(df: DataFrame, mapping: DataFrame, field: str, index_col
     """Add ``index_col`` by looking ``source_col`` up in the saved mapping of ``field``.
 
     ``handle_unseen``: ``keep`` gives unseen labels the index equal to the
-    number of known labels, ``skip`` drops their rows.  The mapping side
-    is broadcast only when its row count (``size``, counted if not given)
-    is within ``MAX_BROADCAST_LABELS``.
+    number of known labels (``size``, counted if not given), ``skip``
+    drops their rows.  Spark decides by bytes whether to broadcast the
+    mapping.
     """
     source_col = source_col or field
     known = mapping.where(F.col("field") == field).select(F.col("label").alias("_label"),
                                                           F.col("label_index").alias(index_col))
     size = known.count() if size is None else size
-    side = F.broadcast(known) if size <= MAX_BROADCAST_LABELS else known
     how = "inner" if handle_unseen == "skip" else "left"
-    joined = df.join(side, df[source_col] == side["_label"], how).drop("_label")
+    joined = df.join(known, df[source_col] == known["_label"], how).drop("_label")
     if handle_unseen == "keep":
         joined = joined.withColumn(index_col, F.coalesce(F.col(index_col), F.lit(float(size))))
     return joined
@@ -140,27 +132,17 @@ def assign_clusters(points: DataFrame, model: KMeansModel, features_col: str = "
     centres (first coordinate, then the second), which makes the labels
     independent of the random start.
     """
-    centres = [tuple(float(v) for v in c) for c in model.clusterCenters()]
-    nearest = _nearest_centre(F.col(features_col), centres)
-    if renumber:
-        order = sorted(range(len(centres)), key=lambda i: centres[i])
-        new_id = {old: new for new, old in enumerate(order)}
-        nearest = F.element_at(F.array(*[F.lit(new_id[i]) for i in range(len(centres))]), nearest + 1)
-    return points.withColumn(prediction_col, nearest.cast("int"))
-
-
-def _nearest_centre(features: Column, centres: list[tuple[float, ...]]) -> Column:
-    """Index of the nearest centre (squared Euclidean; the first wins a tie), as a column."""
-    def dist(c):
-        return sum((features.getItem(i) - F.lit(v)) * (features.getItem(i) - F.lit(v))
-                   for i, v in enumerate(c))
-    best = F.lit(0)
-    best_d = dist(centres[0])
-    for i, c in enumerate(centres[1:], start=1):
-        d = dist(c)
-        best = F.when(d < best_d, F.lit(i)).otherwise(best)
-        best_d = F.least(d, best_d)
-    return best
+    vector = F.col(features_col)
+    if not isinstance(points.schema[features_col].dataType, VectorUDT):
+        vector = array_to_vector(vector)
+    labelled = model.copy({model.featuresCol: "_vector", model.predictionCol: prediction_col}).transform(
+        points.withColumn("_vector", vector)).drop("_vector")
+    if not renumber:
+        return labelled
+    centres = [tuple(c) for c in model.clusterCenters()]
+    order = sorted(range(len(centres)), key=centres.__getitem__)
+    numbers = F.array(*[F.lit(order.index(k)) for k in range(len(centres))])
+    return labelled.withColumn(prediction_col, F.get(numbers, F.col(prediction_col)))
 
 
 def mean_silhouette(points: DataFrame, label_col: str, coords: list[str]) -> DataFrame:
@@ -176,36 +158,33 @@ def mean_silhouette(points: DataFrame, label_col: str, coords: list[str]) -> Dat
     stats = points.groupBy(label_col).agg(
         F.count(F.lit(1)).alias("n"), F.sum(sq).alias("s"),
         *[F.sum(c).alias(f"v{i}") for i, c in enumerate(coords)])
-    clusters = stats.limit(MAX_CLUSTERS + 1).collect()
-    if len(clusters) > MAX_CLUSTERS:
-        raise ValueError(f"more than {MAX_CLUSTERS} clusters")
+    # Sizes, means and mean squares of all clusters: k small rows.
+    means = F.struct(F.col(label_col).alias("label"), "n", (F.col("s") / F.col("n")).alias("s"),
+                     *[(F.col(f"v{i}") / F.col("n")).alias(f"v{i}") for i in range(len(coords))])
+    clusters = stats.agg(F.collect_list(means).alias("_clusters")).first()[0]
     total = points.agg(F.count(F.lit(1)).alias("points"))
     if len(clusters) < 2:
         return total.select(F.lit(None).cast("double").alias("silhouette"), "points")
-    label = F.col(label_col)
-    mean_dist = {}
-    for row in clusters:
-        n = float(row["n"])
-        dot = sum(F.col(c) * F.lit(row[f"v{i}"] / n) for i, c in enumerate(coords))
-        mean_dist[row[label_col]] = (sq - 2 * dot + F.lit(row["s"] / n), row["n"])
-    own = None
-    size = None
-    for key, (dist, n) in mean_dist.items():
-        scaled = dist * F.lit(n / (n - 1)) if n > 1 else F.lit(0.0)
-        own = F.when(label == F.lit(key), scaled) if own is None else own.when(label == F.lit(key), scaled)
-        size = F.when(label == F.lit(key), F.lit(n)) if size is None else size.when(label == F.lit(key), F.lit(n))
-    other = F.least(*[F.when(label != F.lit(key), dist) for key, (dist, _) in mean_dist.items()])
+    kind = points.schema[label_col].dataType
+    every = {f: F.lit([c[f] for c in clusters]) for f in ("n", "s", *[f"v{i}" for i in range(len(coords))])}
+    labels = F.array(*[F.lit(c["label"]).cast(kind) for c in clusters])
+    own = F.array_position(labels, F.col(label_col)).cast("int") - 1
+    distances = F.transform(every["s"], lambda s, k: sq + s - 2 * sum(
+        F.col(c) * F.get(every[f"v{i}"], k) for i, c in enumerate(coords)))
+    rows = points.select(own.alias("_own"), distances.alias("_d")).withColumn("_n", F.get(every["n"], F.col("_own")))
+    a = F.get("_d", F.col("_own")) * F.col("_n") / (F.col("_n") - 1)
+    b = F.array_min(F.filter("_d", lambda d, k: k != F.col("_own")))
+    rows = rows.where("_own is not null").select("_n", F.when(F.col("_n") > 1, a).alias("_a"), b.alias("_b"))
     a, b = F.col("_a"), F.col("_b")
     score = (F.when(F.col("_n") <= 1, F.lit(0.0))
              .when(a < b, 1 - a / b).when(a > b, b / a - 1).otherwise(F.lit(0.0)))
-    scored = points.select(own.alias("_a"), other.alias("_b"), size.alias("_n")).select(score.alias("_s"))
-    return scored.agg(F.avg("_s").alias("silhouette"), F.count(F.lit(1)).alias("points"))
+    return rows.select(score.alias("_s")).agg(F.avg("_s").alias("silhouette"), F.count(F.lit(1)).alias("points"))
 
 
 def cluster_profile(assigned: DataFrame, model: KMeansModel, top: int = 3) -> DataFrame:
-    """Per cluster: size, centre, and its most common titles and companies."""
+    """Per cluster (numbered by centre): size, centre, and its most common titles and companies."""
     sizes = assigned.groupBy("prediction").agg(F.count(F.lit(1)).alias("size"))
-    centres = [tuple(float(v) for v in c) for c in model.clusterCenters()]
+    centres = sorted(tuple(float(v) for v in c) for c in model.clusterCenters())
     centre_x = F.element_at(F.array(*[F.lit(c[0]) for c in centres]), F.col("prediction") + 1)
     centre_y = F.element_at(F.array(*[F.lit(c[1]) for c in centres]), F.col("prediction") + 1)
 

@@ -22,8 +22,8 @@ def is_closed(status: str = "status") -> Column:
 
 
 def hours_between(later: str, earlier: str) -> Column:
-    """(later - earlier) in seconds divided by 3600, as a double."""
-    return (F.unix_seconds(F.col(later)) - F.unix_seconds(F.col(earlier))) / F.lit(HOUR_SECONDS)
+    """(later - earlier) in seconds, fractions included, divided by 3600, as a double."""
+    return (F.unix_micros(F.col(later)) - F.unix_micros(F.col(earlier))) / F.lit(HOUR_SECONDS * 1e6)
 
 
 def post_timeline(feed: DataFrame) -> DataFrame:
@@ -120,9 +120,10 @@ def daily_open_inventory(feed: DataFrame) -> DataFrame:
         F.min("posted_at").alias("published"),
         F.min(F.when(is_closed(), F.col("scraped_at"))).alias("closed_at"))
     spans = per_post.select(utc_date("published").alias("start"), utc_date("closed_at").alias("end"))
-    # A post closed on a day before its publication day is never open; one never closed has no -1.
-    ends_ok = spans.where(F.col("end").isNull() | (F.col("end") >= F.col("start")))
-    events = ends_ok.select(F.explode(F.array(
+    # One never closed has no -1.  One closed before its publication day is never open: its events
+    # cancel out on that day, which still counts for the calendar.
+    spans = spans.withColumn("end", F.greatest("end", F.when(F.col("end").isNotNull(), F.date_sub("start", 1))))
+    events = spans.select(F.explode(F.array(
         F.struct(F.col("start").alias("d"), F.lit(1).alias("delta"), F.lit(True).alias("published")),
         F.struct(F.date_add("end", 1).alias("d"), F.lit(-1).alias("delta"), F.lit(False).alias("published")),
     )).alias("e")).select("e.*").where(F.col("d").isNotNull())

@@ -137,7 +137,7 @@ def current_postings_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def open_postings_top_companies(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
     """Employers ranked by posts whose latest snapshot is open."""
-    current = current_postings(spark, tables_dir).where(F.col("Company").isNotNull())
+    current = current_postings(spark, tables_dir).where("Company is not null and status = 'open'")
     return top_counts(value_counts(current, "Company", "open_postings"), "Company", "open_postings", n)
 
 

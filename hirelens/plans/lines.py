@@ -11,8 +11,8 @@ from hirelens.sources.workspace import new_folder
 
 
 def csv_scan_inferred(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every file's data lines under the header's names, types inferred as a CSV reader would."""
-    return csv_lines.scan_with_header(read_job_post_lines(spark, tables_dir))
+    """Every file's data lines under the header's names, every value as text exactly as written."""
+    return csv_lines.scan_with_header(read_job_post_lines(spark, tables_dir), infer_types=False)
 
 
 def csv_scan_positional(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -52,10 +52,14 @@ def quarantine_lines(lines: DataFrame, output_root: str) -> DataFrame:
     return written_valid.unionByName(written_bad).groupBy("outcome").agg(F.count(F.lit(1)).alias("lines"))
 
 
-def quarantine_malformed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Quarantined lines (file_name, line_number, line, reason) after a validation run."""
-    root = new_folder(spark, "quarantine")
-    quarantine_lines(read_job_post_lines(spark, tables_dir), root)
+def quarantine_malformed_lines(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Quarantined lines (file_name, line_number, line, reason) after a validation run.
+
+    ``output`` receives the folders ``valid``, ``quarantined`` and
+    ``counts`` (lines per outcome).
+    """
+    root = output or new_folder(spark, "quarantine")
+    quarantine_lines(read_job_post_lines(spark, tables_dir), root).write.parquet(f"{root}/counts")
     return spark.read.parquet(f"{root}/quarantined")
 
 
@@ -73,10 +77,11 @@ SELECT file_name, line_number, line,
 FROM d WHERE fields <> 8 OR line = header"""
 
 
-def incremental_csv_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load every arrived file once into a postings table; a second run adds nothing."""
-    root = new_folder(spark, "postings_ingest")
-    lines = read_job_post_lines(spark, tables_dir)
-    ingest.ingest_new_files(lines, root)
-    ingest.ingest_new_files(lines, root)
+def incremental_csv_ingest(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Load the files not loaded before into the postings table at ``output``.
+
+    Called again with the same ``output``, it goes on where it stopped.
+    """
+    root = output or new_folder(spark, "postings_ingest")
+    ingest.ingest_new_files(read_job_post_lines(spark, tables_dir), root)
     return ingest.read_postings_table(spark, root)

@@ -24,7 +24,8 @@ CSV_OPTIONS = {"escape": '"', "quote": '"', "mode": "PERMISSIVE"}
 # A quoted field: a double quote at the start of the line or right after a comma, then any
 # characters other than a quote or doubled quotes, then the closing quote.  A quote inside an
 # unquoted field is an ordinary character, as it is for Spark's CSV parser.
-_QUOTED_FIELD = r'(^|,)"([^"]|"")*"'
+# Possessive runs match without recursion, however long the field.
+_QUOTED_FIELD = r'(^|,)"[^"]*+(?:""[^"]*+)*+"'
 
 
 def field_count(line: str | Column = "line") -> Column:

@@ -3,9 +3,9 @@
 Jobs that materialise intermediate tables, cut lineage or keep streaming
 checkpoints write below the session's checkpoint folder
 (``spark.checkpoint.dir``), which on a cluster names shared storage that
-every executor can reach.  When a session has none (a local run or a test)
-a fresh temporary folder is created once and registered as the checkpoint
-folder, so ``DataFrame.checkpoint()`` works the same way.
+every executor can reach.  A local session that has none gets a fresh
+temporary folder, registered as its checkpoint folder; on a cluster a
+missing setting is an error, since executors do not share local folders.
 """
 
 from __future__ import annotations
@@ -26,6 +26,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current.rstrip("/")
     configured = spark.conf.get(_CONF_KEY, None) or sc.getConf().get(_CONF_KEY, None)
     if not configured:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError(f"set {_CONF_KEY} to a folder that the driver and all executors share")
         configured = tempfile.mkdtemp(prefix="hirelens-checkpoints-")
     sc.setCheckpointDir(configured)
     return (sc.getCheckpointDir() or configured).rstrip("/")

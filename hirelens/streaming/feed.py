@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
-from hirelens.operators.feed import is_closed, latest_order_key
+from hirelens.operators.feed import hours_between, is_closed, latest_order_key
 from hirelens.schema import FEED_COLUMNS, FEED_SCHEMA
 from hirelens.streaming.keyed_table import KeyedTable
 
@@ -97,7 +97,7 @@ def upsert_current_postings(feed: DataFrame, table_root: str, checkpoint: str) -
     table = KeyedTable(spark, table_root, ["post_id"], CURRENT_SCHEMA)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch, batch_id, delete_when=is_closed())
+        table.merge(batch, batch_id, delete_when=is_closed(), stream=checkpoint)
 
     writer = latest_per_post(feed).writeStream.outputMode("update").foreachBatch(merge)
     run_until_caught_up(writer, checkpoint)
@@ -125,7 +125,7 @@ def track_company_posts(feed: DataFrame, table_root: str, checkpoint: str) -> Ke
     spark = feed.sparkSession
     table = KeyedTable(spark, table_root, ["Company", "post_id"], PAIR_SCHEMA)
     writer = (company_post_pairs(feed).writeStream.outputMode("update")
-              .foreachBatch(lambda batch, batch_id: table.merge(batch, batch_id)))
+              .foreachBatch(lambda batch, batch_id: table.merge(batch, batch_id, stream=checkpoint)))
     run_until_caught_up(writer, checkpoint)
     return table
 
@@ -162,14 +162,14 @@ def track_first_sightings(feed: DataFrame, table_root: str, checkpoint: str) ->
     sightings = feed.groupBy("post_id").agg(F.min("posted_at").alias("published"),
                                             F.min("scraped_at").alias("first_seen"))
     writer = (sightings.writeStream.outputMode("update")
-              .foreachBatch(lambda batch, batch_id: table.merge(batch, batch_id)))
+              .foreachBatch(lambda batch, batch_id: table.merge(batch, batch_id, stream=checkpoint)))
     run_until_caught_up(writer, checkpoint)
     return table
 
 
 def daily_new_postings(sightings: DataFrame, late_after_hours: float = 72.0) -> DataFrame:
     """Posts per UTC publication day, split into on-time and late first sightings."""
-    late = (F.unix_seconds("first_seen") - F.unix_seconds("published")) >= F.lit(late_after_hours * 3600)
+    late = hours_between("first_seen", "published") >= late_after_hours
     return (sightings.groupBy(F.window("published", "1 day").alias("w"))
             .agg(F.sum((~late).cast("long")).alias("on_time_postings"),
                  F.sum(late.cast("long")).alias("late_postings"))
@@ -202,7 +202,7 @@ def track_hourly_volume(feed: DataFrame, table_root: str, checkpoint: str,
                           F.sum(is_closed().cast("long")).alias("closed"))
                      .select(F.col("w.start").alias("window_start"), "post_id", "snapshots", "closed"))
     writer = (per_post_hour.writeStream.outputMode("update")
-              .foreachBatch(lambda batch, batch_id: table.merge(batch, batch_id)))
+              .foreachBatch(lambda batch, batch_id: table.merge(batch, batch_id, stream=checkpoint)))
     run_until_caught_up(writer, checkpoint)
     return table
 
@@ -240,6 +240,6 @@ def daily_counts_with_watermark(feed: DataFrame, table_root: str, checkpoint: st
               .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                       "postings"))
     writer = (counts.writeStream.outputMode("update")
-              .foreachBatch(lambda batch, batch_id: table.merge(batch, batch_id)))
+              .foreachBatch(lambda batch, batch_id: table.merge(batch, batch_id, stream=checkpoint)))
     run_until_caught_up(writer, checkpoint)
     return table

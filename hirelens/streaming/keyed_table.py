@@ -7,10 +7,10 @@ whose newest row was marked deleted.
 
 Layout (merge-on-read):
 
-* ``delta/version=<batch>``: the rows of one batch, with a ``_deleted``
-  flag.  Writing a batch costs the size of the batch, not of the table.
-* ``base/version=<batch>``: a compacted snapshot of the whole table as of
-  that batch, written every ``compact_every`` batches.
+* ``delta/version=<n>-<stream>-<batch>``: the rows of one batch of one
+  stream, with a ``_deleted`` flag.  Writing a batch costs the size of the batch, not of the table.
+* ``base/version=<n>``: a compacted snapshot of the whole table as of
+  that version, written every ``compact_every`` batches.
 
 A version counts only once Spark's job commit has left its ``_SUCCESS``
 marker, so a merge that died half way is invisible and is redone when
@@ -23,6 +23,8 @@ the highest version per key: one partially aggregated shuffle.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -43,35 +45,26 @@ class KeyedTable:
         self.schema = schema
         self.compact_every = compact_every
 
-    def _path(self, kind: str, version: int) -> str:
-        return f"{self.root}/{kind}/{_PREFIX}{version:012d}"
-
-    def _committed(self, kind: str) -> list[int]:
-        found = []
-        for name in list_children(self.spark, f"{self.root}/{kind}"):
-            if name.startswith(_PREFIX):
-                version = int(name[len(_PREFIX):])
-                if path_exists(self.spark, f"{self._path(kind, version)}/_SUCCESS"):
-                    found.append(version)
-        return sorted(found)
+    def _names(self, kind: str) -> dict[int, str]:
+        """Folder names by version number, whether committed or not; a retry's folder replaces none."""
+        return {int(n[len(_PREFIX):].split("-")[0]): n
+                for n in list_children(self.spark, f"{self.root}/{kind}")
+                if n.startswith(_PREFIX) and path_exists(self.spark, f"{self.root}/{kind}/{n}/_SUCCESS")}
 
     def _stored_schema(self) -> T.StructType:
         return T.StructType(list(self.schema.fields) + [T.StructField("_deleted", T.BooleanType(), False)])
 
     def _current(self, upto: int | None = None) -> DataFrame:
         """Newest row per key as of ``upto`` (default: everything committed), deleted rows dropped."""
-        bases = [v for v in self._committed(_BASE) if upto is None or v <= upto]
-        base = bases[-1] if bases else None
-        deltas = [v for v in self._committed(_DELTA)
-                  if (base is None or v > base) and (upto is None or v <= upto)]
+        bases = {v: n for v, n in self._names(_BASE).items() if upto is None or v <= upto}
+        base = max(bases, default=None)
+        deltas = {v: n for v, n in self._names(_DELTA).items()
+                  if (base is None or v > base) and (upto is None or v <= upto)}
         stored = self._stored_schema()
         parts = []
-        if base is not None:
-            parts.append(self.spark.read.schema(stored).parquet(self._path(_BASE, base))
-                         .withColumn("_version", F.lit(base)))
-        for v in deltas:
-            parts.append(self.spark.read.schema(stored).parquet(self._path(_DELTA, v))
-                         .withColumn("_version", F.lit(v)))
+        for kind, versions in ((_BASE, {base: bases[base]} if bases else {}), (_DELTA, deltas)):
+            parts += [self.spark.read.schema(stored).parquet(f"{self.root}/{kind}/{name}").withColumn("_version", F.lit(v))
+                      for v, name in sorted(versions.items())]
         if not parts:
             return self.spark.createDataFrame([], self.schema)
         rows = parts[0]
@@ -89,19 +82,25 @@ class KeyedTable:
         """The table as of the last committed batch."""
         return self._current()
 
-    def merge(self, updates: DataFrame, version: int, delete_when: Column | None = None) -> None:
-        """Record the rows of batch ``version``; rows matching ``delete_when`` delete their key."""
-        if version in self._committed(_DELTA):
+    def merge(self, updates: DataFrame, batch: int, delete_when: Column | None = None, stream: str = "") -> None:
+        """Record the rows of a stream's batch; rows matching ``delete_when`` delete their key.
+
+        ``stream`` names the writer, by its checkpoint: batch numbers start
+        again with every new checkpoint, so only the same batch of the same
+        stream counts as a replay.
+        """
+        mark = f"-{hashlib.md5(stream.encode()).hexdigest()[:12]}-{batch}"
+        known = self._names(_DELTA)
+        if any(name.endswith(mark) for name in known.values()):
             return
+        version = max(known, default=-1) + 1
         flag = F.lit(False) if delete_when is None else F.coalesce(delete_when, F.lit(False))
         (updates.select(*self.schema.fieldNames(), flag.alias("_deleted"))
-         .write.mode("overwrite").parquet(self._path(_DELTA, version)))
-        bases = self._committed(_BASE)
-        pending = [v for v in self._committed(_DELTA) if not bases or v > bases[-1]]
-        if len(pending) >= self.compact_every:
+         .write.mode("overwrite").parquet(f"{self.root}/{_DELTA}/{_PREFIX}{version:012d}{mark}"))
+        if version - max(self._names(_BASE), default=-1) >= self.compact_every:
             self.compact(version)
 
     def compact(self, version: int) -> None:
         """Write the table as of ``version`` as a new base; later reads skip older deltas."""
         snapshot = self._current(version).withColumn("_deleted", F.lit(False))
-        snapshot.write.mode("overwrite").parquet(self._path(_BASE, version))
+        snapshot.write.mode("overwrite").parquet(f"{self.root}/{_BASE}/{_PREFIX}{version:012d}")
