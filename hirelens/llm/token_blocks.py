@@ -14,8 +14,10 @@ text order; an empty table gives an empty folder of blocks.
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,9 +29,9 @@ from hirelens.llm.arrays import count_not_above, long_array
 
 BLOCK_IDS = 1 << 16
 # Documents are sorted in parts of about this many bytes of text.
-PART_BYTES = 32 << 20
+PART_BYTES = 8 << 20
 MAX_PARTS = 1 << 14
-_CACHED_WORDS = 400_000
+_CACHED_WORDS = 1_000_000
 _SPACE = re.compile(r"[\x20\x09-\x0D]+")
 _BLOCKS = ("part int, first bigint, ids bigint, bits int, payload binary, "
            "doc_ids array<bigint>, ends array<int>")
@@ -74,6 +76,16 @@ class WordEncoder:
             yield np.frombuffer(b"".join(map(self.known.__getitem__, found)), np.uint32)
 
 
+@lru_cache(maxsize=1)
+def word_encoder(definition: str) -> WordEncoder:
+    """The process's encoder, so that the tasks of a Python worker share the words they have met.
+
+    Spark runs a task on every core, so the tokenizer's own threads are off.
+    """
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    return WordEncoder(Tokenizer.from_str(definition))
+
+
 def write_token_blocks(docs: DataFrame, tokenizer_file: str, end_id: int, path: str) -> None:
     """Encode every text, append ``end_id``, and write the blocks to ``path`` in ``doc_id`` order.
 
@@ -85,7 +97,7 @@ def write_token_blocks(docs: DataFrame, tokenizer_file: str, end_id: int, path:
     definition = tokenizer.to_str()
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(Tokenizer.from_str(definition))
+        encoder = word_encoder(definition)
         part, first, size, ids, doc_ids, ends = None, 0, 0, [], [], []
 
         def block() -> pa.RecordBatch:
