@@ -1,7 +1,8 @@
 """Column expressions on whole texts shared by the corpus operators: words, shingles, labels' folds.
 
 A word is a run of characters other than the six ASCII white-space
-characters.  Nothing here calls Python on the executors.
+characters.  The column expressions call no Python on the executors;
+``pieces`` serves operators that work in Python anyway.
 """
 
 from __future__ import annotations
@@ -55,3 +56,10 @@ def lower_ascii(text: Column) -> Column:
 def fold(doc_id: Column, folds: int) -> Column:
     """Fold number of a document: crc32 of its id written as text, modulo ``folds``."""
     return F.crc32(doc_id.cast("string").cast("binary")) % folds
+
+
+def pieces(text: str) -> list[str]:
+    """The words of a text in order, with an empty string for every further white-space character."""
+    for space in WHITE_SPACE[1:]:
+        text = text.replace(space, " ")
+    return text.split(" ")
