@@ -15,7 +15,6 @@ text order; an empty table gives an empty folder of blocks.
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -26,13 +25,13 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from hirelens.llm.arrays import count_not_above, long_array
+from hirelens.llm.text import pieces
 
 BLOCK_IDS = 1 << 16
 # Documents are sorted in parts of about this many bytes of text.
 PART_BYTES = 8 << 20
 MAX_PARTS = 1 << 14
 _CACHED_WORDS = 1_000_000
-_SPACE = re.compile(r"[\x20\x09-\x0D]+")
 _BLOCKS = ("part int, first bigint, ids bigint, bits int, payload binary, "
            "doc_ids array<bigint>, ends array<int>")
 
@@ -67,7 +66,7 @@ class WordEncoder:
 
     def encode(self, texts: list[str | None]) -> Iterator[np.ndarray]:
         for text in texts:
-            found = _SPACE.split(text or "")
+            found = pieces(text or "")
             new = [w for w in set(found) if w not in self.known]
             if len(self.known) > _CACHED_WORDS:
                 self.known, new = {}, list(set(found))
