@@ -10,12 +10,13 @@ from hirelens.operators.cleaning import canonical_columns
 from hirelens.schema import RAW_COLUMNS
 
 
-def preview(df: DataFrame, n: int = 10, order_by: list[str] | None = None) -> DataFrame:
+def preview(df: DataFrame, n: int = 10, order_by: str | list[str] | None = None) -> DataFrame:
     """The first ``n`` rows, unsorted unless ``order_by`` is given (then reproducible)."""
     if n < 0:
         raise ValueError(f"n must not be negative, got {n}")
     if order_by:
-        df = df.orderBy(*[F.col(c).asc_nulls_first() for c in order_by])
+        names = [order_by] if isinstance(order_by, str) else order_by
+        df = df.orderBy(*[F.col(c).asc_nulls_first() for c in names])
     return df.limit(n)
 
 
@@ -24,9 +25,9 @@ def json_records(df: DataFrame, column: str = "json") -> DataFrame:
     return df.select(F.to_json(F.struct(*[F.col(c) for c in df.columns])).alias(column))
 
 
-def preview_canonical_json(raw: DataFrame, n: int = 10) -> DataFrame:
+def preview_canonical_json(raw: DataFrame, n: int = 10, order_by: str | list[str] | None = None) -> DataFrame:
     """The first ``n`` uncleaned rows under canonical names, one JSON object each."""
-    return json_records(preview(canonical_columns(raw), n))
+    return json_records(preview(canonical_columns(raw), n, order_by))
 
 
 # A decimal number, optionally signed, with an optional exponent and surrounding spaces.

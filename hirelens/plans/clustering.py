@@ -14,27 +14,29 @@ from hirelens.sources.tables import read_job_post_feed
 from hirelens.sources.workspace import new_folder
 
 
-def _indexed_postings(spark: SparkSession, tables_dir: str):
+def _indexed_postings(spark: SparkSession, tables_dir: str, label_mapping: str | None = None):
     """Clean postings with their rank features, written as a table; and the saved mapping.
 
     The (title, company) projection of the clean postings is cached while
     the mapping is fitted and applied, so the deduplication runs once; the
     indexed points are then written out, so every k-means iteration reads
     a plain columnar table and a lost executor never forces a re-clean.
+    With ``label_mapping``, the mapping saved there is used instead.
     """
     work = new_folder(spark, "features")
     postings = clean(spark, tables_dir).select("title", "company").persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        mapping = ops.fit_label_mapping(spark, postings, f"{work}/label_mapping")
-        indexed = materialize(spark, ops.index_postings(postings, mapping), f"{work}/points")
+        mapping = (spark.read.parquet(label_mapping) if label_mapping
+                   else ops.fit_label_mapping(spark, postings, f"{work}/label_mapping"))
+        indexed = materialize(spark, ops.index_postings(postings, mapping, handle_unseen="keep"), f"{work}/points")
     finally:
         postings.unpersist()
     return indexed, mapping
 
 
-def category_index_mapping(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The saved (field, label, postings, label_index) table for titles and companies."""
-    return ops.fit_label_mapping(spark, clean(spark, tables_dir), new_folder(spark, "label_mapping"))
+def category_index_mapping(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """The (field, label, postings, label_index) table for titles and companies, saved at ``output``."""
+    return ops.fit_label_mapping(spark, clean(spark, tables_dir), output or new_folder(spark, "label_mapping"))
 
 
 CATEGORY_INDEX_MAPPING_SQL = """
@@ -149,13 +151,15 @@ def cluster_size_profile(spark: SparkSession, tables_dir: str, k: int = 2, seed:
     return ops.cluster_profile(assigned, model, top)
 
 
-def assign_feed_to_clusters(spark: SparkSession, tables_dir: str, k: int = 2, seed: int = 1) -> DataFrame:
-    """Index the feed's open postings with the saved mapping and give each its nearest centre.
+def assign_feed_to_clusters(spark: SparkSession, tables_dir: str, k: int = 2, seed: int = 1,
+                            label_mapping: str | None = None) -> DataFrame:
+    """Index the feed's open postings with the label mapping and give each its nearest centre.
 
-    The mapping and the model are fitted on clean postings; the feed's
-    labels never seen there get the index one past the last known label.
+    ``label_mapping`` names a mapping that ``category_index_mapping`` saved;
+    without it, one is fitted on the clean postings, as the model is.
+    Labels that the mapping lacks get the index one past its last.
     """
-    indexed, mapping = _indexed_postings(spark, tables_dir)
+    indexed, mapping = _indexed_postings(spark, tables_dir, label_mapping)
     model = ops.fit_kmeans(indexed, k, seed)
     current = open_now(latest_snapshots(read_job_post_feed(spark, tables_dir)))
     feed_points = ops.index_postings(current.select("post_id", "Title", "Company"), mapping,

@@ -2,8 +2,9 @@
 
 Batch jobs read the table directly.  Stream jobs read the feed's folder
 as a file stream (``job_post_feed.parquet`` is the arriving file set),
-keep their state under a fresh folder below the session's checkpoint
-root, run until caught up and return the resulting table.
+run until caught up and return the resulting table.  State and checkpoint
+are kept in ``output``, where the next call goes on; without it, in a
+fresh folder below the session's checkpoint root.
 """
 
 from __future__ import annotations
@@ -109,9 +110,9 @@ GROUP BY day"""
 
 # ---- streams ----------------------------------------------------------------
 
-def feed_dedupe_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+def feed_dedupe_snapshots(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Distinct snapshots, written once each to an append-only table by a stream."""
-    work = new_folder(spark, "feed_dedupe")
+    work = output or new_folder(spark, "feed_dedupe")
     streams.write_deduped_snapshots(feed_stream(spark, tables_dir), f"{work}/snapshots", f"{work}/checkpoint")
     return spark.read.parquet(f"{work}/snapshots")
 
@@ -122,22 +123,23 @@ SELECT DISTINCT post_id, CAST(posted_at AS TIMESTAMP) AS posted_at, CAST(scraped
 FROM job_post_feed"""
 
 
-def current_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
+def current_postings(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """The current-postings table after merging the whole feed, one row per open post."""
-    work = new_folder(spark, "current_postings")
+    work = output or new_folder(spark, "current_postings")
     table = streams.upsert_current_postings(feed_stream(spark, tables_dir), f"{work}/table",
                                             f"{work}/checkpoint")
     return table.read()
 
 
-def current_postings_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+def current_postings_upsert(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Current postings after merging the feed stream by post id; closed posts removed."""
-    return current_postings(spark, tables_dir).drop("status")
+    return current_postings(spark, tables_dir, output).drop("status")
 
 
-def open_postings_top_companies(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+def open_postings_top_companies(spark: SparkSession, tables_dir: str, n: int = 10,
+                                output: str | None = None) -> DataFrame:
     """Employers ranked by posts whose latest snapshot is open."""
-    current = current_postings(spark, tables_dir).where("Company is not null and status = 'open'")
+    current = current_postings(spark, tables_dir, output).where("Company is not null and status = 'open'")
     return top_counts(value_counts(current, "Company", "open_postings"), "Company", "open_postings", n)
 
 
@@ -152,22 +154,24 @@ WHERE rn = 1 AND status = 'open' AND Company IS NOT NULL
 GROUP BY 1 ORDER BY open_postings DESC, Company LIMIT 10"""
 
 
-def open_postings_top_skills(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
+def open_postings_top_skills(spark: SparkSession, tables_dir: str, n: int = 20,
+                             output: str | None = None) -> DataFrame:
     """Skills ranked by mentions in the latest snapshots of open posts."""
-    current = current_postings(spark, tables_dir)
+    current = current_postings(spark, tables_dir, output)
     tokens = explode_skill_tokens(current, "Skills", "skill")
     return top_counts(value_counts(tokens, "skill", "skill_count"), "skill", "skill_count", n)
 
 
-def _company_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    work = new_folder(spark, "company_posts")
-    table = streams.track_company_posts(feed_stream(spark, tables_dir), f"{work}/table", f"{work}/checkpoint")
+def _company_pairs(spark: SparkSession, tables_dir: str, output: str | None, distinct: bool = True) -> DataFrame:
+    work = output or new_folder(spark, "company_posts")
+    table = streams.track_company_posts(feed_stream(spark, tables_dir), f"{work}/table", f"{work}/checkpoint",
+                                        distinct)
     return table.read()
 
 
-def feed_company_post_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def feed_company_post_counts(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Per employer (null included) in the feed stream: distinct posts and distinct snapshots."""
-    return streams.company_post_counts(_company_pairs(spark, tables_dir))
+    return streams.company_post_counts(_company_pairs(spark, tables_dir, output))
 
 
 FEED_COMPANY_POST_COUNTS_SQL = """
@@ -175,9 +179,9 @@ WITH d AS (SELECT DISTINCT * FROM job_post_feed)
 SELECT Company, count(DISTINCT post_id) AS postings, count(*) AS snapshots FROM d GROUP BY Company"""
 
 
-def company_first_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
+def company_first_seen(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Per employer in the feed stream: first publication time, the least post id then, distinct posts."""
-    return streams.company_first_seen(_company_pairs(spark, tables_dir))
+    return streams.company_first_seen(_company_pairs(spark, tables_dir, output, distinct=False))
 
 
 COMPANY_FIRST_SEEN_SQL = """
@@ -186,9 +190,10 @@ SELECT Company, CAST(min(posted_at) AS TIMESTAMP) AS first_posted_at,
 FROM job_post_feed WHERE Company IS NOT NULL GROUP BY Company"""
 
 
-def daily_new_postings(spark: SparkSession, tables_dir: str, late_after_hours: float = 72.0) -> DataFrame:
+def daily_new_postings(spark: SparkSession, tables_dir: str, late_after_hours: float = 72.0,
+                       output: str | None = None) -> DataFrame:
     """Posts per UTC publication day from the feed stream, split into on-time and late first sightings."""
-    work = new_folder(spark, "first_sightings")
+    work = output or new_folder(spark, "first_sightings")
     table = streams.track_first_sightings(feed_stream(spark, tables_dir), f"{work}/table", f"{work}/checkpoint")
     return streams.daily_new_postings(table.read(), late_after_hours)
 
@@ -203,9 +208,9 @@ SELECT CAST(date_trunc('day', published) AS TIMESTAMP) AS window_start,
 FROM p GROUP BY 1, 2"""
 
 
-def hourly_scrape_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+def hourly_scrape_volume(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Per UTC hour of scraping: distinct snapshots, distinct posts and closed snapshots (stream)."""
-    work = new_folder(spark, "hourly_volume")
+    work = output or new_folder(spark, "hourly_volume")
     table = streams.track_hourly_volume(feed_stream(spark, tables_dir), f"{work}/table", f"{work}/checkpoint")
     return streams.hourly_scrape_volume(table.read())
 
@@ -217,9 +222,10 @@ SELECT CAST(date_trunc('hour', scraped_at) AS TIMESTAMP) AS window_start, count(
 FROM d GROUP BY 1"""
 
 
-def daily_counts_with_watermark(spark: SparkSession, tables_dir: str, delay: str = "72 hours") -> DataFrame:
+def daily_counts_with_watermark(spark: SparkSession, tables_dir: str, delay: str = "72 hours",
+                                output: str | None = None) -> DataFrame:
     """Distinct posts per UTC publication day from a feed stream that drops rows behind a watermark."""
-    work = new_folder(spark, "daily_watermark")
+    work = output or new_folder(spark, "daily_watermark")
     table = streams.daily_counts_with_watermark(feed_stream(spark, tables_dir), f"{work}/table",
                                                 f"{work}/checkpoint", delay)
     return table.read()

@@ -15,7 +15,7 @@ from hirelens.operators import cleaning, postings, profile, sketches, skills
 from hirelens.functions.skills import wrapped_pieces
 from hirelens.operators.frequency import top_counts, top_n_per_group, value_counts
 from hirelens.sources.sinks import materialize, read_json_lines, write_json_records
-from hirelens.sources.tables import read_job_posts
+from hirelens.sources.tables import CLEAN_TABLE, read_job_posts
 from hirelens.sources.workspace import new_folder
 from hirelens.schema import UNKNOWN_EXPERIENCE
 
@@ -37,7 +37,12 @@ tokens AS (SELECT *, regexp_replace(piece, '^[\\[ ]|\\]$', '', 'g') AS skill FRO
 
 
 def clean(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Clean postings as a lazy DataFrame (repeats once, no nulls, known experience, canonical names)."""
+    """Clean postings as a lazy DataFrame (repeats once, no nulls, known experience, canonical names).
+
+    A saved clean table (``clean:PATH``) is read as it is, without another deduplication.
+    """
+    if tables_dir.startswith(CLEAN_TABLE):
+        return spark.read.parquet(tables_dir.removeprefix(CLEAN_TABLE))
     return cleaning.clean_postings(read_job_posts(spark, tables_dir))
 
 
@@ -224,9 +229,10 @@ FROM clean GROUP BY 1"""
 
 # ---- experience -------------------------------------------------------------
 
-def min_years_experience(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per clean posting: experience text, its leading digits, and those digits as an int."""
-    return postings.min_years_experience(clean(spark, tables_dir))
+def min_years_experience(spark: SparkSession, tables_dir: str, n: int | None = None) -> DataFrame:
+    """Per clean posting: experience text, its leading digits, and those digits as an int; ``n`` rows if given."""
+    years = postings.min_years_experience(clean(spark, tables_dir))
+    return years if n is None else profile.preview(years, n)
 
 
 MIN_YEARS_EXPERIENCE_SQL = CLEAN_CTE + """
@@ -433,19 +439,22 @@ def approx_skill_heavy_hitters(spark: SparkSession, tables_dir: str) -> DataFram
 
 # ---- previews, profiles and records -----------------------------------------
 
-def preview_raw_rows(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
-    """The first n raw postings as read, under the CSV header names."""
-    return profile.preview(read_job_posts(spark, tables_dir), n)
+def preview_raw_rows(spark: SparkSession, tables_dir: str, n: int = 10,
+                     order_by: str | list[str] | None = None) -> DataFrame:
+    """The first n raw postings under the CSV header names, as read or in the order of the named columns."""
+    return profile.preview(read_job_posts(spark, tables_dir), n, order_by)
 
 
-def preview_canonical(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
-    """The first ``n`` uncleaned postings under canonical names."""
-    return profile.preview(cleaning.canonical_columns(read_job_posts(spark, tables_dir)), n)
+def preview_canonical(spark: SparkSession, tables_dir: str, n: int = 10,
+                      order_by: str | list[str] | None = None) -> DataFrame:
+    """The first ``n`` uncleaned postings under canonical names, as read or in the order of the named columns."""
+    return profile.preview(cleaning.canonical_columns(read_job_posts(spark, tables_dir)), n, order_by)
 
 
-def preview_canonical_json(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
-    """The first n uncleaned postings under canonical names, one JSON object each."""
-    return profile.preview_canonical_json(read_job_posts(spark, tables_dir), n)
+def preview_canonical_json(spark: SparkSession, tables_dir: str, n: int = 10,
+                           order_by: str | list[str] | None = None) -> DataFrame:
+    """The rows of ``preview_canonical``, one JSON object each."""
+    return profile.preview_canonical_json(read_job_posts(spark, tables_dir), n, order_by)
 
 
 def summary_profile(spark: SparkSession, tables_dir: str) -> DataFrame:

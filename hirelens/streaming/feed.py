@@ -115,14 +115,20 @@ PAIR_SCHEMA = T.StructType([
 
 
 def company_post_pairs(feed: DataFrame) -> DataFrame:
-    """Per (Company, post_id): earliest posted_at and number of distinct snapshots."""
-    return (dedupe_snapshots(feed).groupBy("Company", "post_id")
+    """Per (Company, post_id): earliest posted_at and number of snapshots."""
+    return (feed.groupBy("Company", "post_id")
             .agg(F.min("posted_at").alias("first_posted_at"),
                  F.count(F.lit(1)).alias("snapshots")))
 
 
-def track_company_posts(feed: DataFrame, table_root: str, checkpoint: str) -> KeyedTable:
+def track_company_posts(feed: DataFrame, table_root: str, checkpoint: str, distinct: bool = True) -> KeyedTable:
+    """Keep the table of pairs current.
+
+    ``distinct`` counts repeated deliveries once, for which the state holds
+    every snapshot; without it the state is one row per pair.
+    """
     spark = feed.sparkSession
+    feed = dedupe_snapshots(feed) if distinct else feed
     table = KeyedTable(spark, table_root, ["Company", "post_id"], PAIR_SCHEMA)
     writer = (company_post_pairs(feed).writeStream.outputMode("update")
               .foreachBatch(lambda batch, batch_id: table.merge(batch, batch_id, stream=checkpoint)))
@@ -225,18 +231,18 @@ DAILY_SCHEMA = T.StructType([
 
 def daily_counts_with_watermark(feed: DataFrame, table_root: str, checkpoint: str,
                                 delay: str = "72 hours") -> KeyedTable:
-    """Distinct posts per UTC publication day, dropping rows behind the watermark.
+    """Distinct posts per UTC publication day, dropping rows of days behind the watermark.
 
-    The watermark trails the greatest ``posted_at`` seen by ``delay``;
-    rows older than it are dropped and the state of closed days is
-    evicted, so state stays bounded however long the stream runs.
+    The watermark trails the greatest ``posted_at`` seen by ``delay``.  A
+    day that it has passed is closed: later rows for it are dropped and its
+    state is evicted, so state stays bounded however long the stream runs.
     """
     spark = feed.sparkSession
     table = KeyedTable(spark, table_root, ["window_start"], DAILY_SCHEMA)
     counts = (feed.withWatermark("posted_at", delay)
-              .dropDuplicates(["post_id", "posted_at"])
-              .groupBy(F.window("posted_at", "1 day").alias("w"))
-              .agg(F.count(F.lit(1)).alias("postings"))
+              .select(F.window("posted_at", "1 day").alias("w"), "post_id")
+              .dropDuplicates(["w", "post_id"])
+              .groupBy("w").agg(F.count(F.lit(1)).alias("postings"))
               .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                       "postings"))
     writer = (counts.writeStream.outputMode("update")

@@ -58,7 +58,7 @@ def _day(ts: datetime.datetime) -> datetime.datetime:
 
 def test_daily_watermark_single_batch_counts_every_post_day(spark, odd_dir):
     feed = spark.read.parquet(f"{odd_dir}/job_post_feed.parquet").collect()
-    per_day = Counter(_day(p) for p in {(r.post_id, r.posted_at): r.posted_at for r in feed}.values())
+    per_day = Counter(day for _, day in {(r.post_id, _day(r.posted_at)) for r in feed})
     got = {r.window_start: r.postings for r in jobs.daily_counts_with_watermark(spark, odd_dir).collect()}
     assert got == dict(per_day)
 
@@ -78,11 +78,12 @@ def test_daily_watermark_drops_rows_behind_it(spark, sf_small, scratch):
     watermark, seen, kept = None, set(), Counter()
     for i, batch in enumerate(batches):
         for r in batch:
-            if watermark is not None and r.posted_at < watermark:
+            day = _day(r.posted_at)
+            if watermark is not None and day + datetime.timedelta(days=1) <= watermark:
                 continue
-            if (r.post_id, r.posted_at) not in seen:
-                seen.add((r.post_id, r.posted_at))
-                kept[_day(r.posted_at)] += 1
+            if (r.post_id, day) not in seen:
+                seen.add((r.post_id, day))
+                kept[day] += 1
         newest = max(r.posted_at for r in batch)
         watermark = max(watermark, newest - delay) if watermark else newest - delay
     table_root, checkpoint = f"{scratch}/table", f"{scratch}/checkpoint"
@@ -93,7 +94,7 @@ def test_daily_watermark_drops_rows_behind_it(spark, sf_small, scratch):
         table = streams.daily_counts_with_watermark(stream, table_root, checkpoint, "72 hours")
     got = {r.window_start: r.postings for r in table.read().collect()}
     assert got == dict(kept)
-    assert sum(kept.values()) < len({(r.post_id, r.posted_at) for b in batches for r in b})
+    assert sum(kept.values()) < len({(r.post_id, _day(r.posted_at)) for b in batches for r in b})
 
 
 def test_feed_company_counts_restart(spark, sf_small, scratch):
