@@ -38,6 +38,8 @@ from hirelens.sources.workspace import new_folder
 
 # Shingles that one task compares at a time, about.
 BUCKET_SHINGLES = 2 << 20
+# Shingles are known by so many bytes of their hash, which also are what they cost in a shuffle.
+HASH_BYTES = 6
 _ASKED, _SHARED, _SIZES = 0, 1, 2
 _PACKED = "bucket int, kind int, entries binary, hashes binary"
 
@@ -47,8 +49,22 @@ def _entry(text: Column) -> Column:
     return F.xxhash64(lower_ascii(text))
 
 
+def _pack(values: np.ndarray) -> bytes:
+    """The ``HASH_BYTES`` low bytes of every number."""
+    return values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :HASH_BYTES].tobytes()
+
+
+def _unpack(packed: pa.Buffer) -> np.ndarray:
+    """The packed numbers as 64-bit integers."""
+    found = np.frombuffer(packed, np.uint8).reshape(-1, HASH_BYTES)
+    return np.pad(found, ((0, 0), (0, 8 - HASH_BYTES))).view("<i8").ravel()
+
+
 def _packed_shingles(bits: int):
-    """Packs the shingles of many entries by bucket: the top ``bits`` bits of the hash."""
+    """Packs the shingles of many entries by bucket: the top ``bits`` bits of the shortened hash.
+
+    Rows are in order of their entries, whose repeats then compress well.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         turn = 0
@@ -57,7 +73,8 @@ def _packed_shingles(bits: int):
             new = [k for k, e in enumerate(entries.tolist()) if e not in seen and not seen.add(e)]
             sets = batch["shingles"].take(pa.array(new, pa.int64()))
             sizes = np.diff(sets.offsets.to_numpy())
-            hashes, entries = sets.flatten().to_numpy().view(np.uint64), entries[new]
+            hashes = sets.flatten().to_numpy().view(np.uint64) >> np.uint64(64 - 8 * HASH_BYTES)
+            entries = entries[new]
             owner = np.repeat(entries, sizes)
             order = np.argsort(hashes, kind="stable")
             hashes, owner = hashes[order], owner[order]
@@ -67,15 +84,16 @@ def _packed_shingles(bits: int):
             # One trace of a shingle shared here tells the bucket that others share it too.
             asked = ~shared | first
             values, owners = hashes[asked], np.where(first, np.int64(-1), owner)[asked]
-            edges = np.searchsorted(values, np.arange(1, 1 << bits, dtype=np.uint64) << np.uint64(64 - bits)) if bits else []
+            edges = np.searchsorted(values, np.arange(1, 1 << bits, dtype=np.uint64) << np.uint64(8 * HASH_BYTES - bits)) if bits else []
             rows = [(k, _ASKED, o[np.argsort(o, kind="stable")], v[np.argsort(o, kind="stable")])
                     for k, (v, o) in enumerate(zip(np.split(values, edges), np.split(owners, edges))) if len(v)]
             turn += 1
-            rows.append((hash((turn, int(entries[0]) if len(entries) else 0)) % (1 << bits), _SHARED, owner[shared], hashes[shared]))
+            by_owner = np.flatnonzero(shared)[np.argsort(owner[shared], kind="stable")]
+            rows.append((hash((turn, int(entries[0]) if len(entries) else 0)) % (1 << bits), _SHARED, owner[by_owner], hashes[by_owner]))
             rows.append((rows[-1][0], _SIZES, entries, sizes.astype(np.int64)))
             yield pa.record_batch([pa.array([r[0] for r in rows], pa.int32()), pa.array([r[1] for r in rows], pa.int32()),
                                    pa.array([r[2].tobytes() for r in rows], pa.binary()),
-                                   pa.array([r[3].tobytes() for r in rows], pa.binary())],
+                                   pa.array([_pack(r[3]) for r in rows], pa.binary())],
                                   ["bucket", "kind", "entries", "hashes"])
     return run
 
@@ -85,7 +103,8 @@ def _shared_of_bucket(table: pa.Table) -> pa.Table:
     kinds = table["kind"].to_numpy()
 
     def joined(column: str, kind: int) -> np.ndarray:
-        parts = [np.frombuffer(table[column][int(k)].as_buffer(), np.int64) for k in np.flatnonzero(kinds == kind)]
+        read = _unpack if column == "hashes" else lambda packed: np.frombuffer(packed, np.int64)
+        parts = [read(table[column][int(k)].as_buffer()) for k in np.flatnonzero(kinds == kind)]
         return np.concatenate([np.zeros(0, np.int64), *parts])
 
     owner, hashes = joined("entries", _ASKED), joined("hashes", _ASKED)
