@@ -38,8 +38,9 @@ from hirelens.sources.workspace import new_folder
 
 # Shingles that one task compares at a time, about.
 BUCKET_SHINGLES = 2 << 20
-# Shingles are known by so many bytes of their hash, which also are what they cost in a shuffle.
-HASH_BYTES = 6
+# Within its bucket, a shingle is known by so many bytes of its hash.  Buckets stay of one size as a
+# corpus grows, so chance matches stay as rare as two in a million shingles.
+HASH_BYTES = 5
 _ASKED, _SHARED, _SIZES = 0, 1, 2
 _PACKED = "bucket int, kind int, entries binary, hashes binary"
 
@@ -49,15 +50,15 @@ def _entry(text: Column) -> Column:
     return F.xxhash64(lower_ascii(text))
 
 
-def _pack(values: np.ndarray) -> bytes:
-    """The ``HASH_BYTES`` low bytes of every number."""
-    return values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :HASH_BYTES].tobytes()
+def _low_bytes(hashes: np.ndarray) -> np.ndarray:
+    """The ``HASH_BYTES`` low bytes of every hash, which its bucket completes."""
+    return hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :HASH_BYTES]
 
 
-def _unpack(packed: pa.Buffer) -> np.ndarray:
-    """The packed numbers as 64-bit integers."""
+def _whole_hashes(packed: pa.Buffer, bucket: int) -> np.ndarray:
+    """The hashes of a bucket from their low bytes."""
     found = np.frombuffer(packed, np.uint8).reshape(-1, HASH_BYTES)
-    return np.pad(found, ((0, 0), (0, 8 - HASH_BYTES))).view("<i8").ravel()
+    return np.pad(found, ((0, 0), (0, 8 - HASH_BYTES))).view("<i8").ravel() | np.int64(bucket << 8 * HASH_BYTES)
 
 
 def _packed_shingles(bits: int):
@@ -73,7 +74,7 @@ def _packed_shingles(bits: int):
             new = [k for k, e in enumerate(entries.tolist()) if e not in seen and not seen.add(e)]
             sets = batch["shingles"].take(pa.array(new, pa.int64()))
             sizes = np.diff(sets.offsets.to_numpy())
-            hashes = sets.flatten().to_numpy().view(np.uint64) >> np.uint64(64 - 8 * HASH_BYTES)
+            hashes = sets.flatten().to_numpy().view(np.uint64) >> np.uint64(64 - 8 * HASH_BYTES - bits)
             entries = entries[new]
             owner = np.repeat(entries, sizes)
             order = np.argsort(hashes, kind="stable")
@@ -84,8 +85,8 @@ def _packed_shingles(bits: int):
             # One trace of a shingle shared here tells the bucket that others share it too.
             asked = ~shared | first
             values, owners = hashes[asked], np.where(first, np.int64(-1), owner)[asked]
-            edges = np.searchsorted(values, np.arange(1, 1 << bits, dtype=np.uint64) << np.uint64(8 * HASH_BYTES - bits)) if bits else []
-            rows = [(k, _ASKED, o[np.argsort(o, kind="stable")], v[np.argsort(o, kind="stable")])
+            edges = np.searchsorted(values, np.arange(1, 1 << bits, dtype=np.uint64) << np.uint64(8 * HASH_BYTES)) if bits else []
+            rows = [(k, _ASKED, o[np.argsort(o, kind="stable")], _low_bytes(v[np.argsort(o, kind="stable")]))
                     for k, (v, o) in enumerate(zip(np.split(values, edges), np.split(owners, edges))) if len(v)]
             turn += 1
             by_owner = np.flatnonzero(shared)[np.argsort(owner[shared], kind="stable")]
@@ -93,7 +94,7 @@ def _packed_shingles(bits: int):
             rows.append((rows[-1][0], _SIZES, entries, sizes.astype(np.int64)))
             yield pa.record_batch([pa.array([r[0] for r in rows], pa.int32()), pa.array([r[1] for r in rows], pa.int32()),
                                    pa.array([r[2].tobytes() for r in rows], pa.binary()),
-                                   pa.array([_pack(r[3]) for r in rows], pa.binary())],
+                                   pa.array([r[3].tobytes() for r in rows], pa.binary())],
                                   ["bucket", "kind", "entries", "hashes"])
     return run
 
@@ -103,8 +104,11 @@ def _shared_of_bucket(table: pa.Table) -> pa.Table:
     kinds = table["kind"].to_numpy()
 
     def joined(column: str, kind: int) -> np.ndarray:
-        read = _unpack if column == "hashes" else lambda packed: np.frombuffer(packed, np.int64)
-        parts = [read(table[column][int(k)].as_buffer()) for k in np.flatnonzero(kinds == kind)]
+        packed = [table[column][int(k)].as_buffer() for k in np.flatnonzero(kinds == kind)]
+        if (column, kind) == ("hashes", _ASKED):
+            parts = [_whole_hashes(p, table["bucket"][0].as_py()) for p in packed]
+        else:
+            parts = [np.frombuffer(p, np.int64) for p in packed]
         return np.concatenate([np.zeros(0, np.int64), *parts])
 
     owner, hashes = joined("entries", _ASKED), joined("hashes", _ASKED)
@@ -136,7 +140,7 @@ def shared_shingles(docs: DataFrame, width: int, percent: int) -> tuple[DataFram
     """
     spark = docs.sparkSession
     letters = docs.agg(F.sum(F.length("text"))).first()[0] or 0
-    bits = int(letters // 6 // BUCKET_SHINGLES).bit_length()
+    bits = min(64 - 8 * HASH_BYTES, int(letters // 6 // BUCKET_SHINGLES).bit_length())
     sets = docs.select(_entry(F.col("text")).alias("entry"),
                        shingles(words(lower_ascii(F.col("text"))), width).alias("shingles")).where("entry is not null")
     found = materialize(spark, sets.mapInArrow(_packed_shingles(bits), _PACKED).groupBy("bucket").applyInArrow(

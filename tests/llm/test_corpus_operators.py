@@ -90,7 +90,9 @@ def test_one_of_near_copies_stays(docs):
     assert not {1, 2, 9} & set(ids) and {0, 4, 5, 6, 7, 8, 10, 11} <= set(ids)
 
 
-def test_near_copy_family_is_linked_like_brute_force(spark):
+@pytest.mark.parametrize("bucket_shingles", [100, 1 << 21])
+def test_near_copy_family_is_linked_like_brute_force(spark, monkeypatch, bucket_shingles):
+    monkeypatch.setattr(jaccard_join, "BUCKET_SHINGLES", bucket_shingles)
     base = prose(8, 150).split()
     rng = random.Random(9)
     texts = []
