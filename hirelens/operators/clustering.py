@@ -110,18 +110,20 @@ def index_postings(df: DataFrame, mapping: DataFrame, title_col: str = "title",
 
 
 def fit_kmeans(points: DataFrame, k: int, seed: int = 1, features_col: str = "features",
-               max_iter: int = 20) -> KMeansModel:
-    """Fit k-means (k-means|| start, Euclidean distance) on an array<double> or vector column."""
+               max_iter: int = 20, weight_col: str | None = None) -> KMeansModel:
+    """Fit k-means (k-means|| start, Euclidean distance) on an array<double> or vector column.
+
+    ``weight_col`` says how many equal points a row stands for.
+    """
     if k < 2:
         raise ValueError(f"k must be at least 2, got {k}")
-    return KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features").fit(feature_vectors(points, features_col))
-
-
-def feature_vectors(points: DataFrame, features_col: str = "features") -> DataFrame:
-    """The feature column as ML vectors named ``features`` (unchanged if already vectors)."""
-    if isinstance(points.schema[features_col].dataType, VectorUDT):
-        return points.select(F.col(features_col).alias("features"))
-    return points.select(array_to_vector(features_col).alias("features"))
+    vector = F.col(features_col)
+    if not isinstance(points.schema[features_col].dataType, VectorUDT):
+        vector = array_to_vector(vector)
+    means = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features")
+    if weight_col is None:
+        return means.fit(points.select(vector.alias("features")))
+    return means.setWeightCol("weight").fit(points.select(vector.alias("features"), F.col(weight_col).alias("weight")))
 
 
 def assign_clusters(points: DataFrame, model: KMeansModel, features_col: str = "features",
@@ -145,24 +147,26 @@ def assign_clusters(points: DataFrame, model: KMeansModel, features_col: str = "
     return labelled.withColumn(prediction_col, F.get(numbers, F.col(prediction_col)))
 
 
-def mean_silhouette(points: DataFrame, label_col: str, coords: list[str]) -> DataFrame:
+def mean_silhouette(points: DataFrame, label_col: str, coords: list[str], weight_col: str | None = None) -> DataFrame:
     """Mean silhouette under squared Euclidean distance, as one row (silhouette, points).
 
     Closed form, no pairwise join: the mean squared distance from p to
     cluster c is ``|p|^2 - 2 p.mean(c) + mean(|q|^2 over c)``.  For p's own
     cluster of n points that mean includes p itself, so it is scaled by
     n / (n - 1).  A point alone in its cluster scores 0; with fewer than
-    two non-empty clusters the silhouette is null.
+    two non-empty clusters the silhouette is null.  ``weight_col`` says how
+    many equal points a row stands for.
     """
+    weight = F.lit(1) if weight_col is None else F.col(weight_col)
     sq = sum(F.col(c) * F.col(c) for c in coords)
     stats = points.groupBy(label_col).agg(
-        F.count(F.lit(1)).alias("n"), F.sum(sq).alias("s"),
-        *[F.sum(c).alias(f"v{i}") for i, c in enumerate(coords)])
+        F.sum(weight).alias("n"), F.sum(sq * weight).alias("s"),
+        *[F.sum(F.col(c) * weight).alias(f"v{i}") for i, c in enumerate(coords)])
     # Sizes, means and mean squares of all clusters: k small rows.
     means = F.struct(F.col(label_col).alias("label"), "n", (F.col("s") / F.col("n")).alias("s"),
                      *[(F.col(f"v{i}") / F.col("n")).alias(f"v{i}") for i in range(len(coords))])
     clusters = stats.agg(F.collect_list(means).alias("_clusters")).first()[0]
-    total = points.agg(F.count(F.lit(1)).alias("points"))
+    total = points.agg(F.coalesce(F.sum(weight), F.lit(0)).alias("points"))
     if len(clusters) < 2:
         return total.select(F.lit(None).cast("double").alias("silhouette"), "points")
     kind = points.schema[label_col].dataType
@@ -171,14 +175,15 @@ def mean_silhouette(points: DataFrame, label_col: str, coords: list[str]) -> Dat
     own = F.array_position(labels, F.col(label_col)).cast("int") - 1
     distances = F.transform(every["s"], lambda s, k: sq + s - 2 * sum(
         F.col(c) * F.get(every[f"v{i}"], k) for i, c in enumerate(coords)))
-    rows = points.select(own.alias("_own"), distances.alias("_d")).withColumn("_n", F.get(every["n"], F.col("_own")))
+    rows = points.select(own.alias("_own"), distances.alias("_d"), weight.alias("_w")).withColumn("_n", F.get(every["n"], F.col("_own")))
     a = F.get("_d", F.col("_own")) * F.col("_n") / (F.col("_n") - 1)
     b = F.array_min(F.filter("_d", lambda d, k: k != F.col("_own")))
-    rows = rows.where("_own is not null").select("_n", F.when(F.col("_n") > 1, a).alias("_a"), b.alias("_b"))
+    rows = rows.where("_own is not null").select("_n", "_w", F.when(F.col("_n") > 1, a).alias("_a"), b.alias("_b"))
     a, b = F.col("_a"), F.col("_b")
     score = (F.when(F.col("_n") <= 1, F.lit(0.0))
              .when(a < b, 1 - a / b).when(a > b, b / a - 1).otherwise(F.lit(0.0)))
-    return rows.select(score.alias("_s")).agg(F.avg("_s").alias("silhouette"), F.count(F.lit(1)).alias("points"))
+    return rows.select(score.alias("_s"), "_w").agg((F.sum(F.col("_s") * F.col("_w")) / F.sum("_w")).alias("silhouette"),
+                                                    F.sum("_w").alias("points"))
 
 
 def cluster_profile(assigned: DataFrame, model: KMeansModel, top: int = 3) -> DataFrame:

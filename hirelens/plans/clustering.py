@@ -120,17 +120,20 @@ def choose_k_by_silhouette(spark: SparkSession, tables_dir: str, k_min: int = 2,
 
     The fits are independent, so up to ``parallel_fits`` of them are
     submitted at once from driver threads; each is still a distributed
-    job over the shared, persisted feature table.
+    job.  Postings with the same title and company are one weighted point,
+    so a fit's passes grow with the distinct pairs only.
     """
     from concurrent.futures import ThreadPoolExecutor
 
     indexed, _ = _indexed_postings(spark, tables_dir)
+    points = materialize(spark, indexed.groupBy("titleIndex", "companyIndex").agg(F.count("*").alias("postings"))
+                         .withColumn("features", F.array("titleIndex", "companyIndex")), new_folder(spark, "weighted-points"))
 
     def evaluate(k: int):
         # Each fit caches its own (vector, norm) instances for its iterations.
-        model = ops.fit_kmeans(indexed, k, seed)
-        assigned = ops.assign_clusters(indexed, model, renumber=True)
-        score = ops.mean_silhouette(assigned, "prediction", ["titleIndex", "companyIndex"]).first()
+        model = ops.fit_kmeans(points, k, seed, weight_col="postings")
+        assigned = ops.assign_clusters(points, model, renumber=True)
+        score = ops.mean_silhouette(assigned, "prediction", ["titleIndex", "companyIndex"], "postings").first()
         return k, len(model.clusterCenters()), score["silhouette"], float(model.summary.trainingCost)
 
     with ThreadPoolExecutor(max_workers=max(1, parallel_fits)) as pool:
@@ -166,36 +169,3 @@ def assign_feed_to_clusters(spark: SparkSession, tables_dir: str, k: int = 2, se
                                      "Title", "Company", handle_unseen="keep")
     assigned = ops.assign_clusters(feed_points, model, renumber=True)
     return assigned.select("post_id", "Title", "Company", "titleIndex", "companyIndex", "prediction")
-
-
-# ---- stand-in points with a known answer -----------------------------------
-
-def _two_group_points(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One point per distinct feed post id, in two far-apart groups by post_id parity."""
-    ids = read_job_post_feed(spark, tables_dir).select("post_id").distinct()
-    return ids.select("post_id",
-                      ((F.col("post_id") % 2) * 1000 + F.col("post_id") % 7).cast("double").alias("x"),
-                      ((F.col("post_id") % 2) * 1000 + F.col("post_id") % 5).cast("double").alias("y")) \
-        .withColumn("features", F.array("x", "y"))
-
-
-def kmeans_two_groups(spark: SparkSession, tables_dir: str, seed: int = 1) -> DataFrame:
-    """k-means (k = 2) on two far-apart groups of stand-in points built from feed post ids."""
-    points = _two_group_points(spark, tables_dir)
-    model = ops.fit_kmeans(points, 2, seed)
-    return ops.assign_clusters(points, model, renumber=True).select("post_id", "x", "y", "prediction")
-
-
-KMEANS_TWO_GROUPS_SQL = """
-SELECT DISTINCT post_id, CAST((post_id % 2) * 1000 + post_id % 7 AS DOUBLE) AS x,
-       CAST((post_id % 2) * 1000 + post_id % 5 AS DOUBLE) AS y, CAST(post_id % 2 AS INTEGER) AS prediction
-FROM job_post_feed"""
-
-
-def kmeans_two_groups_centres(spark: SparkSession, tables_dir: str, seed: int = 1) -> DataFrame:
-    """Centres, sizes and silhouette of the two-group k-means fit."""
-    assigned = kmeans_two_groups(spark, tables_dir, seed)
-    score = ops.mean_silhouette(assigned, "prediction", ["x", "y"]).select("silhouette").scalar()
-    return (assigned.groupBy(F.col("prediction").alias("cluster"))
-            .agg(F.avg("x").alias("centre_x"), F.avg("y").alias("centre_y"), F.count(F.lit(1)).alias("size"))
-            .withColumn("silhouette", score))

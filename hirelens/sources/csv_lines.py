@@ -128,15 +128,16 @@ def classify_lines(lines: DataFrame, width: int = 8) -> DataFrame:
     """Every data line with the reason it is malformed, or a null reason when valid.
 
     Reasons: ``too_few_fields``, ``too_many_fields``, ``repeated_header``
-    (the line equals its file's header).  The header lookup joins one row
-    per file; adaptive execution broadcasts it when it is small.
+    (the line equals its file's header).  Headers are looked up by file and
+    line together, so that a file with most of the lines is no single key.
     """
-    fields = field_count("line")
-    with_header = data_lines(lines).join(file_headers(lines), "file_name", "left")
+    headers = file_headers(lines).distinct().select("file_name", F.col("header").alias("line"), F.lit(True).alias("is_header"))
+    fields = F.col("fields")
     reason = (F.when(fields < width, F.lit("too_few_fields"))
               .when(fields > width, F.lit("too_many_fields"))
-              .when(F.col("line") == F.col("header"), F.lit("repeated_header")))
-    return with_header.select("file_name", "line_number", "line", reason.alias("reason"))
+              .when(F.col("is_header"), F.lit("repeated_header")))
+    return (data_lines(lines).withColumn("fields", field_count("line")).join(headers, ["file_name", "line"], "left")
+            .select("file_name", "line_number", "line", reason.alias("reason")))
 
 
 def parsed_postings(valid: DataFrame, names: list[str] | None = None) -> DataFrame:

@@ -17,7 +17,6 @@ from tests.conftest import duck_rows, rows_of
 CASES = [
     ("category_index_mapping", jobs.CATEGORY_INDEX_MAPPING_SQL),
     ("posting_feature_index", jobs.POSTING_FEATURE_INDEX_SQL),
-    ("kmeans_two_groups", jobs.KMEANS_TWO_GROUPS_SQL),
 ]
 
 
@@ -80,16 +79,11 @@ def test_single_cluster_has_null_silhouette(spark):
     assert ops.mean_silhouette(df, "g", ["x", "y"]).first().silhouette is None
 
 
-def test_two_group_centres_are_group_means(spark, sf_small):
-    got = {r.cluster: r for r in jobs.kmeans_two_groups_centres(spark, sf_small).collect()}
-    ids = [r.post_id for r in spark.read.parquet(f"{sf_small}/job_post_feed.parquet")
-           .select("post_id").distinct().collect()]
-    for parity in (0, 1):
-        members = [i for i in ids if i % 2 == parity]
-        assert got[parity].size == len(members)
-        assert got[parity].centre_x == pytest.approx(sum(parity * 1000 + i % 7 for i in members) / len(members))
-        assert got[parity].centre_y == pytest.approx(sum(parity * 1000 + i % 5 for i in members) / len(members))
-    assert got[0].silhouette == got[1].silhouette and 0.99 < got[0].silhouette <= 1.0
+def test_weighted_points_score_like_repeated_points(spark):
+    rows = spark.range(400).select((F.col("id") % 3).alias("g"), (F.col("id") % 7 + 20 * (F.col("id") % 3)).cast("double").alias("x"))
+    once = rows.groupBy("g", "x").agg(F.count("*").alias("w"))
+    want, got = ops.mean_silhouette(rows, "g", ["x"]).first(), ops.mean_silhouette(once, "g", ["x"], "w").first()
+    assert got.points == want.points == 400 and got.silhouette == pytest.approx(want.silhouette, rel=1e-12)
 
 
 def test_cluster_postings_keeps_every_posting(spark, sf_small):
