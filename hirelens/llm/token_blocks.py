@@ -15,6 +15,7 @@ text order; an empty table gives an empty folder of blocks.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -67,12 +68,15 @@ class WordEncoder:
     def encode(self, texts: list[str | None]) -> Iterator[np.ndarray]:
         for text in texts:
             found = pieces(text or "")
-            new = [w for w in set(found) if w not in self.known]
-            if len(self.known) > _CACHED_WORDS:
-                self.known, new = {}, list(set(found))
-            for word, coded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                self.known[word] = np.array(coded.ids, np.uint32).tobytes()
-            yield np.frombuffer(b"".join(map(self.known.__getitem__, found)), np.uint32)
+            ids = list(map(self.known.get, found))
+            if None in ids:
+                if len(self.known) > _CACHED_WORDS:
+                    self.known = {}
+                new = [w for w in set(found) if w not in self.known]
+                for word, coded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+                    self.known[word] = array("I", coded.ids).tobytes()
+                ids = map(self.known.__getitem__, found)
+            yield np.frombuffer(b"".join(ids), np.uint32)
 
 
 @lru_cache(maxsize=1)
