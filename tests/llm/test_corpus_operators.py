@@ -248,3 +248,14 @@ def test_language_model_prefers_seen_order(spark, docs, empty):
     mean = lambda r: r["log_prob"] / r["n_tokens"]
     assert mean(scored[0]) > mean(scored[20]) and tuple(scored[21]) == (0, 0.0)
     assert masked_lm.frequent_words(empty) == [] and masked_lm.train(empty, []).weights
+
+
+def test_language_model_tokens_spell_every_word(spark):
+    texts = [" ".join(f"w{k * n}ing" for k in range(1, 41)) for n in range(1, 101)] + ["naïve 東京 x", "sing"]
+    corpus = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    frequent = masked_lm.frequent_words(corpus)
+    assert len(frequent) > len(masked_lm.frequent_words(corpus.limit(2)))
+    vocabulary = masked_lm.Vocabulary(frequent)
+    spelled = [bytes([k]) for k in range(masked_lm.BYTES)] + [t.encode() for t in frequent]
+    for text in [*texts, "wxing wying", "ring king"]:
+        assert b"".join(spelled[k] for k in vocabulary.tokens(text)).decode() == " " + text
