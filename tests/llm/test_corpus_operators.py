@@ -259,3 +259,12 @@ def test_language_model_tokens_spell_every_word(spark):
     spelled = [bytes([k]) for k in range(masked_lm.BYTES)] + [t.encode() for t in frequent]
     for text in [*texts, "wxing wying", "ring king"]:
         assert b"".join(spelled[k] for k in vocabulary.tokens(text)).decode() == " " + text
+
+
+def test_language_model_learns_from_short_texts(spark):
+    corpus = spark.createDataFrame([(k, "red fox") for k in range(40)], "doc_id bigint, text string")
+    frequent = masked_lm.frequent_words(corpus)
+    trained = masked_lm.train(corpus, frequent)
+    tokens = masked_lm.Vocabulary(frequent).tokens("red fox")
+    start = masked_lm.WindowNetwork.start(trained.group)
+    assert trained.log_probabilities(tokens).sum() > start.log_probabilities(tokens).sum()
