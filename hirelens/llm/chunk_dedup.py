@@ -90,7 +90,9 @@ def chunk_documents(docs: DataFrame) -> DataFrame:
 def repeated_spans(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     """(doc_id, start, bytes, kept) of every passage that other documents hold too.
 
-    ``kept`` marks spans whose every chunk is first seen in this document.
+    ``kept`` marks what is first seen in this document.  A passage that is so in
+    part gives one span for every part, and its whole length counts towards
+    ``min_bytes``; what is not kept can thus go without losing any text.
     A document without an id goes by its text's hash.
     """
     chunks = materialize(docs.sparkSession, chunk_documents(docs), new_folder(docs.sparkSession, "text-chunks"))
@@ -99,7 +101,8 @@ def repeated_spans(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     run = F.expr("number - dense_rank() over (partition by doc_id order by number)")
     found = (chunks.join(repeats, "digest").select("doc_id", "number", "start", "bytes", "first").distinct()
              .withColumns({"run": run, "kept": F.col("first") == F.col("doc_id")}))
-    return (found.groupBy("doc_id", "run", "kept").agg(F.min("start").alias("start"), F.sum("bytes").alias("bytes"))
-            .groupBy("doc_id", "run").agg(
-                F.min("start").alias("start"), F.sum("bytes").alias("bytes"), F.bool_and("kept").alias("kept"))
-            .where(F.col("bytes") >= min_bytes).drop("run"))
+    part = F.expr("number - dense_rank() over (partition by doc_id, kept order by number)")
+    return (found.withColumn("part", part).groupBy("doc_id", "run", "kept", "part")
+            .agg(F.min("start").alias("start"), F.sum("bytes").alias("bytes"))
+            .withColumn("whole", F.expr("sum(bytes) over (partition by doc_id, run)"))
+            .where(F.col("whole") >= min_bytes).select("doc_id", "start", "bytes", "kept"))

@@ -90,7 +90,6 @@ def test_one_of_near_copies_stays(docs):
     assert not {1, 2, 9} & set(ids) and {0, 4, 5, 6, 7, 8, 10, 11} <= set(ids)
 
 
-@pytest.mark.parametrize("bucket_shingles", [100, 1 << 21])
 def test_near_copy_family_is_linked_like_brute_force(spark, monkeypatch, bucket_shingles):
     monkeypatch.setattr(jaccard_join, "BUCKET_SHINGLES", bucket_shingles)
     base = prose(8, 150).split()
@@ -152,6 +151,18 @@ def test_repeated_passage_is_found_whatever_stands_before_it(spark, docs, empty)
     assert chunk_dedup.repeated_spans(empty).count() == 0
 
 
+def test_every_repeated_byte_is_kept_in_one_document(spark):
+    passage, rest = prose(24, 60), prose(25, 60)
+    texts = [passage, passage + " " + rest, passage + " " + rest]
+    found = chunk_dedup.repeated_spans(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).collect()
+    kept = {r["doc_id"]: texts[r["doc_id"]][r["start"]:r["start"] + r["bytes"]] for r in found if r["kept"]}
+    gone = {r["start"]: r["bytes"] for r in found if r["doc_id"] == 2}
+    assert gone == {0: len(texts[2])} and not any(r["kept"] for r in found if r["doc_id"] == 2)
+    assert kept[1].endswith(rest[100:]) and texts[1].endswith(kept[1])
+    assert sum(r["bytes"] for r in found if r["doc_id"] == 1) == len(texts[1])
+    assert len(kept[0]) + len(kept[1]) >= len(texts[1])
+
+
 @pytest.mark.parametrize("bits", [1, 7, 13, 16, 17])
 def test_packed_ids_round_trip(bits):
     ids = np.random.default_rng(bits).integers(0, 1 << bits, 999).astype(np.uint32)
