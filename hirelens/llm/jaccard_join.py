@@ -210,10 +210,11 @@ def linked_entries(able: DataFrame, percent: int) -> DataFrame:
 
 
 def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """(doc_id, text_entry, n_shingles, component_id) for every row of ``docs`` (doc_id, text).
+    """(doc_id, text_entry, n_shingles, component, component_id) for every row of ``docs`` (doc_id, text).
 
     ``component_id`` is the least doc_id that links lead to, the row's own
-    included.  ``text_entry`` is equal for texts that differ only in case.
+    included.  ``component`` tells components apart whatever their ids, and is
+    null for texts without words.  ``text_entry`` is equal for texts that differ only in case.
     """
     sizes, able = shared_shingles(docs, width, percent)
     joined = linked_entries(able, percent)
@@ -224,25 +225,31 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     least = placed.where("size > 0").groupBy("component").agg(F.min("doc_id").alias("least"))
     return (placed.withColumn("component", F.when(F.col("size") > 0, F.col("component")))
             .join(least, "component", "left")
-            .select("doc_id", "text_entry", F.coalesce("size", F.lit(0)).cast("long").alias("n_shingles"),
+            .select("doc_id", "text_entry", F.coalesce("size", F.lit(0)).cast("long").alias("n_shingles"), "component",
                     F.coalesce("least", "doc_id").alias("component_id")))
 
 
 def without_near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` with one document of every component of linked texts, all columns unchanged.
+    """``docs`` with one row of every component of linked texts, all columns unchanged.
 
-    The document that names the component stays: the one with its least id
-    (of texts that share that id, the one with the least hash).  Rows that
-    repeat both its id and its text are that document too.  Documents without
-    words link with nothing and stay.
+    The row with the component's least id stays (of texts that share that id,
+    the one with the least hash); null ids come last.  Of rows that repeat both
+    its id and its text one stays.  Documents without words link with nothing
+    and stay.
     """
     placed = similar_documents(docs, width, percent).where("n_shingles > 0")
-    order = F.struct(F.col("doc_id").isNull(), "doc_id", "text_entry")
-    kept = placed.groupBy(F.coalesce("component_id", "text_entry").alias("c"), F.col("component_id").isNull()).agg(
-        F.min(order).alias("kept"))
-    kept = kept.select(F.col("kept.doc_id").alias("kept_id"), F.col("kept.text_entry").alias("kept_entry"))
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "text_entry", "n")
+    kept = (placed.groupBy("component", "doc_id", "text_entry").agg(F.count("*").alias("n"))
+            .groupBy("component").agg(F.min(order).alias("kept"))
+            .select(F.col("kept.doc_id").alias("kept_id"), F.col("kept.text_entry").alias("kept_entry"), "kept.n"))
     rows = docs.select(F.struct("*").alias("row"), _entry(F.col("text")).alias("entry"))
     blank = F.size(words(F.col("row.text"))) == 0
-    same = rows["row.doc_id"].eqNullSafe(kept["kept_id"]) & (rows["entry"] == kept["kept_entry"])
-    chosen = rows.where(~blank).join(kept, same, "left_semi").union(rows.where(blank))
-    return chosen.select("row.*")
+
+    def chosen(some: DataFrame) -> DataFrame:
+        same = rows["row.doc_id"].eqNullSafe(some["kept_id"]) & (rows["entry"] == some["kept_entry"])
+        return rows.where(~blank).join(some, same, "left_semi")
+
+    repeated = (chosen(kept.where("n > 1")).groupBy(F.col("row.doc_id").alias("id"), "entry")
+                .agg(F.min_by("row", "row.text").alias("row")))
+    return (chosen(kept.where("n = 1")).select("row").union(repeated.select("row")).union(rows.where(blank).select("row"))
+            .select("row.*"))

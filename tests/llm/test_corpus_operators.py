@@ -90,6 +90,14 @@ def test_one_of_near_copies_stays(docs):
     assert not {1, 2, 9} & set(ids) and {0, 4, 5, 6, 7, 8, 10, 11} <= set(ids)
 
 
+def test_one_row_stays_of_copies_without_ids_and_of_repeated_rows(spark):
+    one, two, three = prose(30, 100), prose(31, 100), prose(32, 100)
+    rows = [(None, one), (None, one), (None, one + " end"), (7, two), (7, two), (7, three), (None, None), (None, None)]
+    kept = jaccard_join.without_near_copies(spark.createDataFrame(rows, "doc_id bigint, text string"), 5, 80).collect()
+    assert sorted((r["text"] or "").removesuffix(" end") for r in kept) == sorted(["", "", one, two, three])
+
+
+@pytest.mark.parametrize("bucket_shingles", [100, 1 << 21])
 def test_near_copy_family_is_linked_like_brute_force(spark, monkeypatch, bucket_shingles):
     monkeypatch.setattr(jaccard_join, "BUCKET_SHINGLES", bucket_shingles)
     base = prose(8, 150).split()
