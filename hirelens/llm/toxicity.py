@@ -4,7 +4,8 @@ The terms come from labelled texts: whole words, and word beginnings that
 stand for inflected forms.  Their trie is intersected with the Levenshtein
 automata of all words one edit away, which gives one small deterministic
 automaton; a batch's distinct words run through it together as a numpy
-matrix.  Each hit then weighs by its context window: less between quotation
+matrix.  A digit or symbol between letters counts as an edit too, so a term
+disguised by one is found.  Each hit then weighs by its context window: less between quotation
 marks or beside a word of reporting, more beside a direct address.  A
 logistic model turns a text's weighted evidence into a score from 0 to 1.
 
@@ -29,6 +30,9 @@ from hirelens.llm.quality_ranker import labelled_sample
 
 FLAG_SCORE = 0.3
 _WORD = re.compile(r"[^\W\d_]+")
+# Two runs of letters with one digit or symbol between them; the second run can begin the next such pair.
+_BROKEN = re.compile(r"([^\W\d_]++)(?=((?:[\d_]|[^\w\s])[^\W\d_]+))")
+_BROKEN_SQL = r"(?<!\p{L})(?=(\p{L}++[^\p{L}\s]\p{L}++))"
 _STEM_LENGTHS = (5, 6, 7, 8, 9)
 _MIN_FUZZY_LENGTH = 5
 # Words beside a term that report it, and words that turn it on somebody.
@@ -150,6 +154,11 @@ class ToxicityModel:
         found = [_WORD.findall(t) for t in lowered]
         known = [set(w) for w in found]
         matches = automaton.match(list(set().union(*known) - self.harmless)) if self.terms else {}
+        if self.terms:
+            broken = [{a + b for a, b in _BROKEN.findall(t)} for t in lowered]
+            # A pair without an edit only begins with a stem, which its first run shows by itself.
+            matches |= {w: m for w, m in automaton.match(list(set().union(*broken) - self.harmless)).items() if m[1]}
+            known = [w | b for w, b in zip(known, broken)]
         for k, text in enumerate(lowered):
             hits = known[k] & matches.keys()
             if not hits:
@@ -201,9 +210,11 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = 20_00
     strong = (counts.where((F.col("toxic") >= max(min_texts, min_share * totals[1])) & (odds >= min_odds)).withColumn("odds", odds)
               .orderBy(F.desc("toxic"), F.length("term"), "term").limit(max_terms).collect())
     chosen: dict[str, float] = {}
-    for r in strong:  # a stem that is already chosen covers its longer forms, a word its own stems
+    # A stem that is already chosen covers its longer stems, a word its own; words stay beside stems for their misspellings.
+    for r in strong:
         word = r["term"].rstrip("*")
-        if not any(word[:n] + "*" in chosen for n in _STEM_LENGTHS if n <= len(word)) and \
+        covered = any(word[:n] + "*" in chosen for n in _STEM_LENGTHS if n <= len(word))
+        if not (covered and r["term"].endswith("*")) and \
                 not (r["term"].endswith("*") and any(t.startswith(word) for t in chosen)):
             chosen[r["term"]] = float(np.log(r["odds"]))
     terms = list(chosen)
@@ -213,7 +224,9 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = 20_00
         found = exact.match(words.tolist())
         return words.map(lambda w: found.get(w, (-1, 0))[1] > 0).astype(bool)
 
-    harmless = (counts.where("clean > 0 and not endswith(term, '*')")
+    broken = sample.where("label = 0").select(
+        F.explode(F.regexp_extract_all(F.lower("text"), F.lit(_BROKEN_SQL), F.lit(1))).alias("term")).distinct()
+    harmless = (counts.where("clean > 0 and not endswith(term, '*')").select("term").union(broken)
                 .where(F.pandas_udf(near_misses, T.BooleanType())("term")).select("term").collect()) if terms else []
     draft = ToxicityModel(terms, np.array(list(chosen.values())), frozenset(r[0] for r in harmless), np.zeros(4))
 

@@ -243,6 +243,18 @@ def test_quoted_terms_weigh_less():
         < toxicity.context_weight("you fool", 4, 8)
 
 
+def test_disguised_terms_raise_the_score(spark):
+    # Labelled texts and insults made up for this test.
+    texts = [(k, f"{prose(k, 20)} you shrell {prose(k + 100, 5)}" if k % 2 else f"{prose(k, 20)} shre'll do") for k in range(80)]
+    corpus = spark.createDataFrame(texts, "doc_id bigint, text string")
+    labels = spark.createDataFrame([(k, k % 2) for k, _ in texts], "doc_id bigint, toxic int")
+    model = toxicity.learn_toxicity(corpus, labels)
+    tried = ["a plain text", "a shr3ll text", "a sh*ell text", "so,shre_l text", "a shre'll text"]
+    found = spark.createDataFrame(list(enumerate(tried)), "k int, text string").select("k", model.score(F.col("text"))).collect()
+    score = [s for _, s in sorted(found)]
+    assert min(score[1:4]) > score[0] == score[4]
+
+
 @pytest.mark.parametrize("job, label, floor", [(jobs.document_quality, "quality", 0.95), (jobs.document_toxicity, "toxic", 0.9)])
 def test_held_out_labels_are_predicted(spark, sf_mid, job, label, floor):
     labels = spark.read.parquet(f"{sf_mid}/labels.parquet")
