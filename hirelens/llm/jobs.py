@@ -15,6 +15,7 @@ from hirelens.llm import (
     mixing,
     quality_ranker,
     quality_rules,
+    ranked_search,
     sharding,
     token_blocks,
     toxicity,
@@ -109,3 +110,8 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (docs.select("doc_id", masked_lm.log_likelihood(F.col("text"), frequent, network).alias("s"))
             .select("doc_id", "s.n_tokens", "s.log_prob",
                     F.try_divide("s.log_prob", "s.n_tokens").alias("mean_log_prob")))
+
+
+def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best, by words in common."""
+    return ranked_search.search(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
