@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 import re
+from collections import Counter
 
 from hirelens.llm import ranked_search
 from hirelens.llm.ranked_search import WEIGHT_LIMIT, Best, search, weight_tiles
@@ -17,20 +18,17 @@ def terms(text):
 
 
 def all_scores(docs, items, k):
-    held = [(doc_id, terms(text)) for doc_id, text in docs]
+    held = [(doc_id, Counter(terms(text))) for doc_id, text in docs]
     held = [d for d in held if d[1]]
-    documents, words = len(held), sum(len(t) for _, t in held)
+    documents, words = len(held), sum(t.total() for _, t in held)
+    df = Counter(w for _, found in held for w in found)
     out = []
     for item_id, text in items:
         scores = []
         for doc_id, found in held:
-            score = 0
-            for t in terms(text):
-                tf = found.count(t)
-                if tf:
-                    df = sum(t in other for _, other in held)
-                    w = math.floor(1000 * math.log((2 * documents + 2) / (2 * df + 1)))
-                    score += w * (1_000_000_000 * tf // (1000 * tf + 12 * (75 + 25 * len(found) * documents // words)))
+            m = 75 + 25 * found.total() * documents // words
+            score = sum(math.floor(1000 * math.log((2 * documents + 2) / (2 * df[t] + 1)))
+                        * (1_000_000_000 * found[t] // (1000 * found[t] + 12 * m)) for t in terms(text) if t in found)
             if score:
                 scores.append((-score, doc_id))
         out += [(item_id, n + 1, doc_id, -score) for n, (score, doc_id) in enumerate(sorted(scores)[:k])]
