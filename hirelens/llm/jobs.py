@@ -11,6 +11,7 @@ from hirelens.llm import (
     chunk_dedup,
     decontamination,
     jaccard_join,
+    language_tagger,
     masked_lm,
     mixing,
     quality_ranker,
@@ -115,3 +116,12 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The twenty documents that match each benchmark item best, by words in common."""
     return ranked_search.search(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def document_language(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every document; those of one fold in four (by id hash) teach nothing."""
+    docs = read_table(spark, tables_dir, "documents")
+    held_out = F.coalesce(fold(F.col("doc_id"), 4) == 2, F.lit(False))
+    tagger = language_tagger.learn_languages(docs.where(~held_out))
+    return (docs.select("doc_id", held_out.alias("held_out"), language_tagger.text_language(tagger, F.col("text")).alias("found"))
+            .select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score"))
