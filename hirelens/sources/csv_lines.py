@@ -27,6 +27,11 @@ CSV_OPTIONS = {"escape": '"', "quote": '"', "mode": "PERMISSIVE"}
 # Possessive runs match without recursion, however long the field.
 _QUOTED_FIELD = r'(^|,)"[^"]*+(?:""[^"]*+)*+"'
 
+# The parser refuses lines with more fields than this.
+_PARSED_FIELDS = 20_000
+# One field up to the next comma; a quote that is never closed takes the rest of the line.
+_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+(?:"|\z))?[^,]*+'
+
 
 def field_count(line: str | Column = "line") -> Column:
     """Number of comma-separated fields of a CSV line, ignoring commas inside quoted fields."""
@@ -38,6 +43,8 @@ def field_count(line: str | Column = "line") -> Column:
 def parse_fields(line: str | Column, names: list[str]) -> Column:
     """A struct of the first ``len(names)`` fields of a CSV line (missing ones null)."""
     text = F.col(line) if isinstance(line, str) else line
+    first = F.regexp_extract(text, f"^{_FIELD}(?:,{_FIELD}){{0,{len(names) - 1}}}", 0)
+    text = F.when(F.length(text) > _PARSED_FIELDS, first).otherwise(text)
     return F.from_csv(text, string_schema(names).simpleString(), CSV_OPTIONS)
 
 

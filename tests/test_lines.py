@@ -124,3 +124,14 @@ def test_csv_round_trip_through_files(spark, odd_dir, scratch):
     # An empty text reads back as null, so compare with empty strings taken as null.
     expected = raw.select(*[F.when(F.col(c) != "", F.col(c)).alias(c) for c in raw.columns])
     assert rows_of(back.drop("_corrupt_record")) == rows_of(expected)
+
+
+def test_lines_with_very_many_fields(spark):
+    wide = ['a,"b,""c""",,d,e,f,g,h' + ",x" * 30_000, "a," * 30_000, '"' + "t," * 20_000 + '",b', "a,b,c" + "y" * 30_000]
+    lines = spark.createDataFrame([("f", 1, ",".join("Title Company Location Type Level YearsExp Country Skills".split()))]
+                                  + [("f", n, line) for n, line in enumerate(wide, 2)], "file_name string, line_number long, line string")
+    rows = lines.where("line_number > 1").collect()
+    limit = csv.field_size_limit(1 << 20)
+    assert rows_of(csv_lines.scan_positional(lines)) == _python_parse(rows)
+    assert csv_lines.scan_with_header(lines, infer_types=False).count() == len(wide)
+    csv.field_size_limit(limit)
