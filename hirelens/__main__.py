@@ -14,9 +14,9 @@ import argparse
 import inspect
 import sys
 
-from hirelens.plans import clustering, export, feed, lines, postings
+from hirelens.plans import clustering, export, feed, hiring, lines, postings, relations
 
-_MODULES = (postings, feed, lines, clustering, export)
+_MODULES = (postings, relations, feed, hiring, lines, clustering, export)
 
 
 def jobs() -> dict[str, object]:
