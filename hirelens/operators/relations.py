@@ -136,6 +136,12 @@ def folded_name(name: str | Column) -> Column:
     return fold_case(F.trim(F.regexp_replace(text, r"(?U)\s+", " ")))
 
 
+def letter_bits(name: Column) -> Column:
+    """The set of a name's characters as 64 bits, by code point."""
+    bit = lambda c: F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.ascii(c), F.lit(64)))
+    return F.aggregate(F.split(name, ""), F.lit(0).cast("bigint"), lambda bits, c: bits.bitwiseOR(bit(c)))
+
+
 def _parts(length: Column, max_edits: int) -> Iterator[tuple[int, Column, Column]]:
     """(number, start from 0, length) of the ``max_edits + 1`` near-equal parts of names of a length."""
     for k in range(max_edits + 1):
@@ -151,23 +157,27 @@ def similar_names(clean: DataFrame, max_edits: int = 2) -> DataFrame:
     shorter name, and only those pairs are compared.
     """
     names = (clean.groupBy("company").agg(F.count(F.lit(1)).alias("n")).groupBy(folded_name("company").alias("name"))
-             .agg(F.sum("n").alias("postings")).where("name <> ''").withColumn("size", F.length("name")))
+             .agg(F.sum("n").alias("postings")).where("name <> ''").withColumns({"size": F.length("name"), "letters": letter_bits(F.col("name"))}))
     names = materialize(clean.sparkSession, names, new_folder(clean.sparkSession, "employer-names"))
-    kept = names.select(F.col("name").alias("short"), F.col("size").alias("length"), F.explode(F.array(*[
+    kept = names.select(F.col("name").alias("short"), F.col("size").alias("length"), F.col("letters").alias("letters1"), F.explode(F.array(*[
         F.struct(F.lit(k).alias("part"), F.substring("name", start + 1, size).alias("text"))
-        for k, start, size in _parts(F.col("size"), max_edits)])).alias("p")).select("short", "length", "p.*")
-    lengths = names.select("name", "size", F.explode(F.sequence(F.greatest(F.lit(1), F.col("size") - max_edits), F.col("size"))).alias("length"))
+        for k, start, size in _parts(F.col("size"), max_edits)])).alias("p")).select("short", "length", "letters1", "p.*")
+    lengths = names.select("name", "size", F.col("letters").alias("letters2"), F.explode(F.sequence(F.greatest(F.lit(1), F.col("size") - max_edits), F.col("size"))).alias("length"))
 
     def nearby(part: int, start: Column, size: Column) -> Column:
         places = F.sequence(F.greatest(F.lit(0), start - max_edits), F.least(F.col("size") - size, start + max_edits))
         return F.transform(places, lambda at: F.struct(F.lit(part).alias("part"), F.substring(F.col("name"), at + 1, size).alias("text")))
 
-    probes = lengths.select(F.col("name").alias("long"), "length", F.explode(F.array_distinct(F.flatten(F.array(
-        *[nearby(*part) for part in _parts(F.col("length"), max_edits)])))).alias("p")).select("long", "length", "p.*")
-    edits = F.levenshtein("name_a", "name_b", max_edits)
-    pairs = (kept.join(probes, ["length", "part", "text"]).where("short <> long")
-             .select(F.least("short", "long").alias("name_a"), F.greatest("short", "long").alias("name_b")).distinct()
-             .withColumn("edits", edits).where("edits >= 0"))
+    probes = lengths.select(F.col("name").alias("long"), "length", "letters2", F.explode(F.array_distinct(F.flatten(F.array(
+        *[nearby(*part) for part in _parts(F.col("length"), max_edits)])))).alias("p")).select("long", "length", "letters2", "p.*")
+    # Many names can meet by a common part.  An edit changes at most two letters of the set, which is
+    # cheap to see; the rest are compared at once, so only true pairs are shuffled on.
+    meet = ["length", "part", "text"]
+    tasks = int(clean.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    alike = F.bit_count(F.col("letters1").bitwiseXOR(F.col("letters2"))) <= 2 * max_edits
+    pairs = (kept.repartition(tasks, *meet).join(probes.repartition(tasks, *meet), meet).where((F.col("short") != F.col("long")) & alike)
+             .select(F.least("short", "long").alias("name_a"), F.greatest("short", "long").alias("name_b"))
+             .withColumn("edits", F.levenshtein("name_a", "name_b", max_edits)).where("edits >= 0").distinct())
     for side in "ab":
         pairs = pairs.join(names.select(F.col("name").alias(f"name_{side}"), F.col("postings").alias(f"postings_{side}")), f"name_{side}")
     return pairs.select("name_a", "name_b", "edits", "postings_a", "postings_b")
