@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirelens.functions.utc import date_start, utc_date, utc_month_start
-from hirelens.schema import CLOSED, FEED_COLUMNS
+from hirelens.schema import CLOSED, FEED_COLUMNS, OPEN
 
 HOUR_SECONDS = 3600.0
 
@@ -86,8 +86,8 @@ def latest_snapshots(feed: DataFrame) -> DataFrame:
 
 
 def open_now(latest: DataFrame) -> DataFrame:
-    """Posts whose latest snapshot is not closed."""
-    return latest.where(~is_closed() | F.col("status").isNull())
+    """Posts whose latest snapshot is open."""
+    return latest.where(F.col("status") == OPEN)
 
 
 def monthly_company_postings(feed: DataFrame) -> DataFrame:

@@ -63,6 +63,6 @@ def export_reports(spark: SparkSession, raw: DataFrame, output_root: str, n: int
     return reduce(DataFrame.unionByName, counts)
 
 
-def postings_report_export(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run the whole export once into a fresh folder and list the written reports."""
-    return export_reports(spark, read_job_posts(spark, tables_dir), new_folder(spark, "reports"))
+def postings_report_export(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Run the whole export once and list the written reports, which are folders below ``output``."""
+    return export_reports(spark, read_job_posts(spark, tables_dir), output or new_folder(spark, "reports"))

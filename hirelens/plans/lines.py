@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hirelens.operators import cleaning, postings, skills
+from hirelens.plans.postings import TOKENS_CTE
+from hirelens.schema import CANONICAL_COLUMNS, RAW_COLUMNS
 from hirelens.sources import csv_lines, ingest
-from hirelens.sources.tables import read_job_post_lines
+from hirelens.sources.sinks import materialize
+from hirelens.sources.tables import CSV_EXPORTS, read_job_post_lines, read_job_posts
 from hirelens.sources.workspace import new_folder
 
 
@@ -85,3 +91,30 @@ def incremental_csv_ingest(spark: SparkSession, tables_dir: str, output: str | N
     root = output or new_folder(spark, "postings_ingest")
     ingest.ingest_new_files(read_job_post_lines(spark, tables_dir), root)
     return ingest.read_postings_table(spark, root)
+
+
+def csv_export_rankings(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    """Most frequent employers, titles, locations and skills of CSV exports: cleaned once, ranked in one report.
+
+    The exports are a table of lines, or files (``csv:PATH``).
+    """
+    if tables_dir.startswith(CSV_EXPORTS):
+        raw = read_job_posts(spark, tables_dir)
+    else:
+        raw = csv_lines.scan_positional(read_job_post_lines(spark, tables_dir)).select(*CANONICAL_COLUMNS).toDF(*RAW_COLUMNS)
+    clean = materialize(spark, cleaning.clean_postings(raw), new_folder(spark, "export_postings"))
+    reports = {"companies": postings.top_by(clean, "company", "mentions", n), "titles": postings.top_by(clean, "title", "mentions", n),
+               "locations": postings.top_by(clean, "location", "mentions", n), "skills": skills.top_skills(clean, n)}
+    return reduce(DataFrame.union, [df.select(F.lit(name).alias("report"), *df.columns) for name, df in reports.items()]) \
+        .toDF("report", "label", "mentions", "share")
+
+
+# The same report from the parsed exports, which the statement reads as ``job_posts``.
+CSV_EXPORT_RANKINGS_SQL = TOKENS_CTE + """,
+labels AS (
+  SELECT 'companies' AS report, company AS label FROM clean UNION ALL SELECT 'titles', title FROM clean
+  UNION ALL SELECT 'locations', location FROM clean UNION ALL SELECT 'skills', skill FROM tokens),
+top AS (
+  SELECT report, label, count(*) AS mentions FROM labels GROUP BY 1, 2
+  QUALIFY row_number() OVER (PARTITION BY report ORDER BY mentions DESC, label) <= 10)
+SELECT *, mentions / sum(mentions) OVER (PARTITION BY report) AS share FROM top"""

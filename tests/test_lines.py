@@ -135,3 +135,22 @@ def test_lines_with_very_many_fields(spark):
     assert rows_of(csv_lines.scan_positional(lines)) == _python_parse(rows)
     assert csv_lines.scan_with_header(lines, infer_types=False).count() == len(wide)
     csv.field_size_limit(limit)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_export_rankings_from_lines_and_files(spark, data_root, folder, scratch):
+    tables = f"{data_root}/{folder}"
+    parsed = jobs.csv_scan_inferred(spark, tables)
+    parsed.coalesce(1).write.parquet(f"{scratch}/parsed")
+    os.makedirs(f"{scratch}/tables")
+    os.rename(next(f.path for f in os.scandir(f"{scratch}/parsed") if f.name.endswith(".parquet")), f"{scratch}/tables/job_posts.parquet")
+    wanted = duck_rows(jobs.CSV_EXPORT_RANKINGS_SQL, f"{scratch}/tables")
+    assert rows_of(jobs.csv_export_rankings(spark, tables)) == wanted
+
+    rows = spark.read.parquet(f"{tables}/job_post_lines.parquet").distinct().orderBy("file_name", "line_number").collect()
+    os.makedirs(f"{scratch}/exports")
+    for row in rows:
+        with open(f"{scratch}/exports/{row.file_name}", "a", encoding="utf-8") as out:
+            out.write(row.line + "\n")
+    if folder == "sf0.01":
+        assert rows_of(jobs.csv_export_rankings(spark, f"csv:{scratch}/exports")) == wanted
