@@ -31,10 +31,10 @@ SHARDS = 8
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How many words the weighted mix of sources takes of every document."""
+    """How many words the weighted mix of sources takes of every document, and for which of its shards."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "source", "text")
-    return mixing.words_taken(*mixing.mix_sources(docs, SOURCE_WEIGHTS)).select(
-        "row.doc_id", "size", "source_size", "target", "taken")
+    return mixing.words_taken(*mixing.mix_sources(docs, SOURCE_WEIGHTS, keep=["doc_id"])).select(
+        "row.doc_id", "size", "source_size", "target", "taken", "shards")
 
 
 def shard_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -56,14 +56,14 @@ def source_targets(sizes: dict[str | None, int], weights: Sequence[float], share
     return target
 
 
-def lay_out(docs: DataFrame) -> DataFrame:
+def lay_out(docs: DataFrame, keep: Sequence[str]) -> DataFrame:
     """(row, source, size, start): every document with its first word's position in its source.
 
-    ``row`` holds the document's own columns.  Stretches are chosen by a
+    ``row`` holds the document's id and its columns ``keep``.  Stretches are chosen by a
     hash, so a source with most of the documents is laid out by many tasks.
     """
     stretches = 1 + docs.count() // STRETCH_DOCUMENTS
-    rows = docs.select(F.struct("*").alias("row"), F.col("source"), word_count(F.col("text")).alias("size"),
+    rows = docs.select(F.struct("doc_id", *[c for c in keep if c != "doc_id"]).alias("row"), F.col("source"), word_count(F.col("text")).alias("size"),
                        F.xxhash64("doc_id", "text").alias("place"))
     rows = rows.withColumn("stretch", F.pmod("place", F.lit(stretches)))
     firsts = rows.groupBy("source", "stretch").agg(F.sum("size").alias("words")).select(
@@ -116,14 +116,17 @@ def draw_slots(docs: DataFrame, sizes: list[int], quotas: list[int], seed: int)
 
 
 def mix_sources(docs: DataFrame, weights: Sequence[float], share: float = 1.5, max_repeats: float = 2.0,
-                seed: int = 11) -> tuple[DataFrame, DataFrame]:
+                seed: int = 11, keep: Sequence[str] | None = None) -> tuple[DataFrame, DataFrame]:
     """The laid-out documents and the pieces of them that the mix takes.
 
+    ``keep`` names the columns that travel along (default: all).  Only
+    ``mixed_documents`` needs the texts.
+
     Documents: row, number (of the source), size, start, source_size,
     target.  Pieces: number and start, which name a document with words,
     then pass, shard, block, first (word in the document, from 0) and taken.
     """
-    laid = materialize(docs.sparkSession, lay_out(docs), new_folder(docs.sparkSession, "mix-layout"))
+    laid = materialize(docs.sparkSession, lay_out(docs, docs.columns if keep is None else keep), new_folder(docs.sparkSession, "mix-layout"))
     by_source = {r[0]: r[1] for r in laid.groupBy("source").agg(F.sum("size")).collect()}
     targets = source_targets(by_source, weights, share, max_repeats)
     order = sorted(by_source, key=lambda s: (s is None, s or ""))
@@ -145,12 +148,13 @@ def mix_sources(docs: DataFrame, weights: Sequence[float], share: float = 1.5, m
 
 
 def words_taken(laid: DataFrame, pieces: DataFrame) -> DataFrame:
-    """The laid-out documents with ``taken``: how many words the mix takes of each, repeats counted."""
-    taken = pieces.groupBy("number", "start").agg(F.sum("taken").alias("taken"))
+    """The laid-out documents with ``taken``, the words that the mix takes of each, repeats counted, and the ``shards`` they go to."""
+    taken = pieces.groupBy("number", "start").agg(F.sum("taken").alias("taken"), F.array_sort(F.collect_set("shard")).alias("shards"))
     named = laid.withColumn("place", F.when(F.col("size") > 0, F.col("start"))).drop("start")
     same = (named["number"] == taken["number"]) & (named["place"] == taken["start"])
-    return named.join(taken.select("number", "start", "taken"), same, "left").select(
-        "row", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
+    return named.join(taken.select("number", "start", "taken", "shards"), same, "left").select(
+        "row", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"),
+        F.coalesce("shards", F.array().cast("array<bigint>")).alias("shards"))
 
 
 def mixed_documents(laid: DataFrame, pieces: DataFrame) -> DataFrame:
