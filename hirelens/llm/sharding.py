@@ -42,13 +42,15 @@ def shuffle_key(doc_id: Column, text: Column) -> Column:
     return by_text.bitwiseOR(F.shiftrightunsigned(F.xxhash64(doc_id, F.lit("row")), 64 - _ID_BITS))
 
 
-def find_splitters(rows: DataFrame, total: int, parts: int, tolerance: float) -> list[int]:
-    """Ascending keys that cut ``rows`` (key, bytes) into ``parts`` parts of near-equal bytes.
+def find_splitters(rows: DataFrame, total: int, shards: int, per_shard: int, tolerance: float) -> list[int]:
+    """Ascending keys that cut ``rows`` (key, bytes) into shards of near-equal bytes, and these into ``per_shard`` parts.
 
-    A splitter is final once the bytes below it are within ``tolerance``
-    of a part from its target, or when keys cannot be told apart further.
+    A splitter is final once the bytes below it are within ``tolerance`` of its
+    target, or when keys cannot be told apart further.  Between shards that is
+    a share of a shard, and only within one a share of a part; so texts are not
+    torn from their copies to make small parts even.
     """
-    slack = tolerance * total / parts
+    parts = shards * per_shard
     final: dict[int, int] = {}
     # Open splitters: number -> (first key of the interval it lies in, bytes below that key).
     where = {k: (0, 0) for k in range(1, parts)}
@@ -70,12 +72,15 @@ def find_splitters(rows: DataFrame, total: int, parts: int, tolerance: float) ->
                     break
                 below += size
             before, after = target - below, below + size - target
+            slack = tolerance * total / (parts if k % per_shard else shards)
             if min(before, after) <= slack or not finer:
                 final[k] = (cell if before <= after else cell + 1) << finer
             else:
                 still[k] = (cell << finer, below)
         where, width = still, finer
-    return [final[k] for k in range(1, parts)]
+    # A border between shards may lie beyond the next small part, which is empty then.
+    borders = [0, *[final[k] for k in range(per_shard, parts, per_shard)], 1 << _KEY_BITS]
+    return [min(max(final[k], borders[k // per_shard]), borders[-(-k // per_shard)]) for k in range(1, parts)]
 
 
 def shard_documents(docs: DataFrame, shards: int, tolerance: float = 0.01) -> DataFrame:
@@ -85,7 +90,7 @@ def shard_documents(docs: DataFrame, shards: int, tolerance: float = 0.01) -> Da
                                           row_bytes(F.col("text")).alias("bytes")), new_folder(spark, "shard-keys"))
     total = rows.agg(F.sum("bytes")).first()[0] or 0
     per_shard = min(max(1, MAX_PARTS // shards), 1 + total // (shards * PART_BYTES))
-    splitters = find_splitters(rows, total, shards * per_shard, tolerance) if total else []
+    splitters = find_splitters(rows, total, shards, per_shard, tolerance) if total else []
     counts = dict(rows.groupBy(count_not_above(splitters, F.col("key"))).count().collect())
     first = []
     for part in range(shards * per_shard):
