@@ -16,6 +16,7 @@ low score; repeated rows get equal scores.
 
 from __future__ import annotations
 
+import math
 import re
 from dataclasses import dataclass
 
@@ -27,6 +28,9 @@ from pyspark.sql import types as T
 
 from hirelens.llm.logistic import minimise_logistic_loss
 from hirelens.llm.quality_ranker import labelled_sample
+from hirelens.llm.text import let
+from hirelens.sources.sinks import materialize
+from hirelens.sources.workspace import new_folder
 
 FLAG_SCORE = 0.3
 _WORD = re.compile(r"[^\W\d_]+")
@@ -35,6 +39,10 @@ _BROKEN = re.compile(r"([^\W\d_]++)(?=((?:[\d_]|[^\w\s])[^\W\d_]+))")
 _BROKEN_SQL = r"(?<!\p{L})(?=(\p{L}++[^\p{L}\s]\p{L}++))"
 _STEM_LENGTHS = (5, 6, 7, 8, 9)
 _MIN_FUZZY_LENGTH = 5
+# A term in fewer labelled texts tells nothing.
+_MIN_TEXTS = 4
+# Texts whose words are held at a time.
+_SLICE_TEXTS = 200
 # Words beside a term that report it, and words that turn it on somebody.
 REPORTING = frozenset("said says called quoted wrote word term phrase insult quote".split())
 ADDRESSING = frozenset("you your youre u ur yourself".split())
@@ -148,6 +156,10 @@ class ToxicityModel:
     def measure(self, texts: pd.Series) -> np.ndarray:
         """Per text: 1, summed evidence of its distinct terms, weighted hits, and hits per word (the last two damped)."""
         automaton = TermAutomaton(self.terms)
+        parts = [self._measure_some(automaton, texts.iloc[k:k + _SLICE_TEXTS]) for k in range(0, len(texts), _SLICE_TEXTS)]
+        return np.concatenate(parts or [np.zeros((0, 4))])
+
+    def _measure_some(self, automaton: TermAutomaton, texts: pd.Series) -> np.ndarray:
         out = np.zeros((len(texts), 4))
         out[:, 0] = 1
         lowered = [t.lower() if isinstance(t, str) else "" for t in texts]
@@ -182,33 +194,70 @@ class ToxicityModel:
         return F.pandas_udf(scored, T.DoubleType())(text)
 
 
+def _with_stems(word: Column) -> Column:
+    """A word and its beginnings, marked with a star."""
+    return F.array(word, *[F.when(F.length(word) > n, F.concat(F.substring(word, 1, n), F.lit("*"))) for n in _STEM_LENGTHS])
+
+
 def term_counts(sample: DataFrame) -> DataFrame:
     """(term, toxic, clean): labelled texts of either kind that hold each word or beginning of a word."""
     tokens = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))
-    stems = F.flatten(F.transform(tokens, lambda w: F.array(
-        w, *[F.when(F.length(w) > n, F.concat(F.substring(w, 1, n), F.lit("*"))) for n in _STEM_LENGTHS])))
     toxic = F.col("label").cast("long")
-    return (sample.where("text is not null").select("label", F.explode(F.array_distinct(stems)).alias("term"))
-            .where("length(term) > 3").groupBy("term")
+    return (sample.where("text is not null")
+            .select("label", F.explode(F.array_distinct(F.flatten(F.transform(tokens, _with_stems)))).alias("term"))
+            .where("length(term) > 1").groupBy("term")
             .agg(F.sum(toxic).alias("toxic"), F.sum(1 - toxic).alias("clean")))
 
 
-def learn_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = 20_000, max_terms: int = 400,
-                   min_texts: int = 4, min_share: float = 0.01, min_odds: float = 60.0) -> ToxicityModel:
+def term_contexts(sample: DataFrame) -> DataFrame:
+    """(term, contexts): about how many different neighbours each word or beginning of a word has in toxic texts.
+
+    The side with more of them counts, as some terms always follow the same word.
+    """
+    places = let(F.split(F.lower("text"), r"[^\p{L}]+"), lambda words: F.transform(words, lambda word, n: F.struct(
+        word.alias("word"), F.get(words, n - 1).alias("before"), F.get(words, n + 1).alias("after"))))
+    return (sample.where("label = 1 and text is not null").select(F.explode(F.array_distinct(places)).alias("place"))
+            .select("place.*", F.explode(_with_stems(F.col("place.word"))).alias("term")).where("term is not null").groupBy("term")
+            .agg(F.greatest(F.approx_count_distinct("before"), F.approx_count_distinct("after"), F.lit(1)).alias("contexts")))
+
+
+def telling_terms(sample: DataFrame, counts: DataFrame, toxic: int, clean: int, min_odds: float, chance: float) -> DataFrame:
+    """(term, toxic, clean, odds) of the terms that toxic texts hold more often than chance allows.
+
+    Near copies of a toxic text share all its words, so a term counts no more
+    often than it has contexts.  A binomial tail bound holds for all terms
+    together: of a corpus without toxic terms, at most ``chance`` terms are to be expected.
+    """
+    share = toxic / (toxic + clean)
+    odds = (F.col("toxic") + 0.25) / (F.col("clean") + 0.25) * F.lit(clean / toxic)
+    # Rarer terms could not pass, so they are not tried, which keeps the bound low for the others.
+    tried = counts.where(F.col("toxic") + F.col("clean") >= _MIN_TEXTS)
+    able = tried.where(odds >= min_odds).withColumn("odds", odds)
+    k = F.least("toxic", "contexts").cast("double")
+    part = k / (k + F.col("clean"))
+    excess = k * F.log(part / share) + F.when(F.col("clean") > 0, F.col("clean") * F.log((1 - part) / (1 - share))).otherwise(0.0)
+    return (able.join(term_contexts(sample), "term")
+            .where((part > share) & (excess >= math.log(max(1, tried.count()) / chance))).select("term", "toxic", "clean", "odds"))
+
+
+def learn_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = 20_000, min_odds: float = 60.0,
+                   chance: float = 1.0) -> ToxicityModel:
     """Learn terms and weights from at most ``max_labelled`` labelled texts (``labels``: doc_id, toxic 0 or 1).
 
-    A term needs ``min_texts`` different toxic texts, at least
-    ``min_share`` of them all, and smoothed odds of ``min_odds`` for toxic
-    against clean ones; the ``max_terms`` with the most toxic texts stay.  The driver gets terms and one short row a text.
+    A term needs smoothed odds of ``min_odds`` for toxic against clean texts,
+    and more toxic texts than chance would give it (``telling_terms``).  Words of
+    any length count; short ones match only as they are.  The driver gets terms and one short row a text.
     """
-    sample = labelled_sample(docs, labels, "toxic", max_labelled).limit(2 * max_labelled)
+    spark = docs.sparkSession
+    sample = materialize(spark, labelled_sample(docs, labels, "toxic", max_labelled).groupBy("doc_id", "label")
+                         .agg(F.max("text").alias("text")), new_folder(spark, "toxicity-labels"))
     totals = {r["label"]: r["count"] for r in sample.groupBy("label").count().collect()}
     if not totals.get(1) or not totals.get(0):
         return ToxicityModel([], np.zeros(0), frozenset(), np.array([-3.0, 0, 0, 0]))
-    odds = (F.col("toxic") + 0.25) / (F.col("clean") + 0.25) * F.lit(totals[0] / totals[1])
-    counts = term_counts(sample.dropDuplicates(["text", "label"]))
-    strong = (counts.where((F.col("toxic") >= max(min_texts, min_share * totals[1])) & (odds >= min_odds)).withColumn("odds", odds)
-              .orderBy(F.desc("toxic"), F.length("term"), "term").limit(max_terms).collect())
+    different = sample.dropDuplicates(["text", "label"])
+    counts = materialize(spark, term_counts(different), new_folder(spark, "toxicity-terms"))
+    strong = (telling_terms(different, counts, totals[1], totals[0], min_odds, chance)
+              .orderBy(F.desc("toxic"), F.length("term"), "term").collect())
     chosen: dict[str, float] = {}
     # A stem that is already chosen covers its longer stems, a word its own; words stay beside stems for their misspellings.
     for r in strong:

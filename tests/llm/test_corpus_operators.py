@@ -13,6 +13,7 @@ import re
 import zlib
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -131,6 +132,30 @@ def test_mix_takes_its_targets(docs, empty):
     assert mixing.words_taken(*mixing.mix_sources(empty, (1,))).count() == 0
 
 
+def test_targets_are_the_weighted_shares_up_to_the_limit():
+    rng = random.Random(2)
+    for n in range(1, 30):
+        sizes = {f"s{k:02}" if k else None: rng.choice([0, 1, 10, 1000, 10**6]) for k in range(n)}
+        got = mixing.source_targets(sizes, (3, 1, 2), 1.5, 2.0)
+        order = sorted(sizes, key=lambda s: (s is None, s or ""))
+        weight = {s: (3, 1, 2)[k % 3] for k, s in enumerate(order)}
+        low, high = 0.0, 4.0 * sum(sizes.values()) + 1  # words for a weight of 1, found by halving
+        for _ in range(200):
+            middle = (low + high) / 2
+            enough = sum(min(2 * sizes[s], middle * weight[s]) for s in sizes) >= 1.5 * sum(sizes.values())
+            low, high = (low, middle) if enough else (middle, high)
+        assert got == pytest.approx({s: min(2 * sizes[s], high * weight[s]) for s in sizes}, rel=1e-6, abs=1e-6)
+
+
+def test_slots_draw_their_shards_evenly(docs, monkeypatch):
+    monkeypatch.setattr(mixing, "SHARD_SLOTS", 500)
+    slots = mixing.draw_slots(docs, [400 * 512, 1600 * 512], [400 * 512, 1600 * 512], 3).groupBy("number", "shard").count().toPandas()
+    assert slots["shard"].nunique() == 5
+    for number, expected in ((0, 80), (1, 320)):
+        counts = slots[slots["number"] == number]["count"]
+        assert counts.sum() == 5 * expected and ((counts - expected) ** 2 / expected).sum() < 20  # chi-squared, four degrees
+
+
 def test_permutation_is_one_to_one(spark):
     for size in (1, 2, 7, 100):
         image = spark.range(size).select(mixing.permuted(F.col("id"), F.lit(size), F.lit("seed"))).collect()
@@ -148,6 +173,17 @@ def test_shards_are_gapless_and_even(spark, docs, empty):
     assert sharding.shard_documents(empty, 8).count() == 0
 
 
+def test_copies_share_a_shard_however_many_parts_it_has(spark, monkeypatch):
+    monkeypatch.setattr(sharding, "PART_BYTES", 1 << 10)
+    many = spark.range(8000).select(F.col("id").alias("doc_id"), F.concat(F.lit("text "), F.col("id") % 2000).alias("text"))
+    placed = sharding.shard_documents(many, 8).toPandas()
+    assert placed.groupby("text")["shard"].nunique().max() == 1
+    sizes = placed.groupby("shard")["text"].apply(lambda t: t.str.len().sum() + len(t))
+    assert len(sizes) == 8 and sizes.max() < 1.05 * sizes.min()
+    for _, slots in placed.groupby("shard")["slot"]:
+        assert sorted(slots) == list(range(len(slots)))
+
+
 def test_repeated_passage_is_found_whatever_stands_before_it(spark, docs, empty):
     shared = prose(20, 70)
     texts = [prose(21, 50) + " " + shared, "x " + shared + " " + prose(22, 40), prose(23, 200), None, ""]
@@ -255,6 +291,24 @@ def test_disguised_terms_raise_the_score(spark):
     assert min(score[1:4]) > score[0] == score[4]
 
 
+def test_short_and_rare_terms_are_learned_but_not_words_of_near_copies(spark):
+    # Labelled texts and insults made up for this test: "zog" in every toxic text, "vurkle" in few, "harmony" in copies of one.
+    toxic = [f"{prose(k, 30)} zog {prose(k + 500, 5)}" + (f" vurkle {prose(k + 900, 3)}" if k % 10 == 0 else "") for k in range(100)]
+    toxic += [f"{prose(7, 40)} harmony {prose(8, 40)} {k}" for k in range(30)]
+    texts = list(enumerate(toxic + [prose(k + 2000, 40) for k in range(1200)]))
+    labels = spark.createDataFrame([(k, int(k < 130)) for k, _ in texts], "doc_id bigint, toxic int")
+    terms = toxicity.learn_toxicity(spark.createDataFrame(texts, "doc_id bigint, text string"), labels).terms
+    assert {"zog", "vurkle"} <= set(terms) and not any(t.startswith("harmo") for t in terms)
+
+
+def test_slices_do_not_change_scores(monkeypatch):
+    model = toxicity.ToxicityModel(["blorp"], np.array([4.0]), frozenset(), np.array([-3.0, 1, 1, 1]))
+    texts = pd.Series(["you blorp", None, "", "calm", "a bl0rp"] * 3)
+    whole = model.measure(texts)
+    monkeypatch.setattr(toxicity, "_SLICE_TEXTS", 2)
+    assert (model.measure(texts) == whole).all() and len(model.measure(texts[:0])) == 0
+
+
 @pytest.mark.parametrize("job, label, floor", [(jobs.document_quality, "quality", 0.95), (jobs.document_toxicity, "toxic", 0.9)])
 def test_held_out_labels_are_predicted(spark, sf_mid, job, label, floor):
     labels = spark.read.parquet(f"{sf_mid}/labels.parquet")
