@@ -63,7 +63,7 @@ def lay_out(docs: DataFrame, keep: Sequence[str]) -> DataFrame:
     hash, so a source with most of the documents is laid out by many tasks.
     """
     stretches = 1 + docs.count() // STRETCH_DOCUMENTS
-    rows = docs.select(F.struct("doc_id", *[c for c in keep if c != "doc_id"]).alias("row"), F.col("source"), word_count(F.col("text")).alias("size"),
+    rows = docs.select(F.struct(*(keep if "doc_id" in keep else ["doc_id", *keep])).alias("row"), F.col("source"), word_count(F.col("text")).alias("size"),
                        F.xxhash64("doc_id", "text").alias("place"))
     rows = rows.withColumn("stretch", F.pmod("place", F.lit(stretches)))
     firsts = rows.groupBy("source", "stretch").agg(F.sum("size").alias("words")).select(
