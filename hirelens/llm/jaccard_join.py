@@ -41,6 +41,8 @@ BUCKET_SHINGLES = 2 << 20
 # Within its bucket, a shingle is known by so many bytes of its hash.  Buckets stay of one size as a
 # corpus grows, so chance matches stay as rare as two in a million shingles.
 HASH_BYTES = 5
+# Shingles that a task packs at a time, about; some ten arrays of that length are in memory then.
+PACKED_SHINGLES = 3 << 20
 _ASKED, _SHARED, _SIZES = 0, 1, 2
 _PACKED = "bucket int, kind int, entries binary, hashes binary"
 
@@ -61,6 +63,16 @@ def _whole_hashes(packed: pa.Buffer, bucket: int) -> np.ndarray:
     return np.pad(found, ((0, 0), (0, 8 - HASH_BYTES))).view("<i8").ravel() | np.int64(bucket << 8 * HASH_BYTES)
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows in order, with about ``PACKED_SHINGLES`` at a time."""
+    for batch in batches:
+        ends, begin = batch["shingles"].offsets.to_numpy(), 0
+        while begin < len(batch):
+            end = max(begin + 1, int(np.searchsorted(ends, ends[begin] + PACKED_SHINGLES, "right")) - 1)
+            yield batch.slice(begin, end - begin)
+            begin = end
+
+
 def _packed_shingles(bits: int):
     """Packs the shingles of many entries by bucket: the top ``bits`` bits of the shortened hash.
 
@@ -69,7 +81,7 @@ def _packed_shingles(bits: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         turn = 0
-        for batch in batches:
+        for batch in _slices(batches):
             entries = batch["entry"].to_numpy()
             new = [k for k, e in enumerate(entries.tolist()) if e not in seen and not seen.add(e)]
             sets = batch["shingles"].take(pa.array(new, pa.int64()))
@@ -79,6 +91,7 @@ def _packed_shingles(bits: int):
             owner = np.repeat(entries, sizes)
             order = np.argsort(hashes, kind="stable")
             hashes, owner = hashes[order], owner[order]
+            del sets, order
             same = hashes[1:] == hashes[:-1]
             shared = np.concatenate([[False], same]) | np.concatenate([same, [False]]) if len(hashes) else same
             first = shared & ~np.concatenate([[False], same]) if len(hashes) else same

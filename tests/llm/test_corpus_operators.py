@@ -101,6 +101,7 @@ def test_one_row_stays_of_copies_without_ids_and_of_repeated_rows(spark):
 @pytest.mark.parametrize("bucket_shingles", [100, 1 << 21])
 def test_near_copy_family_is_linked_like_brute_force(spark, monkeypatch, bucket_shingles):
     monkeypatch.setattr(jaccard_join, "BUCKET_SHINGLES", bucket_shingles)
+    monkeypatch.setattr(jaccard_join, "PACKED_SHINGLES", bucket_shingles)
     base = prose(8, 150).split()
     rng = random.Random(9)
     texts = []
