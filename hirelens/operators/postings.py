@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelens.functions.experience import max_years, min_years, min_years_text
@@ -50,13 +50,12 @@ def level_by_min_years(clean: DataFrame) -> DataFrame:
 def location_country_counts(clean: DataFrame) -> DataFrame:
     """Postings per (country, location) and the location's share within its country.
 
-    The window runs over the already aggregated pairs, so a country's
-    partition holds one row per location, not one per posting.
+    Countries are counted apart and joined, so that no task holds all locations of one.
     """
     pairs = value_counts(clean, ["country", "location"], "job_count")
-    in_country = Window.partitionBy("country")
-    return pairs.withColumn("share_in_country",
-                            F.col("job_count").cast("double") / F.sum("job_count").over(in_country))
+    totals = value_counts(clean, "country", "in_country")
+    return pairs.join(totals, "country").select(
+        "country", "location", "job_count", (F.col("job_count").cast("double") / F.col("in_country")).alias("share_in_country"))
 
 
 def title_company_pair_counts(clean: DataFrame) -> DataFrame:

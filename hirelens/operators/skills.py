@@ -76,18 +76,15 @@ def skill_case_variants(clean: DataFrame) -> DataFrame:
 def skill_pairs(clean: DataFrame) -> DataFrame:
     """Every unordered pair of distinct non-empty tokens of each posting, once per posting.
 
-    Pairs are generated inside the row from its sorted token array, so no
-    join or shuffle is needed to build them; ``skill_a`` sorts before
-    ``skill_b``.
+    Pairs come from the row's own sorted tokens, first one side and then
+    the other, so no join, shuffle or array of all pairs is needed;
+    ``skill_a`` sorts before ``skill_b``.
     """
     tokens = F.transform(wrapped_pieces("skills"), lambda p: strip_piece(p))
     distinct_sorted = F.array_sort(F.array_distinct(F.filter(tokens, lambda t: t != "")))
     with_tokens = clean.select(distinct_sorted.alias("t")).where(F.size("t") >= 2)
-    pairs = with_tokens.selectExpr(
-        "explode(flatten(transform(sequence(1, size(t) - 1), i -> "
-        "transform(slice(t, i + 1, size(t) - i), "
-        "y -> named_struct('skill_a', element_at(t, i), 'skill_b', y))))) AS p")
-    return pairs.select("p.skill_a", "p.skill_b")
+    firsts = with_tokens.select("t", F.posexplode("t").alias("at", "skill_a"))
+    return firsts.select("skill_a", F.explode(F.slice("t", F.col("at") + 2, F.size("t"))).alias("skill_b"))
 
 
 def skill_pair_cooccurrence(clean: DataFrame, n: int | None = 100) -> DataFrame:

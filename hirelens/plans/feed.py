@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelens.functions.skills import explode_skill_tokens
-from hirelens.operators import feed as ops
+from hirelens.operators import audit, feed as ops
 from hirelens.operators.frequency import top_counts, value_counts
+from hirelens.sources.sinks import materialize, write_table
 from hirelens.sources.tables import JOB_POST_FEED, read_job_post_feed, table_path
 from hirelens.sources.workspace import is_directory, new_folder
 from hirelens.streaming import feed as streams
@@ -108,6 +109,37 @@ FROM days LEFT JOIN p
 GROUP BY day"""
 
 
+def feed_consistency_audit(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """How many postings have snapshots that contradict each other or lack fields.
+
+    Their snapshots go to the table ``quarantine`` below ``output``, all others to ``accepted``.
+    """
+    output = output or new_folder(spark, "feed_audit")
+    feed = read_job_post_feed(spark, tables_dir)
+    failed = materialize(spark, audit.failed_checks(feed), f"{output}/failed_posts")
+    write_table(audit.quarantined_snapshots(feed, failed), f"{output}/quarantine")
+    write_table(audit.accepted_snapshots(feed, failed), f"{output}/accepted")
+    return audit.audit_report(failed)
+
+
+FEED_CONSISTENCY_AUDIT_SQL = """
+WITH f AS (SELECT DISTINCT * FROM job_post_feed),
+r AS (
+  SELECT *, min(scraped_at) FILTER (WHERE status = 'closed') OVER (PARTITION BY post_id) AS closing,
+         count(*) OVER (PARTITION BY post_id, scraped_at) AS at_once FROM f),
+p AS (
+  SELECT post_id, count(DISTINCT posted_at) > 1 AS posted_at_changed, bool_or(scraped_at < posted_at) AS scraped_before_posted,
+         coalesce(bool_or(scraped_at > closing), false) AS seen_after_closing, bool_or(at_once > 1) AS conflicting_snapshots,
+         bool_or(status NOT IN ('open', 'closed')) AS unknown_status,
+         bool_or(Title IS NULL OR Company IS NULL OR Location IS NULL OR Type IS NULL OR Level IS NULL
+                 OR YearsExp IS NULL OR Country IS NULL OR Skills IS NULL) AS missing_field
+  FROM r GROUP BY post_id),
+a AS (SELECT *, posted_at_changed OR scraped_before_posted OR seen_after_closing OR conflicting_snapshots
+             OR unknown_status OR missing_field AS "any" FROM p)
+SELECT "check", CAST(count(*) FILTER (WHERE failed) AS BIGINT) AS posts
+FROM (UNPIVOT a ON COLUMNS(* EXCLUDE post_id) INTO NAME "check" VALUE failed) GROUP BY 1"""
+
+
 # ---- streams ----------------------------------------------------------------
 
 def feed_dedupe_snapshots(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelens.operators import cleaning, postings, profile, sketches, skills
+from hirelens.operators import cleaning, estimates, postings, profile, search, sketches, skills
 from hirelens.functions.skills import wrapped_pieces
 from hirelens.operators.frequency import top_counts, top_n_per_group, value_counts
 from hirelens.sources.sinks import materialize, read_json_lines, write_json_records
@@ -468,3 +468,36 @@ def postings_json_records(spark: SparkSession, tables_dir: str, output: str | No
     canonical = cleaning.canonical_columns(read_job_posts(spark, tables_dir))
     write_json_records(canonical, output)
     return read_json_lines(spark, output)
+
+
+# ---- search and estimates ---------------------------------------------------
+
+def search_postings(spark: SparkSession, tables_dir: str, queries: tuple[str, ...] = ("senior data engineer python", "accountant cairo"),
+                    n: int = 10) -> DataFrame:
+    """The clean postings that match each free-text query best, as a job seeker would search them."""
+    return search.search_postings(clean(spark, tables_dir), list(queries), n, new_folder(spark, "search_hits"))
+
+
+SEARCH_POSTINGS_SQL = CLEAN_CTE + """,
+w AS (SELECT *, regexp_extract_all(lower(concat_ws(' ', title, company, location, type, level, yearsExp, country, skills)),
+                                   '[\\p{L}\\p{M}\\p{N}]+') AS words FROM clean),
+s AS (SELECT count(*) AS n, avg(len(words)) AS mean_length FROM w),
+q AS (SELECT query, unnest(string_split(query, ' ')) AS word FROM (VALUES ('senior data engineer python'), ('accountant cairo')) AS v(query)),
+d AS (SELECT word, count(*) AS d FROM q JOIN w ON list_contains(words, word) GROUP BY word),
+t AS (
+  SELECT query, w.*, ln(1 + (n - d + 0.5) / (d + 0.5)) * 2.2 * f / (f + 0.3 + 0.9 * len(words) / mean_length) AS part
+  FROM (SELECT q.query, q.word, w.*, len(list_filter(words, lambda x: x = q.word)) AS f FROM q JOIN w ON list_contains(words, q.word)) w
+  JOIN d USING (word) CROSS JOIN s),
+r AS (SELECT query, floor(sum(part) * 1e6 + 0.5) / 1e6 AS score, title, company, location, type, level, yearsExp, country, skills
+      FROM t GROUP BY ALL)
+SELECT query, CAST(row_number() OVER (PARTITION BY query ORDER BY score DESC, title, company, location, type, level, yearsExp, country, skills) AS INTEGER) AS rank,
+       * EXCLUDE (query) FROM r QUALIFY rank <= 10"""
+
+
+def experience_estimates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The years of experience that each posting is likely to ask for, judged by others like it.
+
+    Postings with unknown experience are kept, as they need the estimate most.
+    """
+    complete = cleaning.drop_null_rows(cleaning.canonical_columns(read_job_posts(spark, tables_dir)))
+    return estimates.experience_estimates(materialize(spark, cleaning.distinct_rows(complete), new_folder(spark, "complete_postings")))
