@@ -6,13 +6,14 @@ smallest shingle hashes, and items are partitioned by size so that each
 partition's sketch length guarantees a hit.  With at most ``(1 - t) * n`` of
 an item's ``n`` shingles missing from a document, one more than that many
 sketch hashes cannot all be missing: no item that is contained to the share
-``t`` escapes.  Every document shingle is looked up in the sketches; the few
-documents with a hit are verified by exact containment in the same pass, so
-documents are read once and never shuffled.
+``t`` escapes.  Every document shingle is looked up in the sketches.  The few
+documents with a hit are written with their shingles, paired with the items
+they may hold, and verified by exact containment.
 
 Shingles are runs of five words; words are lower-cased runs of letters and
-digits.  Defined results: null or short texts hold no item; items with fewer
-than five words are not searched for; repeated rows give one pair.
+digits.  An item of fewer words is one shingle, searched for as a whole; leave
+such items out if they are too common to tell anything.  Defined results: null
+texts and texts without words hold no item and are no item; repeated rows give one pair.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirelens.llm.text import let, window_hashes
+from hirelens.sources.sinks import materialize
+from hirelens.sources.workspace import new_folder
 
 SHINGLE_WORDS = 5
 MIN_CONTAINMENT = 0.8
@@ -28,23 +31,28 @@ MIN_CONTAINMENT = 0.8
 BLOCK_HASHES = 50_000
 
 
-def plain_shingles(text: Column) -> Column:
-    """Hashes of all five-word runs of the letters and digits of a text, repeats included."""
-    tokens = F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+")
-    return window_hashes(F.array_remove(tokens, ""), SHINGLE_WORDS)
+def plain_words(text: Column) -> Column:
+    """The lower-cased runs of letters and digits of a text."""
+    return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), "")
+
+
+def item_shingles(items: DataFrame) -> DataFrame:
+    """(item_id, width, item, item_key): the shingles of every item with words, and how many words each has."""
+    width = F.least(F.size("words"), F.lit(SHINGLE_WORDS))
+    by_width = F.coalesce(*[F.when(width == k, F.array_distinct(window_hashes(F.col("words"), k))) for k in range(1, SHINGLE_WORDS + 1)])
+    return (items.select("item_id", plain_words(F.col("text")).alias("words")).where(F.size("words") > 0)
+            .select("item_id", width.alias("width"), by_width.alias("item")).withColumn("item_key", F.xxhash64("item")))
 
 
 def item_sketches(items: DataFrame, min_containment: float) -> DataFrame:
-    """(item_id, item, hash): every item with one row for each hash of its sketch.
+    """(item_key, hash): the hashes of every item's sketch.
 
     The size partition of ``n`` shingles ends at the next power of two,
     which sets the sketch length of all its items.
     """
     size_class = F.pow(F.lit(2.0), F.ceil(F.log2(F.size("item"))))
     length = F.least(F.size("item"), F.floor(size_class * (1 - min_containment) + 1e-9).cast("int") + 1)
-    return (items.select("item_id", F.array_distinct(plain_shingles(F.col("text"))).alias("item"))
-            .where(F.size("item") > 0)
-            .select("item_id", "item", F.explode(F.slice(F.array_sort("item"), F.lit(1), length)).alias("hash")))
+    return items.select("item_key", F.explode(F.slice(F.array_sort("item"), F.lit(1), length)).alias("hash")).distinct()
 
 
 def contained_items(docs: DataFrame, items: DataFrame, min_containment: float = MIN_CONTAINMENT) -> DataFrame:
@@ -54,21 +62,26 @@ def contained_items(docs: DataFrame, items: DataFrame, min_containment: float =
     ``text_hash`` is the xxhash64 of the text, to tell documents apart
     where ids repeat or are null.
     """
-    sketches = item_sketches(items, min_containment)
+    spark = docs.sparkSession
+    items = materialize(spark, item_shingles(items), new_folder(spark, "item-shingles"))
+    sketches = materialize(spark, item_sketches(items, min_containment), new_folder(spark, "item-sketches"))
+    widths = sorted({SHINGLE_WORDS} | {r[0] for r in items.select("width").distinct().collect()})
     blocks = 1 + sketches.count() // BLOCK_HASHES
-    rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), plain_shingles(F.col("text")).alias("shingles"))
+    shingles = let(plain_words(F.col("text")), lambda w: F.concat(*[window_hashes(w, k) for k in widths]))
+    rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), shingles.alias("shingles"))
     found = None
     for k in range(blocks):
-        block = sketches.where(F.pmod(F.xxhash64("item"), F.lit(blocks)) == k)
+        block = sketches.where(F.pmod("hash", F.lit(blocks)) == k)
         hashes = [r[0] for r in block.select("hash").distinct().collect()]
-        # Only hits are exploded: a long document's shingles never multiply.
-        probes = (rows.withColumn("hits", F.filter("shingles", lambda h: h.isin(hashes))).where(F.size("hits") > 0)
-                  .select("doc_id", "text_hash", "shingles", F.explode_outer(F.array_distinct("hits")).alias("hash")))
+        hits = F.array_distinct(F.filter("shingles", lambda h: h.isin(hashes)))
+        probes = materialize(spark, rows.withColumn("hits", hits).where(F.size("hits") > 0), new_folder(spark, "item-probes"))
+        # Pairs are found without the shingles, which a document with many hits would repeat.
+        pairs = probes.select("text_hash", F.explode("hits").alias("hash")).join(block, "hash").select("text_hash", "item_key").distinct()
         share = let(F.size(F.array_intersect("item", "shingles")), lambda n: n / F.size("item"))
-        hits = (probes.join(F.broadcast(block), "hash")
-                .select("doc_id", "text_hash", "item_id", share.alias("containment"))
-                .where(F.col("containment") >= min_containment))
-        found = hits if found is None else found.union(hits)
+        verified = (probes.join(pairs, "text_hash").join(items, "item_key")
+                    .select("doc_id", "text_hash", "item_id", share.alias("containment"))
+                    .where(F.col("containment") >= min_containment))
+        found = verified if found is None else found.union(verified)
     return found.groupBy("doc_id", "text_hash", "item_id").agg(F.max("containment").alias("containment"))
 
 

@@ -269,6 +269,32 @@ def test_benchmark_item_inside_a_long_document(spark, docs, empty):
     assert decontamination.contained_items(docs, items).count() == decontamination.contained_items(empty, items).count() == 0
 
 
+def test_very_long_and_very_short_items_are_found(spark, monkeypatch):
+    rng = random.Random(3)
+    long_item = " ".join(f"w{rng.randrange(10 ** 6)}" for _ in range(50_000))
+    items = spark.createDataFrame([(1, long_item), (2, "Three small words"), (3, "ja!"), (4, "..."), (5, None)], "item_id int, text string")
+    texts = ["before " + long_item + " after", "with three small, WORDS in it", "three small other words", "ja", "jar", None, ""]
+    sample = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    for block in (decontamination.BLOCK_HASHES, 5000):
+        monkeypatch.setattr(decontamination, "BLOCK_HASHES", block)
+        assert {(r.doc_id, r.item_id) for r in decontamination.contained_items(sample, items).collect()} == {(0, 1), (1, 2), (3, 3)}
+
+
+def test_items_match_a_search_through_all_pairs(spark, sf_small):
+    def grams(text):
+        tokens = re.findall(r"[^\W_]+", (text or "").lower())
+        width = min(5, len(tokens))
+        return width, {tuple(tokens[k:k + width]) for k in range(len(tokens) - width + 1)} if tokens else set()
+
+    documents, benchmark = (spark.read.parquet(f"{sf_small}/{t}.parquet") for t in ("documents", "benchmark"))
+    wanted = [(r.item_id, *grams(r.text)) for r in benchmark.collect()]
+    assert all(width == 5 for _, width, _ in wanted)
+    pairs = {(d.doc_id, i) for d in documents.collect() for held in [grams(d.text)[1]]
+             for i, _, item in wanted if len(item & held) >= 0.8 * len(item)}
+    found = decontamination.contained_items(documents, benchmark)
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == pairs != set()
+
+
 def test_term_automaton_matches_edit_distance():
     found = toxicity.TermAutomaton(["grumble", "snark", "bah", "pester*"]).match(
         ["grumble", "grumbel", "grmble", "grumblee", "snurk", "snxxk", "bah", "bak", "pestering", "pest", ""])
