@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hirelens.operators import relations
+from hirelens.operators import relations, skill_clusters
 from hirelens.plans.postings import TOKENS_CTE, clean
 
 
@@ -34,3 +34,8 @@ QUALIFY row_number() OVER (PARTITION BY dot.title ORDER BY similarity DESC, rela
 def employer_name_matches(spark: SparkSession, tables_dir: str, max_edits: int = 2) -> DataFrame:
     """Pairs of employer names that differ by few characters: likely misspellings of one employer."""
     return relations.similar_names(clean(spark, tables_dir), max_edits)
+
+
+def skill_profile_clusters(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """Clean postings in ``k`` groups that ask for similar skills, with how well each posting fits its group."""
+    return skill_clusters.skill_profile_clusters(clean(spark, tables_dir), k)
