@@ -46,23 +46,29 @@ class KeyedTable:
         self.compact_every = compact_every
 
     def _names(self, kind: str) -> dict[int, str]:
-        """Folder names by version number, whether committed or not; a retry's folder replaces none."""
+        """Folder names by version number, oldest first, whether committed or not."""
         return {int(n[len(_PREFIX):].split("-")[0]): n
-                for n in list_children(self.spark, f"{self.root}/{kind}")
-                if n.startswith(_PREFIX) and path_exists(self.spark, f"{self.root}/{kind}/{n}/_SUCCESS")}
+                for n in sorted(list_children(self.spark, f"{self.root}/{kind}")) if n.startswith(_PREFIX)}
+
+    def _committed(self, kind: str, name: str) -> bool:
+        return path_exists(self.spark, f"{self.root}/{kind}/{name}/_SUCCESS")
+
+    def _newest_base(self, upto: int | None = None) -> int | None:
+        """Version of the newest committed snapshot; older folders are not looked into."""
+        return next((v for v, n in reversed(self._names(_BASE).items())
+                     if (upto is None or v <= upto) and self._committed(_BASE, n)), None)
 
     def _stored_schema(self) -> T.StructType:
         return T.StructType(list(self.schema.fields) + [T.StructField("_deleted", T.BooleanType(), False)])
 
     def _current(self, upto: int | None = None) -> DataFrame:
         """Newest row per key as of ``upto`` (default: everything committed), deleted rows dropped."""
-        bases = {v: n for v, n in self._names(_BASE).items() if upto is None or v <= upto}
-        base = max(bases, default=None)
+        base = self._newest_base(upto)
         deltas = {v: n for v, n in self._names(_DELTA).items()
-                  if (base is None or v > base) and (upto is None or v <= upto)}
+                  if (base is None or v > base) and (upto is None or v <= upto) and self._committed(_DELTA, n)}
         stored = self._stored_schema()
         parts = []
-        for kind, versions in ((_BASE, {base: bases[base]} if bases else {}), (_DELTA, deltas)):
+        for kind, versions in ((_BASE, {} if base is None else {base: self._names(_BASE)[base]}), (_DELTA, deltas)):
             parts += [self.spark.read.schema(stored).parquet(f"{self.root}/{kind}/{name}").withColumn("_version", F.lit(v))
                       for v, name in sorted(versions.items())]
         if not parts:
@@ -91,13 +97,14 @@ class KeyedTable:
         """
         mark = f"-{hashlib.md5(stream.encode()).hexdigest()[:12]}-{batch}"
         known = self._names(_DELTA)
-        if any(name.endswith(mark) for name in known.values()):
+        if any(name.endswith(mark) and self._committed(_DELTA, name) for name in known.values()):
             return
         version = max(known, default=-1) + 1
         flag = F.lit(False) if delete_when is None else F.coalesce(delete_when, F.lit(False))
         (updates.select(*self.schema.fieldNames(), flag.alias("_deleted"))
          .write.mode("overwrite").parquet(f"{self.root}/{_DELTA}/{_PREFIX}{version:012d}{mark}"))
-        if version - max(self._names(_BASE), default=-1) >= self.compact_every:
+        base = self._newest_base()
+        if version - (-1 if base is None else base) >= self.compact_every:
             self.compact(version)
 
     def compact(self, version: int) -> None:
