@@ -21,9 +21,6 @@ it processes everything present and stops, which is how a scheduled job
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,6 +29,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from hirelens.functions.utc import date_start, utc_date
 from hirelens.operators.feed import hours_between, is_closed, latest_order_key
 from hirelens.schema import FEED_COLUMNS, FEED_SCHEMA
+from hirelens.sources.workspace import list_children
 from hirelens.streaming.keyed_table import KeyedTable
 
 
@@ -264,34 +262,36 @@ MONTHLY_SCHEMA = T.StructType([
 ])
 
 
-def _company_changes(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """How a post's new rows change its month's counts; the state is the post's employer and when it was seen under it."""
-    if state.hasTimedOut:
-        state.remove()
-        return
-    month_end = int(key[0])
-    before = state.getOption
-    best = before
-    for rows in batches:
-        for seen, company in zip(rows["seen"].tolist(), rows["Company"].tolist()):
-            # A missing employer comes after all names.
-            if best is None or (seen, company is None, company or "") < (best[0], best[1] is None, best[1] or ""):
-                best = seen, company
-    if best != before:
-        state.update(best)
-        state.setTimeoutTimestamp(month_end)
-        old = before[1] if before else None
-        changes = [(c, n) for c, n in ((old, -1), (best[1], 1)) if c is not None and old != best[1]]
-        yield pd.DataFrame({"Company": [c for c, _ in changes], "month_end": month_end, "change": [n for _, n in changes]})
-
-
-def track_company_months(feed: DataFrame, table_root: str, checkpoint: str, delay: str = "72 hours") -> KeyedTable:
+class CompanyMonths:
+    """Postings per employer and month: the written counts of closed months, and those of open months from the stream's state."""
+
+    def __init__(self, closed: KeyedTable, checkpoint: str):
+        self.closed = closed
+        self.checkpoint = checkpoint
+
+    @staticmethod
+    def counts(posts: DataFrame) -> DataFrame:
+        """Posts (closes, first) counted per employer and month; posts without an employer are left out."""
+        month = date_start(F.add_months(utc_date("closes"), -1))
+        return (posts.where("first.Company is not null").groupBy(F.col("first.Company").alias("Company"), month.alias("month"))
+                .agg(F.count(F.lit(1)).alias("postings")))
+
+    def read(self) -> DataFrame:
+        """The counts as of the last batch."""
+        spark = self.closed.spark
+        if not list_children(spark, f"{self.checkpoint}/commits"):
+            return self.closed.read()
+        state = spark.read.format("statestore").load(self.checkpoint)
+        return self.closed.read().unionByName(self.counts(state.select("key.closes", F.col("value.min").alias("first"))))
+
+
+def track_company_months(feed: DataFrame, table_root: str, checkpoint: str, delay: str = "72 hours") -> CompanyMonths:
     """Posts per employer and UTC month of publication, from a stream whose months close.
 
     A month is closed once the greatest ``posted_at`` of earlier batches is
-    ``delay`` past its end; later rows for it are dropped.  Each post of an open
-    month has a state, with the employer of its earliest snapshot.  The state
-    goes when the month closes, and only the counts stay.
+    ``delay`` past its end; later rows for it are dropped.  The state holds the
+    earliest snapshot's employer for each post of an open month.  When a month
+    closes, its posts are counted once and leave the state, and only the counts stay.
     """
     spark = feed.sparkSession
     table = KeyedTable(spark, table_root, ["Company", "month"], MONTHLY_SCHEMA)
@@ -299,18 +299,12 @@ def track_company_months(feed: DataFrame, table_root: str, checkpoint: str, dela
     # The second watermark makes months, not single rows, late.  No month ends before a row in it, so the first one leads.
     months = (feed.withWatermark("posted_at", delay).select(month_end.alias("closes"), "post_id", "scraped_at", "Company")
               .withWatermark("closes", "0 seconds"))
-    changes = (months.select("closes", F.unix_millis("closes").alias("month_end"), "post_id", F.unix_micros("scraped_at").alias("seen"), "Company")
-               .groupBy("month_end", "post_id")
-               .applyInPandasWithState(_company_changes, "Company string, month_end bigint, change bigint",
-                                       "seen bigint, company string", "update", "EventTimeTimeout"))
+    # A missing employer comes after all names.
+    first = F.min(F.struct("scraped_at", F.col("Company").isNull().alias("unnamed"), "Company"))
+    posts = months.groupBy("closes", "post_id").agg(first.alias("first"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        month = date_start(F.add_months(utc_date(F.timestamp_millis("month_end")), -1))
-        moved = batch.groupBy("Company", month.alias("month")).agg(F.sum("change").alias("change"))
-        counts = table.read().withColumnRenamed("postings", "before")
-        new = moved.join(counts, ["Company", "month"], "left").select(
-            "Company", "month", (F.coalesce("before", F.lit(0)) + F.col("change")).alias("postings"))
-        table.merge(new, batch_id, delete_when=F.col("postings") == 0, stream=checkpoint)
+        table.merge(CompanyMonths.counts(batch), batch_id, stream=checkpoint)
 
     # Two watermarks need a query that is limited to one stateful operator, as this one is.  Closed months
     # wait for the next data instead of a batch of their own.
@@ -320,8 +314,8 @@ def track_company_months(feed: DataFrame, table_root: str, checkpoint: str, dela
     try:
         for name, value in settings.items():
             spark.conf.set(name, value)
-        run_until_caught_up(changes.writeStream.outputMode("update").foreachBatch(merge), checkpoint)
+        run_until_caught_up(posts.writeStream.outputMode("append").foreachBatch(merge), checkpoint)
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
-    return table
+    return CompanyMonths(table, checkpoint)

@@ -28,3 +28,7 @@ def test_months_close_and_restarts_change_nothing(spark, scratch):
         table = streams.track_company_months(stream, f"{scratch}/table", f"{scratch}/checkpoint")
     got = {(r.Company, r.month.month): r.postings for r in table.read().collect()}
     assert got == {("A", 1): 1, ("B", 1): 1, ("A", 2): 3, ("B", 2): 1}
+    # January has closed: its counts are written, and the posts in the state are all of February.
+    assert {(r.Company, r.month.month): r.postings for r in table.closed.read().collect()} == {("A", 1): 1, ("B", 1): 1}
+    state = spark.read.format("statestore").load(f"{scratch}/checkpoint")
+    assert {r[0] for r in state.select("key.post_id").collect()} == {3, 5, 7, 8}
