@@ -20,6 +20,8 @@ from hirelens.sources.workspace import new_folder
 # Profile entries that one block of titles holds, about; two blocks meet in a task.
 BLOCK_ENTRIES = 1 << 17
 _TILE_SKILLS = 2048
+# Sets of skills that one task of a model holds in memory, at most.
+SETS_PER_TASK = 200_000
 
 
 def skill_set(skills: str | Column) -> Column:
@@ -27,6 +29,13 @@ def skill_set(skills: str | Column) -> Column:
     return F.array_sort(F.array_distinct(F.filter(F.transform(wrapped_pieces(skills), strip_piece), lambda t: t != "")))
 
 
+def in_parts(sets: DataFrame, total: int, most: int = SETS_PER_TASK) -> DataFrame:
+    """``sets`` (``total`` rows) in partitions of about ``most`` rows at most, however well its files compress."""
+    if total <= most:
+        return sets
+    return sets.repartition(max(sets.sparkSession.sparkContext.defaultParallelism, math.ceil(total / most)))
+
+
 def association_rules(clean: DataFrame, support: float = 0.01, confidence: float = 0.3) -> DataFrame:
     """Rules from a set of skills to one more, found by FP-growth over all clean postings.
 
@@ -41,7 +50,7 @@ def association_rules(clean: DataFrame, support: float = 0.01, confidence: float
         return spark.createDataFrame([], "antecedent array<string>, consequent string, postings bigint, confidence double, lift double")
     # The least count is exact; half a posting less keeps rounding from raising it.
     least = max(1, math.ceil(Fraction(str(support)) * total))
-    model = FPGrowth(minSupport=(least - 0.5) / total, minConfidence=confidence).fit(baskets)
+    model = FPGrowth(minSupport=(least - 0.5) / total, minConfidence=confidence).fit(in_parts(baskets, total))
     return model.associationRules.select(
         F.array_sort("antecedent").alias("antecedent"), F.col("consequent")[0].alias("consequent"),
         F.round(F.col("support") * total).cast("bigint").alias("postings"), "confidence", "lift")

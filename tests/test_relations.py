@@ -6,6 +6,7 @@ import random
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from hirelens.operators import relations
 from hirelens.plans import relations as jobs
@@ -104,3 +105,10 @@ def test_names_of_the_table(spark, sf_small):
     names = {r[0] for r in clean(spark, sf_small).select(relations.folded_name("company")).distinct().collect()} - {""}
     assert [r[:3] for r in got] == sorted(((a, b, d) for a, b in combinations(sorted(names), 2)
                                            if abs(len(a) - len(b)) < 3 and (d := distance(a, b)) <= 2), key=repr)
+
+
+def test_models_hold_few_sets_in_a_task(spark):
+    sets = spark.range(1000).coalesce(1)
+    sizes = [r[0] for r in relations.in_parts(sets, 1000, 50).groupBy(F.spark_partition_id()).count().select("count").collect()]
+    assert sum(sizes) == 1000 and max(sizes) <= 60
+    assert relations.in_parts(sets, 1000, 1000) is sets
