@@ -8,11 +8,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirelens.functions.skills import strip_piece, wrapped_pieces
+from hirelens.operators.relations import in_parts
 from hirelens.sources.sinks import materialize
 from hirelens.sources.workspace import new_folder
 
 # Places of the vectors that clusters are fitted on; a centre holds one number for each.
 FEATURES = 1 << 16
+# Sets of one cluster that make a skill common in it.
+COMMON_SETS = 10_000
 
 
 def skill_sets(postings: DataFrame) -> DataFrame:
@@ -22,21 +25,35 @@ def skill_sets(postings: DataFrame) -> DataFrame:
     return postings.withColumn("skill_set", found).where(F.size("skill_set") > 0)
 
 
-def with_similarity(placed: DataFrame) -> DataFrame:
-    """``placed`` (skill_set, n, label) with the cosine of each set and the mean vector of its label's postings."""
-    terms = placed.select("skill_set", "label", "n", (1 / F.sqrt(F.size("skill_set"))).alias("part"), F.explode("skill_set").alias("skill"))
-    sums = terms.groupBy("label", "skill").agg(F.sum(F.col("part") * F.col("n")).alias("weight"))
+def with_similarity(placed: DataFrame, common: int = COMMON_SETS) -> DataFrame:
+    """``placed`` (skill_set, n, label) with the cosine of each set and the mean vector of its label's postings.
+
+    A skill that ``common`` sets of a label have would bring them all to one task.
+    There are few such skills, so their weights go to the sets instead.
+    """
+    spark = placed.sparkSession
+    # The written numbers stand for the sets, which would otherwise be repeated for each of their skills.
+    placed = materialize(spark, placed.withColumn("number", F.monotonically_increasing_id()), new_folder(spark, "numbered-sets"))
+    terms = placed.select("number", "label", "n", (1 / F.sqrt(F.size("skill_set"))).alias("part"), F.explode("skill_set").alias("skill"))
+    sums = materialize(spark, terms.groupBy("label", "skill").agg(F.sum(F.col("part") * F.col("n")).alias("weight"), F.count("*").alias("sets")),
+                       new_folder(spark, "skill-weights"))
     lengths = sums.groupBy("label").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"))
-    return (terms.join(sums, ["label", "skill"]).groupBy("skill_set", "n", "label").agg(F.sum(F.col("part") * F.col("weight")).alias("dot"))
-            .join(lengths, "label").select("skill_set", "n", "label", F.least(F.lit(1.0), F.col("dot") / F.col("norm")).alias("similarity")))
+    is_common = F.col("sets") >= common
+    key, terms = ["label", "skill"], terms.drop("n")
+    often = F.broadcast(sums.where(is_common).drop("sets"))
+    weighted = terms.join(often, key).unionByName(terms.join(often, key, "left_anti").join(sums.where(~is_common).drop("sets"), key))
+    dots = weighted.groupBy("number").agg(F.sum(F.col("part") * F.col("weight")).alias("dot"))
+    return (placed.join(dots, "number").join(lengths, "label")
+            .select("skill_set", "n", "label", F.least(F.lit(1.0), F.col("dot") / F.col("norm")).alias("similarity")))
 
 
 def clustered_sets(sets: DataFrame, k: int, seed: int) -> DataFrame:
     """(skill_set, n, label): ``k`` labels for different sets of skills (skill_set, n), or one for each of fewer sets."""
     spark = sets.sparkSession
-    if sets.count() <= k:
+    total = sets.count()
+    if total <= k:
         return sets.withColumn("label", F.xxhash64("skill_set"))
-    vectors = HashingTF(inputCol="skill_set", outputCol="features", numFeatures=FEATURES, binary=True).transform(sets)
+    vectors = HashingTF(inputCol="skill_set", outputCol="features", numFeatures=FEATURES, binary=True).transform(in_parts(sets, total))
     model = KMeans(k=k, seed=seed, maxIter=40, distanceMeasure="cosine", weightCol="n").fit(vectors)
     placed = materialize(spark, model.transform(vectors).select("skill_set", "n", F.col("prediction").cast("long").alias("label")),
                          new_folder(spark, "skill-set-labels"))

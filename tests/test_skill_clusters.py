@@ -8,7 +8,7 @@ import re
 import numpy as np
 import pytest
 
-from hirelens.operators.skill_clusters import skill_profile_clusters
+from hirelens.operators.skill_clusters import skill_profile_clusters, with_similarity
 from hirelens.plans import postings, relations
 from hirelens.schema import CANONICAL_SCHEMA
 
@@ -52,3 +52,13 @@ def test_as_many_clusters_as_asked_for(spark, kinds):
     assert len(found) == (90 if kinds else 0)
     if found:
         check_laws(found, 4)
+
+
+def test_common_skills_do_not_gather_their_sets(spark):
+    # Made-up sets that all hold one skill, in one cluster.
+    placed = spark.range(400).selectExpr("array('a', concat('b', id % 40), concat('c', id)) as skill_set", "id % 3 + 1 as n", "7L as label")
+    wanted = {tuple(r.skill_set): r.similarity for r in with_similarity(placed).collect()}
+    assert {tuple(r.skill_set): r.similarity for r in with_similarity(placed, common=100).collect()} == pytest.approx(wanted)
+    x = np.array([[1.0] + [k % 40 == b for b in range(40)] + [k == c for c in range(400)] for k in range(400)]) / 3 ** 0.5
+    mean = (np.arange(400) % 3 + 1) @ x
+    assert [wanted["a", f"b{k % 40}", f"c{k}"] for k in range(400)] == pytest.approx((x @ mean / np.linalg.norm(mean)).tolist())
