@@ -181,14 +181,34 @@ def grouped_entries(able: DataFrame, percent: int) -> DataFrame:
 
 
 def verified_links(pairs: DataFrame, entries: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) of entries whose sets overlap by the percentage."""
+    """The pairs (a, b) of entries whose sets overlap by the percentage.
+
+    Sets that repeat in many pairs look small when compressed, so the hints keep them from being broadcast.
+    """
     left = entries.select(F.col("entry").alias("a"), F.col("size").alias("n"), F.col("shared").alias("x"))
     right = entries.select(F.col("entry").alias("b"), F.col("size").alias("m"), F.col("shared").alias("y"))
     both = pairs.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    return (both.join(left, "a").join(right, "b")
+    return (both.join(left.hint("merge"), "a").join(right.hint("merge"), "b")
             .where(F.size(F.array_intersect("x", "y")) >= _least_overlap(F.col("n"), F.col("m"), percent)).select("a", "b"))
 
 
+def unconnected_groups(placed: DataFrame, percent: int) -> DataFrame:
+    """Pairs of groups in different components whose members may link (group1, component1, group2, component2).
+
+    ``placed`` has (group, component, size, usable, prefix) of every entry.  A prefix is spread over as many rows
+    as it has shingles, so these rows are far larger than the table they come from: they hold no arrays, and the
+    hint keeps Spark from sending them whole to every executor.
+    """
+    parts = placed.groupBy("group", "component").agg(*[F.first(c).alias(c) for c in ("size", "usable", "prefix")])
+    keys = parts.select("group", "component", "size", "usable", F.posexplode_outer("prefix").alias("at", "hash"))
+    one, two = (keys.select("hash", *[F.col(c).alias(f"{c}{k}") for c in keys.columns if c != "hash"]) for k in "12")
+    # What follows a common shingle bounds the overlap if it is the first one; at later ones the bound is lower still.
+    can_link = (F.least(F.col("usable1") - F.col("at1"), F.col("usable2") - F.col("at2"))
+                >= _least_overlap(F.col("size1"), F.col("size2"), percent))
+    return (one.join(two.hint("merge"), "hash").where(F.col("component1") < F.col("component2")).where(can_link)
+            .select("group1", "component1", "group2", "component2").distinct())
+
+
 def linked_entries(able: DataFrame, percent: int) -> DataFrame:
     """(node, component) of all entries that link with another."""
     spark = able.sparkSession
@@ -207,15 +227,7 @@ def linked_entries(able: DataFrame, percent: int) -> DataFrame:
         "group", "entry", "size", "usable", "prefix", F.coalesce("component", "entry").alias("component")),
         new_folder(spark, "group-members"))
 
-    parts = placed.groupBy("group", "component").agg(*[F.first(c).alias(c) for c in ("size", "usable", "prefix")])
-    keys = parts.select("group", "component", "size", "usable", "prefix", F.posexplode_outer("prefix").alias("at", "hash"))
-    one, two = (keys.select("hash", *[F.col(c).alias(f"{c}{k}") for c in keys.columns if c != "hash"]) for k in "12")
-    # A pair meets at its first common shingle only; what comes before it in either prefix cannot match.
-    first = F.get(F.array_intersect("prefix1", "prefix2"), F.lit(0)) == F.col("hash")
-    can_link = first & (F.least(F.col("usable1") - F.col("at1"), F.col("usable2") - F.col("at2"))
-                        >= _least_overlap(F.col("size1"), F.col("size2"), percent))
-    apart = (one.join(two, "hash").where(F.col("component1") < F.col("component2")).where(can_link)
-             .select("group1", "component1", "group2", "component2").distinct())
+    apart = unconnected_groups(placed, percent)
     one, two = (placed.select(F.col("group").alias(f"group{k}"), F.col("component").alias(f"component{k}"),
                               F.col("entry").alias(e)) for k, e in ("1a", "2b"))
     rest = apart.join(one, ["group1", "component1"]).join(two, ["group2", "component2"]).select("a", "b")

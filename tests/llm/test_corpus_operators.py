@@ -362,6 +362,21 @@ def test_language_model_prefers_seen_order(spark, docs, empty):
     assert masked_lm.frequent_words(empty) == [] and masked_lm.train(empty, []).weights
 
 
+def test_groups_that_may_link_meet_without_a_broadcast(spark, capsys):
+    rng = random.Random(8)
+    rows = [(g, g % 7, n := rng.randrange(8, 14), n, sorted(rng.sample(range(30), n // 5 + 1))) for g in range(60)]
+    placed = spark.createDataFrame(rows, "group bigint, component bigint, size int, usable int, prefix array<bigint>")
+    found = jaccard_join.unconnected_groups(placed, 80)
+    found.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+    def can_link(a, b):
+        first = min(set(a[4]) & set(b[4]), default=None)
+        return first is not None and 180 * min(a[3] - a[4].index(first), b[3] - b[4].index(first)) >= 80 * (a[2] + b[2])
+    expected = {(a[0], a[1], b[0], b[1]) for a in rows for b in rows if a[1] < b[1] and can_link(a, b)}
+    assert expected and sorted(map(tuple, found.collect())) == sorted(expected)
+
+
 def test_language_model_tokens_spell_every_word(spark):
     texts = [" ".join(f"w{k * n}ing" for k in range(1, 41)) for n in range(1, 101)] + ["naïve 東京 x", "sing"]
     corpus = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
