@@ -78,37 +78,41 @@ def _packed_shingles(bits: int):
 
     Rows are in order of their entries, whose repeats then compress well.
     """
+    def packed(entries: np.ndarray, sets: pa.ListArray, turn: int) -> pa.RecordBatch:
+        sizes = np.diff(sets.offsets.to_numpy())
+        hashes = sets.flatten().to_numpy().view(np.uint64) >> np.uint64(64 - 8 * HASH_BYTES - bits)
+        owner = np.repeat(entries, sizes)
+        order = np.argsort(hashes, kind="stable")
+        hashes = hashes[order]
+        owner = owner[order]
+        del sets, order
+        same = hashes[1:] == hashes[:-1]
+        shared = np.concatenate([[False], same]) | np.concatenate([same, [False]]) if len(hashes) else same
+        first = shared & ~np.concatenate([[False], same]) if len(hashes) else same
+        by_owner = np.flatnonzero(shared)[np.argsort(owner[shared], kind="stable")]
+        here = hash((turn, int(entries[0]) if len(entries) else 0)) % (1 << bits)
+        rows = [(here, _SHARED, owner[by_owner].tobytes(), hashes[by_owner].tobytes()),
+                (here, _SIZES, entries.tobytes(), sizes.astype(np.int64).tobytes())]
+        # One trace of a shingle shared here tells the bucket that others share it too.
+        owner[first] = -1
+        asked = ~shared | first
+        hashes, owner = hashes[asked], owner[asked]
+        edges = np.searchsorted(hashes, np.arange(1, 1 << bits, dtype=np.uint64) << np.uint64(8 * HASH_BYTES)) if bits else []
+        for k, (v, o) in enumerate(zip(np.split(hashes, edges), np.split(owner, edges))):
+            if len(v):
+                order = np.argsort(o, kind="stable")
+                rows.append((k, _ASKED, o[order].tobytes(), _low_bytes(v[order]).tobytes()))
+        return pa.record_batch([pa.array([r[0] for r in rows], pa.int32()), pa.array([r[1] for r in rows], pa.int32()),
+                                pa.array([r[2] for r in rows], pa.binary()), pa.array([r[3] for r in rows], pa.binary())],
+                               ["bucket", "kind", "entries", "hashes"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
-        turn = 0
-        for batch in _slices(batches):
+        for turn, batch in enumerate(_slices(batches), 1):
             entries = batch["entry"].to_numpy()
             new = [k for k, e in enumerate(entries.tolist()) if e not in seen and not seen.add(e)]
-            sets = batch["shingles"].take(pa.array(new, pa.int64()))
-            sizes = np.diff(sets.offsets.to_numpy())
-            hashes = sets.flatten().to_numpy().view(np.uint64) >> np.uint64(64 - 8 * HASH_BYTES - bits)
-            entries = entries[new]
-            owner = np.repeat(entries, sizes)
-            order = np.argsort(hashes, kind="stable")
-            hashes, owner = hashes[order], owner[order]
-            del sets, order
-            same = hashes[1:] == hashes[:-1]
-            shared = np.concatenate([[False], same]) | np.concatenate([same, [False]]) if len(hashes) else same
-            first = shared & ~np.concatenate([[False], same]) if len(hashes) else same
-            # One trace of a shingle shared here tells the bucket that others share it too.
-            asked = ~shared | first
-            values, owners = hashes[asked], np.where(first, np.int64(-1), owner)[asked]
-            edges = np.searchsorted(values, np.arange(1, 1 << bits, dtype=np.uint64) << np.uint64(8 * HASH_BYTES)) if bits else []
-            rows = [(k, _ASKED, o[np.argsort(o, kind="stable")], _low_bytes(v[np.argsort(o, kind="stable")]))
-                    for k, (v, o) in enumerate(zip(np.split(values, edges), np.split(owners, edges))) if len(v)]
-            turn += 1
-            by_owner = np.flatnonzero(shared)[np.argsort(owner[shared], kind="stable")]
-            rows.append((hash((turn, int(entries[0]) if len(entries) else 0)) % (1 << bits), _SHARED, owner[by_owner], hashes[by_owner]))
-            rows.append((rows[-1][0], _SIZES, entries, sizes.astype(np.int64)))
-            yield pa.record_batch([pa.array([r[0] for r in rows], pa.int32()), pa.array([r[1] for r in rows], pa.int32()),
-                                   pa.array([r[2].tobytes() for r in rows], pa.binary()),
-                                   pa.array([r[3].tobytes() for r in rows], pa.binary())],
-                                  ["bucket", "kind", "entries", "hashes"])
+            # Nothing of a slice but its packed rows is in memory while the next one is packed.
+            yield packed(entries[new], batch["shingles"].take(pa.array(new, pa.int64())), turn)
     return run
 
 

@@ -10,10 +10,12 @@ import math
 import os
 import random
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -377,6 +379,21 @@ def test_groups_that_may_link_meet_without_a_broadcast(spark, capsys):
     assert expected and sorted(map(tuple, found.collect())) == sorted(expected)
 
 
+def test_packed_slices_leave_no_arrays_in_memory():
+    rng = np.random.default_rng(4)
+    shingles = pa.array(rng.integers(-2**62, 2**62, 200_000))
+    batch = pa.record_batch([pa.array(np.arange(200)), pa.ListArray.from_arrays(pa.array(np.arange(0, 200_001, 1000, dtype=np.int32)), shingles)],
+                            ["entry", "shingles"])
+    tracemalloc.start()
+    try:
+        slices = jaccard_join._packed_shingles(2)(iter([batch]))
+        found = next(slices)
+        held = tracemalloc.get_traced_memory()[0]
+    finally:
+        tracemalloc.stop()
+    assert len(found) and held < shingles.nbytes / 2
+
+
 def test_language_model_tokens_spell_every_word(spark):
     texts = [" ".join(f"w{k * n}ing" for k in range(1, 41)) for n in range(1, 101)] + ["naïve 東京 x", "sing"]
     corpus = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
