@@ -68,15 +68,13 @@ class WordEncoder:
     def encode(self, texts: list[str | None]) -> Iterator[np.ndarray]:
         for text in texts:
             found = pieces(text or "")
-            ids = list(map(self.known.get, found))
-            if None in ids:
-                if len(self.known) > _CACHED_WORDS:
-                    self.known = {}
-                new = [w for w in set(found) if w not in self.known]
-                for word, coded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                    self.known[word] = array("I", coded.ids).tobytes()
-                ids = map(self.known.__getitem__, found)
-            yield np.frombuffer(b"".join(ids), np.uint32)
+            different = set(found)
+            new = list(different.difference(self.known))
+            if new and len(self.known) > _CACHED_WORDS:
+                self.known, new = {}, list(different)
+            for word, coded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False) if new else ()):
+                self.known[word] = array("I", coded.ids).tobytes()
+            yield np.frombuffer(b"".join(map(self.known.__getitem__, found)), np.uint32)
 
 
 @lru_cache(maxsize=1)
