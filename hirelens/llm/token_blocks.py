@@ -14,10 +14,13 @@ text order; an empty table gives an empty folder of blocks.
 
 from __future__ import annotations
 
+import json
 import os
-from array import array
-from collections.abc import Iterator
-from functools import lru_cache
+import re
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache, partial
+from itertools import compress, count, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +36,19 @@ BLOCK_IDS = 1 << 16
 PART_BYTES = 8 << 20
 MAX_PARTS = 1 << 14
 _CACHED_WORDS = 1_000_000
+# Texts whose new words are encoded in one call.
+_TEXTS = 1000
+# Lower-case the text, then take contractions, runs of letters, single digits and runs of other characters.
+_LOWER_CASE_RULES = [
+    {"type": "Sequence", "normalizers": [
+        {"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]},
+    {"type": "Sequence", "pretokenizers": [
+        {"type": "Split", "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+         "behavior": "Removed", "invert": True},
+        {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}]}]
+# The same split for lines of lower-case words in ASCII and Western European letters, which NFC leaves alone.
+_NOT_WESTERN = r"[^\x00-\x7FÀ-ÖØ-öø-ÿ]"
+_PARTS = re.compile(r"[a-zß-öø-ÿ]++|[0-9]|'(?:[stmd]|re|ve|ll)|\n|[^a-zß-öø-ÿ0-9\n]++").findall
 _BLOCKS = ("part int, first bigint, ids bigint, bits int, payload binary, "
            "doc_ids array<bigint>, ends array<int>")
 
@@ -55,26 +71,101 @@ def unpack(payload: bytes, bits: int, start: int, stop: int) -> np.ndarray:
     return flags @ (np.uint32(1) << np.arange(bits, dtype=np.uint32))
 
 
+def take_runs(values: np.ndarray, ends: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The wanted runs of ``values`` one after the other, and their ends; run ``k`` stops before ``ends[k]``."""
+    lengths = np.diff(ends, prepend=0)[wanted]
+    stops = np.cumsum(lengths)
+    return values[np.repeat(ends[wanted] - stops, lengths) + np.arange(lengths.sum())], stops
+
+
+def encode_words(tokenizer: Tokenizer, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all words, each encoded by itself, and where each word's ids end."""
+    coded = tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+    sizes = np.bincount(np.array(coded.word_ids, np.int64), minlength=len(words))
+    return np.array(coded.ids, np.uint32), np.cumsum(sizes)
+
+
+class KnownIds:
+    """Remembers the ids of pieces of text; ``encode`` gives the ids of new pieces and where each one's end."""
+
+    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]):
+        self.encode = encode
+        # A piece that is looked up for the first time gets the next number.
+        self.numbers = defaultdict(count().__next__)
+        self.ids, self.ends = np.empty(0, np.uint32), np.empty(0, np.int64)
+
+    def number(self, pieces_: list[str]) -> np.ndarray:
+        return np.fromiter(map(self.numbers.__getitem__, pieces_), np.int32)
+
+    def look_up(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the numbered pieces, and where each one's end."""
+        if len(self.numbers) > len(self.ends):
+            new = list(islice(reversed(self.numbers), len(self.numbers) - len(self.ends)))[::-1]
+            ids, ends = self.encode(new)
+            self.ends = np.concatenate([self.ends, len(self.ids) + ends])
+            self.ids = np.concatenate([self.ids, ids])
+        return take_runs(self.ids, self.ends, numbers)
+
+
 class WordEncoder:
     """Encodes texts word by word, remembering the ids of words.
 
     For tokenizers that never join across white space, as those that drop
     it; a text's ids are then its words' ids in order.
+
+    A tokenizer spends more time on normalizing and splitting a new word than
+    on its ids.  Where its rules are ``_LOWER_CASE_RULES``, Western European
+    words are therefore lower-cased and split here, and it encodes only parts
+    that are new too.  All other words go through it whole.
     """
 
     def __init__(self, tokenizer: Tokenizer):
-        self.tokenizer, self.known = tokenizer, {}
-
-    def encode(self, texts: list[str | None]) -> Iterator[np.ndarray]:
-        for text in texts:
-            found = pieces(text or "")
-            different = set(found)
-            new = list(different.difference(self.known))
-            if new and len(self.known) > _CACHED_WORDS:
-                self.known, new = {}, list(different)
-            for word, coded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False) if new else ()):
-                self.known[word] = array("I", coded.ids).tobytes()
-            yield np.frombuffer(b"".join(map(self.known.__getitem__, found)), np.uint32)
+        self.tokenizer, self.parts_tokenizer = tokenizer, None
+        rules = json.loads(tokenizer.to_str())
+        # Added tokens are found before all rules, so words that hold one stay whole.
+        added = [re.escape(token["content"]) for token in rules["added_tokens"]]
+        self.whole = re.compile("|".join([*added, _NOT_WESTERN])).search
+        if ([rules["normalizer"], rules["pre_tokenizer"]] == _LOWER_CASE_RULES
+                and not any(token["normalized"] for token in rules["added_tokens"])):
+            self.parts_tokenizer = Tokenizer.from_str(json.dumps(
+                rules | {"normalizer": None, "pre_tokenizer": rules["pre_tokenizer"]["pretokenizers"][1]}))
+            suffix = rules["model"].get("end_of_word_suffix") or "\n"
+            vocabulary = tokenizer.get_vocab()
+            self.last = np.zeros(1 + max(vocabulary.values(), default=0), bool)
+            self.last[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
+        self.forget()
+
+    def forget(self) -> None:
+        self.words = KnownIds(self._encode_new if self.parts_tokenizer else partial(encode_words, self.tokenizer))
+        self.parts = KnownIds(self._encode_parts)
+
+    def encode(self, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
+        texts = iter(texts)
+        while some := list(islice(texts, _TEXTS)):
+            if len(self.words.numbers) > _CACHED_WORDS:
+                self.forget()
+            found = [self.words.number(pieces(text or "")) for text in some]
+            ids, ends = self.words.look_up(np.concatenate(found))
+            stops = ends[np.cumsum([len(f) for f in found]) - 1].tolist()
+            yield from (ids[start:stop] for start, stop in pairwise([0, *stops]))
+
+    def _encode_parts(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """As ``encode_words``; cheaper where the vocabulary marks the last id of every part."""
+        ids = np.array(self.parts_tokenizer.encode_batch_fast([parts], is_pretokenized=True, add_special_tokens=False)[0].ids, np.uint32)
+        ends = np.flatnonzero(self.last[ids]) + 1
+        return (ids, ends) if len(ends) == len(parts) else encode_words(self.parts_tokenizer, parts)
+
+    def _encode_new(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """As ``encode_words``, with all words split into parts but those that ``whole`` finds."""
+        whole = np.fromiter(map(bool, map(self.whole, words)), bool)
+        # One word a line, so that all are split at once; the line ends are no parts.
+        numbers = self.parts.number(_PARTS("".join(word + "\n" for word in compress(words, ~whole)).lower()))
+        line_ends = numbers == self.parts.numbers["\n"]
+        ids, ends = self.parts.look_up(numbers[~line_ends])
+        ends = np.concatenate([[0], ends])[np.cumsum(~line_ends)[line_ends]]
+        others, other_ends = encode_words(self.tokenizer, list(compress(words, whole)))
+        place = np.where(whole, len(ends) + np.cumsum(whole), np.cumsum(~whole)) - 1
+        return take_runs(np.concatenate([ids, others]), np.concatenate([ends, len(ids) + other_ends]), place)
 
 
 @lru_cache(maxsize=1)

@@ -233,6 +233,23 @@ def test_token_blocks_hold_the_tokenizer_output(spark, rows, docs, scratch):
     assert len(found) == len(rows)
 
 
+def test_words_are_encoded_by_their_parts_as_the_tokenizer_does():
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    encoder = token_blocks.WordEncoder(tokenizer)
+    list(encoder.encode(["Heat heat. HEAT, (heat) heat's", "heat! été ÉTÉ."]))
+    assert {"heat", "'s", "été"} <= set(encoder.parts.numbers) and len(encoder.parts.numbers) < 12
+    # Random characters, made up for the test: every kind that the rules treat differently, and the added tokens.
+    rng = random.Random(3)
+    signs = [*map(chr, range(256)), *"strevmldSTREVMLD  \n\n", "İ", "Σ", "ς", "e\u0301", "東", "\u2003", "<|endoftext|>", "<|ENDOFTEXT|>"]
+    texts = [None, "", " \n", *("".join(rng.choices(signs, k=rng.randrange(1, 40))) for _ in range(3000))]
+    expected = [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
+    assert [ids.tolist() for ids in encoder.encode(texts)] == expected
+    # A tokenizer with other rules gets whole words.
+    tokenizer.normalizer = None
+    expected = [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
+    assert [ids.tolist() for ids in token_blocks.WordEncoder(tokenizer).encode(texts)] == expected
+
+
 def test_measures_match_brute_force(docs, rows):
     found = quality_rules.measure_documents(docs).select("n_words", "word_chars", "n_dup_lines", "n_repeat_words").collect()
     expected = []
