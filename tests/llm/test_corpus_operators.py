@@ -429,3 +429,41 @@ def test_language_model_learns_from_short_texts(spark):
     tokens = masked_lm.Vocabulary(frequent).tokens("red fox")
     start = masked_lm.WindowNetwork.start(trained.group)
     assert trained.log_probabilities(tokens).sum() > start.log_probabilities(tokens).sum()
+
+
+def test_language_model_learns_which_words_follow(spark):
+    rng = random.Random(3)
+    following = rng.sample(range(60), 60)
+
+    def text():
+        found = []
+        for word in rng.choices(range(60), k=60):
+            for _ in range(5):
+                found.append(f"w{word:02}")
+                word = following[word]
+        return " ".join(found)
+    corpus = spark.createDataFrame([(k, text()) for k in range(40)], "doc_id bigint, text string").coalesce(1)
+    frequent = [f" w{k:02}" for k in range(60)]
+    network = masked_lm.train(corpus, frequent)
+    scores = corpus.select(masked_lm.log_likelihood(F.col("text"), frequent, network).alias("s")).select("s.*").collect()
+    # Without what stands beside them, the words have a mean of -log(60) = -4.1.
+    assert sum(r.log_prob for r in scores) / sum(r.n_tokens for r in scores) > -1
+
+
+def test_language_model_probabilities_equal_those_of_the_whole_softmax():
+    group, rng = 17, np.random.default_rng(1)
+    network = masked_lm.WindowNetwork.start(group)
+    run = rng.integers(0, group * group - 1, 900).astype(np.int32)
+    for _ in range(3):
+        network.descend(np.pad(run, masked_lm.SIDE, constant_values=network.pad), 4.0)
+    run[[0, 400, 401]] = network.pad
+    embedding, inner, groups, members = (w.astype(float) for w in network.weights)
+    padded = [network.pad] * 2 + run.tolist() + [network.pad] * 2
+    for at, found in enumerate(network.log_probabilities(run)):
+        beside = [padded[at], padded[at + 1], padded[at + 3], padded[at + 4]]
+        hidden = np.append(np.tanh(np.append(embedding[beside].ravel(), 1) @ inner), 1)
+        share = np.exp(members @ hidden).reshape(group, group)
+        of_group = np.exp(hidden @ groups)
+        every = (of_group / of_group.sum())[:, None] * share / share.sum(axis=1, keepdims=True)
+        expected = 0 if run[at] == network.pad else np.log(every.ravel()[run[at]])
+        assert abs(every.sum() - 1) < 1e-9 and abs(found - expected) < 1e-3
