skill_association_rules: find the frequent sets of skills once

Symptom: the frequent sets were mined twice for one list of rules, and all skill sets were shuffled twice before the model was fitted.
Evidence: over ten times sf0.1 (1.59 million clean postings), stages 85 and 86 both mined the same trees (15.8 and 14.6 CPU seconds), and stages 74 and 75 both wrote the same 100 MB of shuffle. Fitting asks for the partitions of its input first, which runs the shuffle, and a fitted model computes its sets anew for every use.
Fix: the sets are dealt out once and checkpointed before fitting. The fitted model is saved, and the rules are made from the saved sets.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2259 -> 2226 s, shuffle 4.06 -> 3.06 GB, spill 0.00 -> 0.00 GB, read 9.70 -> 9.52 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 12875 -> 8748 s, shuffle 24.42 -> 18.41 GB, spill 21.55 -> 10.77 GB, read 29.03 -> 27.92 GB, longest task 87 -> 62 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 2644 -> 1666 s, shuffle 4.13 -> 3.09 GB, spill 0.00 -> 0.00 GB, read 9.95 -> 9.77 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -8,7 +8,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.fpm import FPGrowth
+from pyspark.ml.fpm import FPGrowth, FPGrowthModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -50,8 +50,13 @@ def association_rules(clean: DataFrame, support: float = 0.01, confidence: float
         return spark.createDataFrame([], "antecedent array<string>, consequent string, postings bigint, confidence double, lift double")
     # The least count is exact; half a posting less keeps rounding from raising it.
     least = max(1, math.ceil(Fraction(str(support)) * total))
-    model = FPGrowth(minSupport=(least - 0.5) / total, minConfidence=confidence).fit(in_parts(baskets, total))
-    return model.associationRules.select(
+    # Fitting reads its input several times, so it starts from sets that are already dealt out.
+    dealt = in_parts(baskets, total)
+    dealt = dealt if dealt is baskets else dealt.checkpoint()
+    # A fitted model finds its frequent sets anew for every use, and the rules use them twice; a saved one reads them.
+    model = new_folder(spark, "skill-rules")
+    FPGrowth(minSupport=(least - 0.5) / total, minConfidence=confidence).fit(dealt).save(model)
+    return FPGrowthModel.load(model).associationRules.select(
         F.array_sort("antecedent").alias("antecedent"), F.col("consequent")[0].alias("consequent"),
         F.round(F.col("support") * total).cast("bigint").alias("postings"), "confidence", "lift")
 

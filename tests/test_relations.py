@@ -50,6 +50,17 @@ def test_rules_of_all_sizes(spark):
     assert relations.association_rules(postings.where("false")).collect() == []
 
 
+def test_rules_read_saved_sets(spark, monkeypatch):
+    monkeypatch.setattr(relations.in_parts, "__defaults__", (50,))
+    rows = [("SQL, Git",)] * 90 + [("SQL, Java",)] * 30 + [("",)] * 7
+    rules = relations.association_rules(spark.createDataFrame(rows, "skills string"), 0.1, 0.5)
+    # Neither the frequent sets nor the postings are worked through again for the rules.
+    assert "aggregateByKey" not in rules.rdd.toDebugString().decode()
+    assert {(*r.antecedent, r.consequent): r.postings for r in rules.collect()} == {
+        ("SQL", "Git"): 90, ("Git", "SQL"): 90, ("Java", "SQL"): 30}
+    assert relations.association_rules(spark.createDataFrame(rows[:1] + rows[90:91], "skills string"), 1.0, 1.0).collect() == []
+
+
 def test_rules_of_the_table(spark, sf_small):
     sets = skill_sets(r.skills for r in clean(spark, sf_small).select("skills").collect())
     got = [r for r in rows_of(jobs.skill_association_rules(spark, sf_small)) if len(r[0]) == 1]
