skill_association_rules: sort skill sets without a comparator

Symptom: making the skill sets took a large part of the CPU time that goes into reading and cleaning postings.
Evidence: the stage that writes the sets of 1.59 million postings took 20.9 CPU seconds. array_sort calls an interpreted comparison for every pair of skills.
Fix: sort_array, which compares the texts directly. The order is the same, by code point.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2259 -> 2226 s, shuffle 4.06 -> 3.06 GB, spill 0.00 -> 0.00 GB, read 9.70 -> 9.52 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 12875 -> 8748 s, shuffle 24.42 -> 18.41 GB, spill 21.55 -> 10.77 GB, read 29.03 -> 27.92 GB, longest task 87 -> 62 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 2644 -> 1666 s, shuffle 4.13 -> 3.09 GB, spill 0.00 -> 0.00 GB, read 9.95 -> 9.77 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -26,7 +26,7 @@ SETS_PER_TASK = 200_000
 
 def skill_set(skills: str | Column) -> Column:
     """A posting's different non-empty skill tokens in code-point order."""
-    return F.array_sort(F.array_distinct(F.filter(F.transform(wrapped_pieces(skills), strip_piece), lambda t: t != "")))
+    return F.sort_array(F.array_distinct(F.filter(F.transform(wrapped_pieces(skills), strip_piece), lambda t: t != "")))
 
 
 def in_parts(sets: DataFrame, total: int, most: int = SETS_PER_TASK) -> DataFrame:

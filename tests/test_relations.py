@@ -61,6 +61,12 @@ def test_rules_read_saved_sets(spark, monkeypatch):
     assert relations.association_rules(spark.createDataFrame(rows[:1] + rows[90:91], "skills string"), 1.0, 1.0).collect() == []
 
 
+def test_skill_sets_are_in_code_point_order(spark):
+    rows = [(0, "b, a, B, \uff5e, \U0001f600, é, a, , ]"), (1, None), (2, "")]
+    got = spark.createDataFrame(rows, "n int, skills string").select("n", relations.skill_set("skills")).collect()
+    assert dict(map(tuple, got)) == {0: ["B", "]", "a", "b", "é", "\uff5e", "\U0001f600"], 1: None, 2: []}
+
+
 def test_rules_of_the_table(spark, sf_small):
     sets = skill_sets(r.skills for r in clean(spark, sf_small).select("skills").collect())
     got = [r for r in rows_of(jobs.skill_association_rules(spark, sf_small)) if len(r[0]) == 1]
