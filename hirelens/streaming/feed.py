@@ -303,8 +303,19 @@ def track_company_months(feed: DataFrame, table_root: str, checkpoint: str, dela
     first = F.min(F.struct("scraped_at", F.col("Company").isNull().alias("unnamed"), "Company"))
     posts = months.groupBy("closes", "post_id").agg(first.alias("first"))
 
+    adaptive = "spark.sql.adaptive.enabled"
+    wanted = spark.conf.get(adaptive)
+
     def merge(batch: DataFrame, batch_id: int) -> None:
-        table.merge(CompanyMonths.counts(batch), batch_id, stream=checkpoint)
+        # A stateful stream's session plans a task for every partition.  Counting is a plan of its own, with little
+        # to write and nothing in most batches, so it takes the caller's setting.
+        session = batch.sparkSession
+        fixed = session.conf.get(adaptive)
+        session.conf.set(adaptive, wanted)
+        try:
+            table.merge(CompanyMonths.counts(batch), batch_id, stream=checkpoint)
+        finally:
+            session.conf.set(adaptive, fixed)
 
     # Two watermarks need a query that is limited to one stateful operator, as this one is.  Closed months
     # wait for the next data instead of a batch of their own.
