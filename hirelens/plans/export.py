@@ -13,10 +13,8 @@ The run fails if any report folder is missing its commit marker.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from hirelens.operators import cleaning, clustering, postings, profile, skills
@@ -48,8 +46,10 @@ def export_reports(spark: SparkSession, raw: DataFrame, output_root: str, n: int
         "min_years": postings.min_years_experience(clean),
         "clusters": assigned.select("title", "company", "prediction"),
     }
+    # Records are counted while they are written, so no report is read again.
+    written = {name: Observation(name) for name in REPORTS}
     for name, df in reports.items():
-        write_json_records(df, f"{output_root}/{name}")
+        write_json_records(df.observe(written[name], F.count(F.lit(1)).alias("records")), f"{output_root}/{name}")
     silhouette = clustering.mean_silhouette(assigned, "prediction", ["titleIndex", "companyIndex"])
     write_json_records(silhouette, f"{output_root}/clusters_silhouette")
     indexed.unpersist()
@@ -58,9 +58,7 @@ def export_reports(spark: SparkSession, raw: DataFrame, output_root: str, n: int
                if not path_exists(spark, f"{output_root}/{name}/_SUCCESS")]
     if missing:
         raise RuntimeError(f"reports not written: {missing}")
-    counts = [spark.read.text(f"{output_root}/{name}").agg(F.count(F.lit(1)).alias("records"))
-              .select(F.lit(name).alias("report"), "records") for name in REPORTS]
-    return reduce(DataFrame.unionByName, counts)
+    return spark.createDataFrame([(name, written[name].get["records"]) for name in REPORTS], "report string, records bigint")
 
 
 def postings_report_export(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:

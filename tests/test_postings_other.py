@@ -170,3 +170,16 @@ def test_export_writes_every_report(spark, sf_small):
     clean = jobs.clean(spark, sf_small).count()
     assert got["preview"] == 10 and got["summary"] == 8 and got["top_companies"] == 10
     assert got["min_years"] == clean and got["clusters"] == clean
+
+
+def test_export_counts_while_writing(spark, scratch):
+    # Made-up postings: repeats, a null, line breaks and unknown experience.
+    known = [(f"T{n % 7}", f"C\n{n % 5}", "L", "Full", "Junior", f"{n % 3}+ Yrs of Exp", "EG", "SQL,\r Git") for n in range(40)]
+    odd = [(None,) * 8, ("T", "C", "L", "Full", "Junior", "null Yrs of Exp", "EG", "SQL"), known[0]]
+    raw = spark.createDataFrame(known + odd, ", ".join(f"{c} string" for c in RAW_COLUMNS))
+    for n in (10, 0):
+        found = export_jobs.export_reports(spark, raw, f"{scratch}/{n}", n)
+        assert not found.inputFiles()
+        lines = {name: spark.read.text(f"{scratch}/{n}/{name}").count() for name in export_jobs.REPORTS}
+        assert {r.report: r.records for r in found.collect()} == lines
+        assert lines["preview"] == n and lines["top_titles"] == min(n, 7) and lines["clusters"] == len(set(known))
