@@ -58,14 +58,16 @@ def summary_profile(raw: DataFrame, columns: list[str] | None = None, accuracy:
     are null when none does.
     """
     columns = columns or RAW_COLUMNS
+    # The numbers are columns of their own, so that each text is read as one once and not for every statistic.
+    values = raw.select(*columns, *[numeric_value(raw, c).alias(f"_num_{i}") for i, c in enumerate(columns)])
     aggs = []
     for i, c in enumerate(columns):
-        num = numeric_value(raw, c)
+        num = F.col(f"_num_{i}")
         aggs += [F.count(c).alias(f"count_{i}"), F.avg(num).alias(f"mean_{i}"),
                  F.stddev_samp(num).alias(f"stddev_{i}"), F.min(c).alias(f"min_{i}"),
                  F.percentile_approx(num, [0.25, 0.5, 0.75], accuracy).alias(f"q_{i}"),
                  F.max(c).alias(f"max_{i}")]
-    row = raw.agg(*aggs)
+    row = values.agg(*aggs)
 
     def stat(name: str, i: int) -> str:
         quartile = {"25%": 0, "50%": 1, "75%": 2}

@@ -9,7 +9,7 @@ from collections import Counter
 import pytest
 
 from hirelens.functions.skills import explode_skill_tokens
-from hirelens.operators import cleaning
+from hirelens.operators import cleaning, profile
 from hirelens.plans import export as export_jobs
 from hirelens.plans import postings as jobs
 from hirelens.schema import CANONICAL_COLUMNS, RAW_COLUMNS
@@ -183,3 +183,11 @@ def test_export_counts_while_writing(spark, scratch):
         lines = {name: spark.read.text(f"{scratch}/{n}/{name}").count() for name in export_jobs.REPORTS}
         assert {r.report: r.records for r in found.collect()} == lines
         assert lines["preview"] == n and lines["top_titles"] == min(n, 7) and lines["clusters"] == len(set(known))
+
+
+def test_profile_reads_a_number_once(spark):
+    rows = [("1",), (" 2.5 ",), ("x",), (None,), ("1",), ("",)]
+    found = profile.summary_profile(spark.createDataFrame(rows, "v string"), ["v"])
+    assert {r.summary: r.v for r in found.collect()} == {
+        "count": "5", "mean": "1.5", "stddev": "0.8660254037844386", "min": "", "25%": "1.0", "50%": "1.0", "75%": "2.5", "max": "x"}
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("RLIKE") == 1
