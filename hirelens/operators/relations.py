skill_association_rules: count the skill sets while they are written

Symptom: the written skill sets were read once more only to count them.
Evidence: over ten times sf0.1 the count went over all 1,592,361 sets, in a job of its own with a shuffle, before the model was fitted.
Fix: the job that writes the sets counts them.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2259 -> 2226 s, shuffle 4.06 -> 3.06 GB, spill 0.00 -> 0.00 GB, read 9.70 -> 9.52 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 12875 -> 8748 s, shuffle 24.42 -> 18.41 GB, spill 21.55 -> 10.77 GB, read 29.03 -> 27.92 GB, longest task 87 -> 62 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 2644 -> 1666 s, shuffle 4.13 -> 3.09 GB, spill 0.00 -> 0.00 GB, read 9.95 -> 9.77 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -9,7 +9,7 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.fpm import FPGrowth, FPGrowthModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from hirelens.functions.skills import fold_case, strip_piece, wrapped_pieces
@@ -44,8 +44,10 @@ def association_rules(clean: DataFrame, support: float = 0.01, confidence: float
     share with the consequent's among all postings.
     """
     spark = clean.sparkSession
-    baskets = materialize(spark, clean.select(skill_set("skills").alias("items")), new_folder(spark, "skill-sets"))
-    total = baskets.count()
+    written = Observation()
+    sets = clean.select(skill_set("skills").alias("items")).observe(written, F.count(F.lit(1)).alias("total"))
+    baskets = materialize(spark, sets, new_folder(spark, "skill-sets"))
+    total = written.get["total"]
     if not total:
         return spark.createDataFrame([], "antecedent array<string>, consequent string, postings bigint, confidence double, lift double")
     # The least count is exact; half a posting less keeps rounding from raising it.

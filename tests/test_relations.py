@@ -9,8 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from hirelens.operators import relations
+from hirelens.operators.cleaning import clean_postings
 from hirelens.plans import relations as jobs
 from hirelens.plans.postings import clean
+from hirelens.schema import RAW_COLUMNS
 from tests.conftest import duck_rows, rows_of
 
 
@@ -48,6 +50,8 @@ def test_rules_of_all_sizes(spark):
     wanted = all_rules(skill_sets(rows), 0.05, 0.3, 5)
     assert rows_of(relations.association_rules(postings, 0.05, 0.3)) == wanted and max(len(r[0]) for r in wanted) >= 3
     assert relations.association_rules(postings.where("false")).collect() == []
+    unknown = spark.createDataFrame([("x",) * 5 + ("null Yrs of Exp", "x", "SQL")] * 3, ", ".join(f"{c} string" for c in RAW_COLUMNS))
+    assert relations.association_rules(clean_postings(unknown)).collect() == []
 
 
 def test_rules_read_saved_sets(spark, monkeypatch):
